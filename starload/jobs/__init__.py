@@ -5,3 +5,28 @@ Each job takes ``(spark, data_dir)``, where ``data_dir`` holds the Parquet table
 ``load_marks``, and returns a DataFrame. Jobs that load a warehouse write it to a
 fresh folder under the session's ``spark.checkpoint.dir``.
 """
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+_STAR_MARK = "-- uses: star"
+
+
+def reference_sql(name: str) -> str | None:
+    """DuckDB SQL stating what job ``name`` returns, over views named after the feed
+    tables, or None when the job has none (approximate results, streams).
+
+    Files that start with ``-- uses: star`` continue the shared star definitions in
+    ``star.sql``."""
+    path = _HERE / f"{name}.sql"
+    if name == "star" or not path.exists():
+        return None
+    body = path.read_text()
+    if body.startswith(_STAR_MARK):
+        return (_HERE / "star.sql").read_text() + body[len(_STAR_MARK):]
+    return body
+
+
+def reference_sql_names() -> list[str]:
+    """Jobs that have reference SQL."""
+    return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem != "star")

@@ -246,7 +246,7 @@ def discount_usage_by_month(star: Star) -> DataFrame:
     return facts.groupBy(_year().alias("year"), _month().alias("month")).agg(
         F.count(F.lit(1)).alias("orders"),
         F.count("discount").alias("discounted"),
-        F.avg("discount").cast("double").alias("avg_discount"),
+        F.avg(F.col("discount").cast("double")).alias("avg_discount"),
     )
 
 
