@@ -79,11 +79,12 @@ class Loader:
 
     # ---- one batch -----------------------------------------------------------
 
-    def apply(self, batch_id: str, stop_after: str | None = None) -> BatchResult:
+    def apply(self, batch_id: str, stop_after: str | None = None, with_facts: bool = True) -> BatchResult:
         """Apply one drop on top of the state at the current mark.
 
         ``stop_after`` names a step after which the run stops with :class:`StoppedRun`,
-        leaving the mark unmoved (for recovery drills)."""
+        leaving the mark unmoved (for recovery drills). With ``with_facts=False`` only
+        the dimensions are loaded and committed; a streaming fact load owns the facts."""
         wh = self.warehouse
         mark = self.mark()
         if mark is not None and batch_id <= mark:
@@ -108,6 +109,13 @@ class Loader:
         wh.write_products(products, batch_id)
         self._maybe_stop("products", stop_after)
 
+        if not with_facts:
+            report = {"batch_id": batch_id, **self._dimension_sizes(batch_id)}
+            wh.write_log(report, batch_id)
+            wh.commit(batch_id)
+            self._mark = batch_id
+            return BatchResult(batch_id, True, None, report)
+
         users_now, products_now = wh.users_at(batch_id), wh.products_at(batch_id)
         classified = classify_orders(
             conform_orders(batch.orders, keep_file=True),
