@@ -20,7 +20,7 @@ def utc_date(ts: Column | str) -> Column:
 def date_key(d: Column | str) -> Column:
     """A date as the integer yyyyMMdd."""
     d = _col(d)
-    return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")
+    return F.date_format(d, "yyyyMMdd").cast("int")
 
 
 def date_from_key(k: Column | str) -> Column:

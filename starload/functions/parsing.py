@@ -1,8 +1,8 @@
 """Parsers for feed text. A value that does not parse becomes NULL, never an error.
 
-Each parser checks the text's shape with a pattern before a ``try_cast``, so that
-forms Spark's casts would accept beyond the feed format (``1.5d``, ``Infinity``)
-stay NULL.
+The parsers avoid regular expressions in the per-row path: ``try_cast`` to integer
+and decimal types already rejects any text that is not a plain number, and dates
+and times are checked by the position of their separators before the cast.
 """
 
 from __future__ import annotations
@@ -11,53 +11,56 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Plain decimal text with an optional exponent, such as 79, 29.463, .5 or 1e3.
-NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
-# Whole numbers only.
-INTEGER_PATTERN = r"^\s*[+-]?\d+\s*$"
-# ISO-8601 date with an optional time of day (T or space), fraction and zone.
-TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?)?$"
-# The part of TIMESTAMP_PATTERN that names a zone.
-ZONE_PATTERN = r"(Z|[+-]\d{2}:?\d{2})$"
-# A calendar date written yyyy-MM-dd.
-DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _starts_with_date(s: Column) -> Column:
+    """True when the text starts like ``yyyy-MM-dd``."""
+    return (F.length(s) >= 10) & (F.substring(s, 5, 1) == "-") & (F.substring(s, 8, 1) == "-")
+
+
+def _has_zone(s: Column) -> Column:
+    """True when the text ends with ``Z``, ``+HH:MM`` / ``-HH:MM`` or ``+HHMM`` / ``-HHMM``."""
+    colon_offset = F.substring(s, -6, 1).isin("+", "-") & (F.substring(s, -3, 1) == ":")
+    plain_offset = F.substring(s, -5, 1).isin("+", "-") & (F.length(s) > 16)
+    return s.endswith("Z") | ((F.length(s) > 16) & (colon_offset | plain_offset))
+
+
 def parse_timestamp(c: Column | str) -> Column:
     """ISO-8601 text to a timestamp. Text without a zone is read as UTC, offsets
     are honoured, and the result does not depend on the session time zone."""
     s = _col(c)
-    with_zone = F.when(s.rlike(ZONE_PATTERN), s).otherwise(
-        F.when(s.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.concat(s, F.lit("T00:00:00Z"))).otherwise(F.concat(s, F.lit("Z")))
+    zoned = (
+        F.when(_has_zone(s), s)
+        .when(F.length(s) == 10, F.concat(s, F.lit("T00:00:00Z")))
+        .otherwise(F.concat(s, F.lit("Z")))
     )
-    return F.when(s.rlike(TIMESTAMP_PATTERN), with_zone.try_cast("timestamp"))
+    return F.when(_starts_with_date(s), zoned.try_cast("timestamp"))
 
 
 def parse_date(c: Column | str) -> Column:
     """``yyyy-MM-dd`` text to a date; impossible dates and other forms are NULL."""
     s = _col(c)
-    return F.when(s.rlike(DATE_PATTERN), F.try_to_date(s, "yyyy-MM-dd"))
+    return F.when((F.length(s) == 10) & _starts_with_date(s), F.try_to_date(s, "yyyy-MM-dd"))
 
 
 def parse_double(c: Column | str) -> Column:
-    """Decimal text to a double, NULL unless it is a plain number."""
+    """Decimal text to a double; NULL unless the text is a plain number.
+
+    The text must parse as a decimal as well, which rules out forms such as
+    ``Infinity`` or ``1.5d`` that a double cast alone would accept."""
     s = _col(c)
-    return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
+    return F.when(s.try_cast(DecimalType(38, 6)).isNotNull(), s.try_cast("double"))
 
 
 def parse_decimal(c: Column | str, precision: int, scale: int) -> Column:
     """Decimal text rounded half up to ``decimal(precision, scale)``.
 
     NULL when the text is not a number or does not fit after rounding."""
-    s = _col(c)
-    return F.when(s.rlike(NUMBER_PATTERN), s.try_cast(DecimalType(precision, scale)))
+    return _col(c).try_cast(DecimalType(precision, scale))
 
 
 def parse_integer(c: Column | str, type_name: str = "int") -> Column:
-    """Whole-number text to an integer; NULL for other text or on overflow."""
-    s = _col(c)
-    return F.when(s.rlike(INTEGER_PATTERN), s.try_cast(type_name))
+    """Whole-number text to an integer; NULL for fractions, other text or overflow."""
+    return _col(c).try_cast(type_name)

@@ -4,23 +4,39 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starload.operators.calendar import calendar_dimension
 from starload.plans.backfill import Star, backfill_star
 from starload.plans.history import History
+from starload.session import new_work_dir
 from starload.sources import schemas
 from starload.sources.feeds import Feeds, feed_tables, read_table
 
 
+FACTS_WITH_BATCH = schemas.StructType(
+    list(schemas.FACT_ORDERS.fields) + [schemas.StructField("batch_id", schemas.StringType())]
+)
+
+
 def feeds(spark: SparkSession, data_dir: str) -> Feeds:
     return feed_tables(spark, data_dir)
 
 
 def star(spark: SparkSession, data_dir: str) -> Star:
     """The star after every loadable batch, rebuilt in one pass."""
-    return backfill_star(feed_tables(spark, data_dir))[1]
+    return history_and_star(spark, data_dir)[1]
 
 
 def history_and_star(spark: SparkSession, data_dir: str) -> tuple[History, Star]:
-    return backfill_star(feed_tables(spark, data_dir))
+    """History and star after every loadable batch.
+
+    The fact table is written once to a fresh folder under the session's checkpoint
+    folder and read back, so a report that reads it several times (and the calendar
+    built from it) computes it once and its lineage starts at that table."""
+    history, s = backfill_star(feed_tables(spark, data_dir))
+    path = new_work_dir(spark, "star-facts")
+    s.facts.write.mode("overwrite").parquet(path)
+    facts = read_table(spark, path, FACTS_WITH_BATCH)
+    return history, Star(users=s.users, products=s.products, facts=facts, calendar=calendar_dimension(facts))
 
 
 def feed_files(spark: SparkSession, data_dir: str) -> DataFrame:

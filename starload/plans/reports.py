@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from starload.operators.topk import dense_rank_within, top_k, top_k_per_group
+from starload.operators.topk import top_k, top_k_per_group
 from starload.plans.backfill import Star
 
 AMOUNT_TYPE = DecimalType(38, 0)
@@ -201,19 +201,22 @@ def facts_per_partition(star: Star) -> DataFrame:
 
 
 def product_rank_by_quarter(star: Star) -> DataFrame:
-    """Products ranked by units within each calendar quarter, with last quarter's rank."""
+    """Products ranked by units within each calendar quarter, with last quarter's rank.
+
+    Two windows over the per-quarter totals: a dense rank within each quarter, then
+    each product's previous row (a product has at most one row per quarter)."""
     facts = priced_facts(star, ("product_id",)).where(F.col("date_sk").isNotNull())
     per_quarter = facts.groupBy(_year().alias("year"), _quarter().alias("quarter"), "product_id").agg(
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("units")
     )
-    ranked = dense_rank_within(per_quarter, ["year", "quarter"], "units", "units_rank")
-    ranked = ranked.withColumn("_q", F.col("year") * 4 + F.col("quarter") - 1)
-    previous = ranked.select(
-        "product_id", (F.col("_q") + 1).alias("_q"), F.col("units_rank").alias("prev_rank")
-    )
-    return ranked.join(previous, ["product_id", "_q"], "left").select(
-        "year", "quarter", "product_id", "units", "units_rank", "prev_rank"
+    by_quarter = Window.partitionBy("year", "quarter").orderBy(F.col("units").desc())
+    ranked = per_quarter.withColumn("units_rank", F.dense_rank().over(by_quarter).cast("int")).withColumn(
+        "_q", F.col("year") * 4 + F.col("quarter") - 1
     )
+    previous = F.lag(F.struct("_q", "units_rank")).over(Window.partitionBy("product_id").orderBy("_q"))
+    with_prev = ranked.withColumn("_prev", previous)
+    prev_rank = F.when(F.col("_prev._q") == F.col("_q") - 1, F.col("_prev.units_rank"))
+    return with_prev.select("year", "quarter", "product_id", "units", "units_rank", prev_rank.alias("prev_rank"))
 
 
 def top_buyers_per_state(star: Star, k: int = 3) -> DataFrame:

@@ -46,12 +46,23 @@ def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schemas.columns(schema))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it yields fewer splits than the cluster's
+    default parallelism (a small feed stored as a single row group would otherwise be
+    parsed by one task). Large inputs already have enough splits and pass unchanged.
+    Filters and column pruning still reach the scan below the repartition."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def feed_tables(spark: SparkSession, data_dir: str) -> Feeds:
     """Feeds from the Parquet feed tables in ``data_dir``."""
     return Feeds(
-        users=read_table(spark, f"{data_dir}/user_snapshots.parquet", schemas.USER_FEED),
+        users=spread(read_table(spark, f"{data_dir}/user_snapshots.parquet", schemas.USER_FEED)),
         products=read_table(spark, f"{data_dir}/product_snapshots.parquet", schemas.PRODUCT_FEED),
-        orders=read_table(spark, f"{data_dir}/order_feed.parquet", schemas.ORDER_FEED),
+        orders=spread(read_table(spark, f"{data_dir}/order_feed.parquet", schemas.ORDER_FEED)),
     )
 
 
