@@ -21,18 +21,21 @@ def feeds(spark: SparkSession, data_dir: str) -> Feeds:
     return feed_tables(spark, data_dir)
 
 
-def star(spark: SparkSession, data_dir: str) -> Star:
+def star(spark: SparkSession, data_dir: str, materialize: bool = False) -> Star:
     """The star after every loadable batch, rebuilt in one pass."""
-    return history_and_star(spark, data_dir)[1]
+    return history_and_star(spark, data_dir, materialize)[1]
 
 
-def history_and_star(spark: SparkSession, data_dir: str) -> tuple[History, Star]:
+def history_and_star(spark: SparkSession, data_dir: str, materialize: bool = False) -> tuple[History, Star]:
     """History and star after every loadable batch.
 
-    The fact table is written once to a fresh folder under the session's checkpoint
-    folder and read back, so a report that reads it several times (and the calendar
-    built from it) computes it once and its lineage starts at that table."""
+    With ``materialize`` the fact table is written once to a fresh folder under the
+    session's checkpoint folder and read back, for reports that read it several times
+    (or join it to the calendar built from it): they compute it once and their
+    lineage starts at that table. Reports that read the facts once stay one plan."""
     history, s = backfill_star(feed_tables(spark, data_dir))
+    if not materialize:
+        return history, s
     path = new_work_dir(spark, "star-facts")
     s.facts.write.mode("overwrite").parquet(path)
     facts = read_table(spark, path, FACTS_WITH_BATCH)

@@ -17,7 +17,7 @@ def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_revenue_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross amount on every calendar day, zero-filled, with a running total."""
-    return reports.daily_revenue_filled(star(spark, data_dir))
+    return reports.daily_revenue_filled(star(spark, data_dir, materialize=True))
 
 
 def monthly_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and units per ISO weekday."""
-    return reports.weekday_profile(star(spark, data_dir))
+    return reports.weekday_profile(star(spark, data_dir, materialize=True))
 
 
 def buyer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,12 +57,12 @@ def approx_quantity_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def user_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users and buyers per state and city."""
-    return reports.user_geography(star(spark, data_dir))
+    return reports.user_geography(star(spark, data_dir, materialize=True))
 
 
 def wide_order_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact row with user, product version and calendar attributes."""
-    return reports.wide_order_view(star(spark, data_dir))
+    return reports.wide_order_view(star(spark, data_dir, materialize=True))
 
 
 def users_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def fact_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_fact_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows whose references have no dimension row."""
-    return audits.orphan_fact_check(star(spark, data_dir))
+    return audits.orphan_fact_check(star(spark, data_dir, materialize=True))
 
 
 def dimension_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,4 +128,4 @@ def dimension_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_gap_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing calendar days and uncovered fact dates."""
-    return audits.calendar_gap_check(star(spark, data_dir))
+    return audits.calendar_gap_check(star(spark, data_dir, materialize=True))

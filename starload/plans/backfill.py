@@ -27,7 +27,7 @@ from starload.operators.conform import conform_orders
 from starload.operators.facts import fact_rows
 from starload.plans.batches import label_index, loadable_batches
 from starload.plans.history import History, build_history
-from starload.sources.feeds import Feeds
+from starload.sources.feeds import Feeds, spread
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,7 @@ def loadable_orders(feeds: Feeds, labels: list[str], keep_file: bool = False) ->
     """Conformed order lines of the batches ``labels``."""
     if not labels:
         return conform_orders(feeds.orders.where(F.lit(False)), keep_file=keep_file)
-    orders = feeds.orders.where((F.col("batch_id") >= labels[0]) & (F.col("batch_id") <= labels[-1]))
+    orders = spread(feeds.orders.where((F.col("batch_id") >= labels[0]) & (F.col("batch_id") <= labels[-1])))
     return conform_orders(orders, keep_file=keep_file).where(label_index(labels) > 0)
 
 

@@ -79,17 +79,20 @@ class Loader:
 
     # ---- one batch -----------------------------------------------------------
 
-    def apply(self, batch_id: str, stop_after: str | None = None, with_facts: bool = True) -> BatchResult:
+    def apply(
+        self, batch_id: str, stop_after: str | None = None, with_facts: bool = True, validated: bool = False
+    ) -> BatchResult:
         """Apply one drop on top of the state at the current mark.
 
         ``stop_after`` names a step after which the run stops with :class:`StoppedRun`,
         leaving the mark unmoved (for recovery drills). With ``with_facts=False`` only
-        the dimensions are loaded and committed; a streaming fact load owns the facts."""
+        the dimensions are loaded and committed; a streaming fact load owns the facts.
+        ``validated`` skips the snapshot checks when the caller has just run them."""
         wh = self.warehouse
         mark = self.mark()
         if mark is not None and batch_id <= mark:
             return BatchResult(batch_id, False, f"at or below the mark {mark}")
-        reason = self.rejection(batch_id)
+        reason = None if validated else self.rejection(batch_id)
         if reason:
             return BatchResult(batch_id, False, reason)
         batch = self.feeds.for_batch(batch_id)
@@ -216,7 +219,7 @@ class Loader:
             if not ready:
                 results.append(BatchResult(label, False, "incomplete or rejected"))
                 break
-            result = self.apply(label)
+            result = self.apply(label, validated=True)
             results.append(result)
             if not result.loaded:
                 break

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +29,22 @@ def build_session(master: str | None = None, app_name: str = "starload", **conf:
     return builder.getOrCreate()
 
 
+@contextmanager
+def session_conf(spark: SparkSession, **settings: str):
+    """Apply SQL settings for the duration of a block, then restore them."""
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in saved.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 

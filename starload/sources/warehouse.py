@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from starload.session import session_conf
 from starload.sources import schemas
 
 DEFAULT_BUCKETS = 20
@@ -110,14 +111,17 @@ class Warehouse:
         """Replace the facts added by ``batch_id``, one folder per date_sk.
 
         Rows are clustered by date_sk with a rebalance, so a day is written by few
-        tasks while adaptive execution splits a very busy day across several."""
-        (
-            df.select(*schemas.columns(schemas.FACT_ORDERS))
-            .hint("rebalance", "date_sk")
-            .write.mode("overwrite")
-            .partitionBy("date_sk")
-            .parquet(self.batch_path("fact_orders", batch_id))
-        )
+        tasks while adaptive execution splits a very busy day across several. The
+        smallest partition adaptive execution keeps is lowered for this write, so a
+        small batch spread over hundreds of days is still written by many tasks."""
+        with session_conf(self.spark, **{"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB"}):
+            (
+                df.select(*schemas.columns(schemas.FACT_ORDERS))
+                .hint("rebalance", "date_sk")
+                .write.mode("overwrite")
+                .partitionBy("date_sk")
+                .parquet(self.batch_path("fact_orders", batch_id))
+            )
 
     def write_calendar(self, df: DataFrame, batch_id: str) -> None:
         """Replace the calendar state of ``batch_id``, one folder per year."""
