@@ -55,6 +55,11 @@ def absent_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.absent_products(_history(spark, data_dir))
 
 
+def user_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch and user attribute: how many stored users the snapshot overwrote."""
+    return changes.user_attribute_changes(_history(spark, data_dir))
+
+
 def user_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: new, changed, unchanged and absent users."""
     return changes.user_change_log(spark, _history(spark, data_dir))

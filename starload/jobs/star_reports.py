@@ -25,6 +25,11 @@ def monthly_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame
     return reports.monthly_revenue_by_category(star(spark, data_dir))
 
 
+def monthly_revenue_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, units, gross amount and buyers per month and user state."""
+    return reports.monthly_revenue_by_state(star(spark, data_dir))
+
+
 def top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products with the largest gross amount."""
     return reports.top_products_by_revenue(star(spark, data_dir))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starload.plans.history import History
+from starload.plans.history import USER_ATTRIBUTES, History
 
 
 def _batches(spark: SparkSession, history: History, skip_first: bool = False) -> DataFrame:
@@ -67,6 +67,28 @@ def user_change_log(spark: SparkSession, history: History) -> DataFrame:
     )
 
 
+def user_attribute_changes(history: History) -> DataFrame:
+    """Per batch and user attribute: stored users whose snapshot value differs from
+    the stored one (NULL against a value counts, NULL against NULL does not). These
+    are the values a type 1 merge overwrites without keeping the old ones."""
+    app = history.user_appearances().where(F.col("prev_idx").isNotNull())
+    pairs = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(name).alias("attribute"),
+                    (~F.col(f"attrs.{name}").eqNullSafe(F.col(f"prev_attrs.{name}"))).alias("changed"),
+                )
+                for name in USER_ATTRIBUTES
+            ]
+        )
+    )
+    per_attr = app.select("batch_id", pairs.alias("p")).where(F.col("p.changed"))
+    return per_attr.groupBy("batch_id", F.col("p.attribute").alias("attribute")).agg(
+        F.count(F.lit(1)).alias("changed_users")
+    )
+
+
 def user_cohorts(history: History) -> DataFrame:
     """Per user id, the first batch whose snapshot holds it, as ``cohort``."""
     return history.user_first_batch().select("user_id", history.label(F.col("first_idx")).alias("cohort"))

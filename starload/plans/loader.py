@@ -97,10 +97,11 @@ class Loader:
             return BatchResult(batch_id, False, reason)
         batch = self.feeds.for_batch(batch_id)
 
+        previous = self._previous_report(mark)
         users = scd1_merge(
             wh.users_at(mark) if mark else None, conform_users(batch.users, keep_batch=False), "user_id"
         )
-        wh.write_users(users, batch_id)
+        wh.write_users(users, batch_id, rows_hint=previous.get("user_rows"))
         self._maybe_stop("users", stop_after)
 
         products = scd2_merge(
@@ -109,7 +110,7 @@ class Loader:
             "product_id",
             "product_sk",
         )
-        wh.write_products(products, batch_id)
+        wh.write_products(products, batch_id, rows_hint=previous.get("product_rows"))
         self._maybe_stop("products", stop_after)
 
         if not with_facts:
@@ -142,9 +143,9 @@ class Loader:
         self._maybe_stop("facts", stop_after)
 
         # The calendar spans every committed fact date plus this batch's dates.
-        previous = self._previous_bounds(mark)
-        lows = [v for v in (previous[0], stats.min_dt) if v is not None]
-        highs = [v for v in (previous[1], stats.max_dt) if v is not None]
+        bounds = self._previous_bounds(mark, previous)
+        lows = [v for v in (bounds[0], stats.min_dt) if v is not None]
+        highs = [v for v in (bounds[1], stats.max_dt) if v is not None]
         low, high = (min(lows) if lows else None), (max(highs) if highs else None)
         calendar = calendar_between(wh.spark, low, high)
         wh.write_calendar(calendar, batch_id)
@@ -171,14 +172,21 @@ class Loader:
             self._mark = self.warehouse.mark()
         return self._mark
 
-    def _previous_bounds(self, mark: str | None) -> tuple[int | None, int | None]:
+    def _previous_report(self, mark: str | None) -> dict:
+        """The load report of the batch at the mark (empty when there is none)."""
         if mark is None:
-            return None, None
+            return {}
         rows = self.warehouse.load_log(mark).where(F.col("batch_id") == mark).collect()
-        if not rows:
-            bounds = fact_date_range(self.warehouse.facts_upto(mark)).first()
-            return bounds.min_dt, bounds.max_dt
-        return rows[0].min_dt, rows[0].max_dt
+        return rows[0].asDict() if rows else {}
+
+    def _previous_bounds(self, mark: str | None, previous: dict) -> tuple[int | None, int | None]:
+        """Date-key bounds of the facts committed up to the mark."""
+        if mark is None:
+            return None, None
+        if "min_dt" in previous:
+            return previous["min_dt"], previous["max_dt"]
+        bounds = fact_date_range(self.warehouse.facts_upto(mark)).first()
+        return bounds.min_dt, bounds.max_dt
 
     def _maybe_stop(self, step: str, stop_after: str | None) -> None:
         if stop_after == step:
@@ -204,10 +212,14 @@ class Loader:
     # ---- many batches --------------------------------------------------------
 
     def pending_labels(self) -> list[tuple[str, bool]]:
-        """Labels above the mark with whether each could load, in order."""
-        mark = self.warehouse.mark()
-        rows = batch_plan(self.feeds).select("batch_id", "ready").collect()
-        return sorted((r.batch_id, r.ready) for r in rows if mark is None or r.batch_id > mark)
+        """Labels above the mark with whether each could load, in order.
+
+        Only drops above the mark are read: the filter on ``batch_id`` reaches the
+        feed scans, so a long history is not re-validated on every run."""
+        mark = self.mark()
+        feeds = self.feeds.above(mark) if mark is not None else self.feeds
+        rows = batch_plan(feeds).select("batch_id", "ready").collect()
+        return sorted((r.batch_id, r.ready) for r in rows)
 
     def load_all(self, until: str | None = None) -> list[BatchResult]:
         """Apply every pending drop in label order, stopping at the first one that is

@@ -86,6 +86,17 @@ def monthly_revenue_by_category(star: Star) -> DataFrame:
     return facts.groupBy(_year().alias("year"), _month().alias("month"), "category").agg(*_measures())
 
 
+def monthly_revenue_by_state(star: Star) -> DataFrame:
+    """Per calendar month and the buyer's exact state text: orders, units, gross
+    amount and distinct buyers."""
+    facts = priced_facts(star).where(F.col("date_sk").isNotNull()).join(
+        star.users.select("user_sk", "state"), "user_sk", "inner"
+    )
+    return facts.groupBy(_year().alias("year"), _month().alias("month"), "state").agg(
+        *_measures(), F.countDistinct("user_sk").alias("buyers")
+    )
+
+
 def top_products_by_revenue(star: Star, k: int = 10) -> DataFrame:
     """The ``k`` products with the largest gross amount over all their versions."""
     per_product = priced_facts(star).groupBy("product_id").agg(*_measures())

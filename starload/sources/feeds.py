@@ -35,6 +35,11 @@ class Feeds:
         pick = F.col("batch_id") == F.lit(batch_id)
         return Feeds(self.users.where(pick), self.products.where(pick), self.orders.where(pick))
 
+    def above(self, batch_id: str) -> "Feeds":
+        """The rows of every drop labelled above ``batch_id``."""
+        pick = F.col("batch_id") > F.lit(batch_id)
+        return Feeds(self.users.where(pick), self.products.where(pick), self.orders.where(pick))
+
     def up_to(self, batch_id: str) -> "Feeds":
         """The rows of every drop labelled at or below ``batch_id``."""
         pick = F.col("batch_id") <= F.lit(batch_id)

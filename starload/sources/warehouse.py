@@ -28,6 +28,8 @@ from starload.session import session_conf
 from starload.sources import schemas
 
 DEFAULT_BUCKETS = 20
+# Target rows per bucket file of a dimension state.
+ROWS_PER_FILE = 5_000_000
 
 
 def _with_batch(schema: StructType) -> StructType:
@@ -89,23 +91,33 @@ class Warehouse:
 
     # ---- writers -------------------------------------------------------------
 
-    def _write_bucketed(self, df: DataFrame, table: str, batch_id: str, schema: StructType, key: str) -> None:
+    def _write_bucketed(
+        self, df: DataFrame, table: str, batch_id: str, schema: StructType, key: str, rows_hint: int | None
+    ) -> None:
+        """Bucketed write of one state. Rows are hash-partitioned on the key into a
+        multiple of the bucket count, with Spark's bucketing hash, so every task holds
+        part of exactly one bucket and writes one sorted file; a large dimension is
+        written by ``files_per_bucket`` tasks per bucket instead of by one."""
         location = self.batch_path(table, batch_id)
         name = f"starload_{table}_{self._tag}_{batch_id.replace('-', '_')}"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet "
             f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.buckets} BUCKETS LOCATION '{location}'"
         )
-        # One task per bucket, so each bucket is one sorted file.
-        df.select(*schemas.columns(schema)).repartition(self.buckets, key).write.insertInto(name, overwrite=True)
+        per_bucket = max(1, -(-(rows_hint or 0) // (ROWS_PER_FILE * self.buckets)))
+        df.select(*schemas.columns(schema)).repartition(self.buckets * per_bucket, key).write.insertInto(
+            name, overwrite=True
+        )
+
+    def write_users(self, df: DataFrame, batch_id: str, rows_hint: int | None = None) -> None:
+        """Replace the user dimension state of ``batch_id``: hash buckets on user_sk.
 
-    def write_users(self, df: DataFrame, batch_id: str) -> None:
-        """Replace the user dimension state of ``batch_id``: hash buckets on user_sk."""
-        self._write_bucketed(df, "dim_users", batch_id, schemas.DIM_USERS, "user_sk")
+        ``rows_hint`` (for example the previous state's size) sizes the write."""
+        self._write_bucketed(df, "dim_users", batch_id, schemas.DIM_USERS, "user_sk", rows_hint)
 
-    def write_products(self, df: DataFrame, batch_id: str) -> None:
+    def write_products(self, df: DataFrame, batch_id: str, rows_hint: int | None = None) -> None:
         """Replace the product dimension state of ``batch_id``: hash buckets on product_sk."""
-        self._write_bucketed(df, "dim_products", batch_id, schemas.DIM_PRODUCTS, "product_sk")
+        self._write_bucketed(df, "dim_products", batch_id, schemas.DIM_PRODUCTS, "product_sk", rows_hint)
 
     def write_facts(self, df: DataFrame, batch_id: str) -> None:
         """Replace the facts added by ``batch_id``, one folder per date_sk.
@@ -134,8 +146,9 @@ class Warehouse:
         )
 
     def write_dropped(self, df: DataFrame, batch_id: str) -> None:
-        """Replace the unresolved order lines of ``batch_id``."""
-        df.coalesce(1).write.mode("overwrite").parquet(self.batch_path("dropped_orders", batch_id))
+        """Replace the unresolved order lines of ``batch_id``; adaptive execution sizes
+        the files, so many drops are written by many tasks and few drops by one."""
+        df.hint("rebalance").write.mode("overwrite").parquet(self.batch_path("dropped_orders", batch_id))
 
     def write_log(self, row: dict, batch_id: str) -> None:
         """Replace the load report of ``batch_id``."""

@@ -4,6 +4,7 @@ compare them as multisets, ignoring row order."""
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 import duckdb
@@ -44,6 +45,8 @@ def compare(spark_df, con: duckdb.DuckDBPyConnection, sql: str) -> None:
     expected = normalised(result.fetchall())
     got = normalised(spark_df.collect())
     assert spark_df.columns == columns
-    missing = [r for r in expected if r not in got][:3]
-    extra = [r for r in got if r not in expected][:3]
-    assert expected == got, f"{len(expected)} expected rows, {len(got)} rows; missing {missing}, extra {extra}"
+    if expected != got:
+        want, have = Counter(expected), Counter(got)
+        missing = list((want - have).elements())[:3]
+        extra = list((have - want).elements())[:3]
+        raise AssertionError(f"{len(expected)} expected rows, {len(got)} rows; missing {missing}, extra {extra}")
