@@ -81,8 +81,10 @@ def quantity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def facts_per_partition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fact rows per loading batch and date key."""
-    return reports.facts_per_partition(star(spark, data_dir))
+    """Fact rows per batch folder and date_sk folder of a freshly loaded warehouse."""
+    from starload.jobs.loading import load_warehouse
+
+    return reports.facts_per_partition(load_warehouse(spark, data_dir).star())
 
 
 def product_rank_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:

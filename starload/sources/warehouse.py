@@ -202,6 +202,14 @@ class Warehouse:
         """The facts one batch added."""
         return self.facts_upto(batch_id).where(F.col("batch_id") == F.lit(batch_id)).drop("batch_id")
 
+    def star(self, batch_id: str | None = None):
+        """The star as readers see it: dimensions and calendar at ``batch_id`` (default:
+        the mark) and every fact up to it."""
+        from starload.plans.backfill import Star
+
+        at = batch_id if batch_id is not None else self.mark()
+        return Star(self.users_at(at), self.products_at(at), self.facts_upto(at), self.calendar_at(at))
+
     def load_log(self, batch_id: str | None) -> DataFrame:
         """Load reports of every batch at or below ``batch_id``."""
         if batch_id is None:
