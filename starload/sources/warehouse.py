@@ -98,16 +98,31 @@ class Warehouse:
         multiple of the bucket count, with Spark's bucketing hash, so every task holds
         part of exactly one bucket and writes one sorted file; a large dimension is
         written by ``files_per_bucket`` tasks per bucket instead of by one."""
+        name = self._register(table, batch_id, schema, key)
+        per_bucket = max(1, -(-(rows_hint or 0) // (ROWS_PER_FILE * self.buckets)))
+        df.select(*schemas.columns(schema)).repartition(self.buckets * per_bucket, key).write.insertInto(
+            name, overwrite=True
+        )
+
+    def _register(self, table: str, batch_id: str, schema: StructType, key: str) -> str:
+        """Register a state folder in the session catalog with its bucket spec."""
         location = self.batch_path(table, batch_id)
         name = f"starload_{table}_{self._tag}_{batch_id.replace('-', '_')}"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(schema)}) USING parquet "
             f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.buckets} BUCKETS LOCATION '{location}'"
         )
-        per_bucket = max(1, -(-(rows_hint or 0) // (ROWS_PER_FILE * self.buckets)))
-        df.select(*schemas.columns(schema)).repartition(self.buckets * per_bucket, key).write.insertInto(
-            name, overwrite=True
-        )
+        return name
+
+    def bucketed_users(self, batch_id: str) -> DataFrame:
+        """The user dimension of ``batch_id`` read through the catalog, so joins and
+        aggregations on user_sk use its buckets instead of shuffling it. Bucket specs
+        live in the catalog, so a new session registers the folder again here."""
+        return self.spark.table(self._register("dim_users", batch_id, schemas.DIM_USERS, "user_sk"))
+
+    def bucketed_products(self, batch_id: str) -> DataFrame:
+        """The product dimension of ``batch_id`` read with its buckets on product_sk."""
+        return self.spark.table(self._register("dim_products", batch_id, schemas.DIM_PRODUCTS, "product_sk"))
 
     def write_users(self, df: DataFrame, batch_id: str, rows_hint: int | None = None) -> None:
         """Replace the user dimension state of ``batch_id``: hash buckets on user_sk.

@@ -180,3 +180,11 @@ def test_user_key_in_facts_is_the_hash_of_the_id(spark, loaded):
     joined = facts.join(users, "user_sk")
     assert joined.where(surrogate_key("user_id") != F.col("user_sk")).count() == 0
     assert joined.count() == facts.count()
+
+
+def test_bucketed_read_avoids_shuffling_the_dimension(spark, loaded):
+    wh, _ = loaded
+    users = wh.bucketed_users(B2)
+    assert sorted(users.collect()) == sorted(wh.users_at(B2).collect())
+    plan = users.groupBy("user_sk").count()._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan
