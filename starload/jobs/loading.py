@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.jobs.common import feed_files, feeds, load_marks
+from starload.operators.calendar import calendar_dimension
 from starload.operators.conform import conform_orders
 from starload.operators.facts import current_versions, fact_rows, key_map, lookup_keys
 from starload.operators.marks import current_marks
@@ -53,9 +54,13 @@ def load_order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_calendar_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calendar rebuilt after the last loadable batch."""
+    """The calendar rebuilt after the last loadable batch; the single day 9999-01-01
+    when no batch loaded and there is no fact table."""
     wh = load_warehouse(spark, data_dir)
-    return wh.calendar_at(wh.mark())
+    mark = wh.mark()
+    if mark is None:
+        return calendar_dimension(spark.createDataFrame([], schemas.FACT_ORDERS))
+    return wh.calendar_at(mark)
 
 
 def resolve_order_keys(spark: SparkSession, data_dir: str, batch_id: str = "2025-01-01") -> DataFrame:
@@ -84,8 +89,13 @@ def _warehouse_at_mark(spark: SparkSession, data_dir: str) -> tuple[Warehouse, L
 
 
 def _next_label(spark: SparkSession, data_dir: str, wh: Warehouse) -> str | None:
+    """The batch the next run takes, if it is loadable: offered by the listing and part
+    of the loadable prefix (no earlier batch was rejected)."""
     rows = pick_next_batch(feed_files(spark, data_dir), wh.marks_log(), wh.etl_name).collect()
-    return rows[0].batch_id if rows else None
+    if not rows:
+        return None
+    label = rows[0].batch_id
+    return label if label in loadable_batches(feeds(spark, data_dir)) else None
 
 
 def _empty_facts(spark: SparkSession) -> DataFrame:
