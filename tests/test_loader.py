@@ -188,3 +188,17 @@ def test_bucketed_read_avoids_shuffling_the_dimension(spark, loaded):
     assert sorted(users.collect()) == sorted(wh.users_at(B2).collect())
     plan = users.groupBy("user_sk").count()._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning" not in plan
+
+
+def test_bucket_files_are_sorted_by_key(spark, loaded):
+    import os
+
+    import pyarrow.parquet as pq
+
+    wh, _ = loaded
+    for table, key in (("dim_users", "user_sk"), ("dim_products", "product_sk")):
+        folder = wh.batch_path(table, B2).split(":", 1)[-1]
+        for name in os.listdir(folder):
+            if name.endswith(".parquet"):
+                keys = pq.read_table(os.path.join(folder, name), columns=[key]).column(key).to_pylist()
+                assert keys == sorted(keys)
