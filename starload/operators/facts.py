@@ -42,6 +42,19 @@ def fact_rows(resolved: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return resolved.select(*columns(FACT_ORDERS), *keep)
 
 
+def drop_reason() -> F.Column:
+    """Why a looked-up order line does not resolve (NULL when it does), from its
+    ``user_id`` and ``product_id`` and the ``_user_found`` / ``_product_found`` flags
+    of the two lookups. The first failing test wins."""
+    null_user, unknown_user, null_product, unknown_product = DROP_REASONS
+    return (
+        F.when(F.col("user_id").isNull(), F.lit(null_user))
+        .when(F.col("_user_found").isNull(), F.lit(unknown_user))
+        .when(F.col("product_id").isNull(), F.lit(null_product))
+        .when(F.col("_product_found").isNull(), F.lit(unknown_product))
+    )
+
+
 def classify_orders(orders: DataFrame, user_keys: DataFrame, product_keys: DataFrame) -> DataFrame:
     """Every conformed order line with its keys and ``reason`` (NULL when it resolves).
 
@@ -50,10 +63,4 @@ def classify_orders(orders: DataFrame, user_keys: DataFrame, product_keys: DataF
     users = user_keys.select("user_id", "user_sk", F.lit(True).alias("_user_found"))
     products = product_keys.select("product_id", "product_sk", F.lit(True).alias("_product_found"))
     joined = orders.join(users, "user_id", "left").join(products, "product_id", "left")
-    reason = (
-        F.when(F.col("user_id").isNull(), F.lit("null_user"))
-        .when(F.col("_user_found").isNull(), F.lit("unknown_user"))
-        .when(F.col("product_id").isNull(), F.lit("null_product"))
-        .when(F.col("_product_found").isNull(), F.lit("unknown_product"))
-    )
-    return joined.withColumn("reason", reason).drop("_user_found", "_product_found")
+    return joined.withColumn("reason", drop_reason()).drop("_user_found", "_product_found")

@@ -35,14 +35,3 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_name: str) -> DataFra
     ``k``), so only ``k`` rows reach the final numbering."""
     head = df.orderBy(*order).limit(k)
     return head.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)).cast("int"))
-
-
-def dense_rank_within(df: DataFrame, group: list[str], value: str, rank_name: str) -> DataFrame:
-    """Dense rank of ``value`` (descending) within each group.
-
-    The rank is computed over the group's distinct values only and joined back, so
-    the window sees one row per distinct value rather than one per member."""
-    distinct_values = df.select(*group, value).distinct()
-    w = Window.partitionBy(*group).orderBy(F.col(value).desc())
-    ranks = distinct_values.withColumn(rank_name, F.dense_rank().over(w).cast("int"))
-    return df.join(ranks, [*group, value], "left")

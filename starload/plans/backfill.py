@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from starload.functions import surrogate_key
 from starload.operators.calendar import calendar_dimension
 from starload.operators.conform import conform_orders
-from starload.operators.facts import fact_rows
+from starload.operators.facts import drop_reason, fact_rows
 from starload.plans.batches import label_index, loadable_batches
 from starload.plans.history import History, build_history
 from starload.sources.feeds import Feeds, spread
@@ -71,14 +71,8 @@ def classified_orders(history: History, orders: DataFrame) -> DataFrame:
     joined = orders.join(
         users, (orders.user_id == users._uid) & (users._user_first <= orders._idx), "left"
     ).join(products, (orders.product_id == products._pid) & (orders.batch_id == products._pbatch), "left")
-    reason = (
-        F.when(F.col("user_id").isNull(), F.lit("null_user"))
-        .when(F.col("_user_found").isNull(), F.lit("unknown_user"))
-        .when(F.col("product_id").isNull(), F.lit("null_product"))
-        .when(F.col("_product_found").isNull(), F.lit("unknown_product"))
-    )
     return joined.select(
-        *orders.columns, surrogate_key("user_id").alias("user_sk"), "product_sk", reason.alias("reason")
+        *orders.columns, surrogate_key("user_id").alias("user_sk"), "product_sk", drop_reason().alias("reason")
     ).drop("_idx")
 
 
