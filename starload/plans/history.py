@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from starload.operators.conform import conform_products, conform_users
 from starload.plans.batches import label_at, label_index
 from starload.sources.feeds import Feeds
-from starload.sources.schemas import DIM_PRODUCTS, DIM_USERS, columns
+from starload.sources.schemas import DIM_USERS, columns
 
 USER_ATTRIBUTES = [c for c in columns(DIM_USERS) if c not in ("user_sk", "user_id")]
 PRODUCT_ATTRIBUTES = ["price", "title", "category", "vendor", "created_at"]
