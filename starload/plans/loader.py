@@ -163,6 +163,7 @@ class Loader:
         wh.write_log(report, batch_id)
         wh.commit(batch_id)
         self._mark = batch_id
+        self._last_report = report
         return BatchResult(batch_id, True, None, report)
 
     def mark(self) -> str | None:
@@ -175,6 +176,9 @@ class Loader:
         """The load report of the batch at the mark (empty when there is none)."""
         if mark is None:
             return {}
+        last = getattr(self, "_last_report", None)
+        if last is not None and last.get("batch_id") == mark:
+            return last
         rows = self.warehouse.load_log(mark).where(F.col("batch_id") == mark).collect()
         return rows[0].asDict() if rows else {}
 
