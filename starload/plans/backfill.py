@@ -25,7 +25,7 @@ from starload.functions import surrogate_key
 from starload.operators.calendar import calendar_dimension
 from starload.operators.conform import conform_orders
 from starload.operators.facts import drop_reason, fact_rows
-from starload.plans.batches import label_index, loadable_batches
+from starload.plans.batches import loadable_batches
 from starload.plans.history import History, build_history
 from starload.sources.feeds import Feeds, spread
 
@@ -44,13 +44,16 @@ def loadable_orders(feeds: Feeds, labels: list[str], keep_file: bool = False) ->
     """Conformed order lines of the batches ``labels``."""
     if not labels:
         return conform_orders(feeds.orders.where(F.lit(False)), keep_file=keep_file)
+    # The loadable batches are every label from the first to the last one, so a range
+    # filter selects exactly their rows and reaches the scan.
     orders = spread(feeds.orders.where((F.col("batch_id") >= labels[0]) & (F.col("batch_id") <= labels[-1])))
-    return conform_orders(orders, keep_file=keep_file).where(label_index(labels) > 0)
+    return conform_orders(orders, keep_file=keep_file)
 
 
 def _user_lookup(history: History) -> DataFrame:
-    return history.user_first_batch().select(
-        F.col("user_id").alias("_uid"), F.col("first_idx").alias("_user_first"), F.lit(True).alias("_user_found")
+    # Labels sort as dates, so "first seen at or before the order's batch" compares labels.
+    return history.users.groupBy("user_id").agg(F.min("batch_id").alias("_user_first")).select(
+        F.col("user_id").alias("_uid"), "_user_first", F.lit(True).alias("_user_found")
     )
 
 
@@ -64,26 +67,22 @@ def _product_lookup(history: History) -> DataFrame:
 def classified_orders(history: History, orders: DataFrame) -> DataFrame:
     """Every order line of the loadable batches with its surrogate keys and the
     reason it does not resolve (NULL when it does), as of its own batch."""
-    labels = history.labels
-    orders = orders.withColumn("_idx", label_index(labels))
     users = _user_lookup(history)
     products = _product_lookup(history)
     joined = orders.join(
-        users, (orders.user_id == users._uid) & (users._user_first <= orders._idx), "left"
+        users, (orders.user_id == users._uid) & (users._user_first <= orders.batch_id), "left"
     ).join(products, (orders.product_id == products._pid) & (orders.batch_id == products._pbatch), "left")
     return joined.select(
         *orders.columns, surrogate_key("user_id").alias("user_sk"), "product_sk", drop_reason().alias("reason")
-    ).drop("_idx")
+    )
 
 
 def resolved_facts(history: History, orders: DataFrame) -> DataFrame:
     """Fact rows (with ``batch_id``) of order lines whose keys resolve as of their batch."""
-    labels = history.labels
-    orders = orders.withColumn("_idx", label_index(labels))
     users = _user_lookup(history)
     products = _product_lookup(history)
     joined = orders.join(
-        users, (orders.user_id == users._uid) & (users._user_first <= orders._idx), "inner"
+        users, (orders.user_id == users._uid) & (users._user_first <= orders.batch_id), "inner"
     ).join(products, (orders.product_id == products._pid) & (orders.batch_id == products._pbatch), "inner")
     return fact_rows(joined.withColumn("user_sk", surrogate_key("user_id")), keep=("batch_id",))
 

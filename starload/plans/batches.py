@@ -76,6 +76,14 @@ def loadable_batches(feeds: Feeds) -> list[str]:
     return labels
 
 
+def label_table(spark, labels: list[str]) -> DataFrame:
+    """The batches as a small table ``(batch_id, idx)`` with 1-based positions.
+
+    Joined on ``batch_id`` it numbers rows with one hash lookup each; it has one row
+    per drop, so adaptive execution broadcasts it by its measured size."""
+    return spark.createDataFrame([(label, i + 1) for i, label in enumerate(labels)], "batch_id string, idx int")
+
+
 def label_index(labels: list[str], column: str = "batch_id") -> F.Column:
     """1-based position of a label in ``labels``; 0 when absent."""
     if not labels:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.operators.conform import conform_products, conform_users
-from starload.plans.batches import label_at, label_index
+from starload.plans.batches import label_at, label_table
 from starload.sources.feeds import Feeds
 from starload.sources.schemas import DIM_USERS, columns
 
@@ -141,10 +141,7 @@ def build_history(feeds: Feeds, labels: list[str]) -> History:
     else:
         users = feeds.users.where(F.lit(False))
         products = feeds.products.where(F.lit(False))
-    users = conform_users(users).withColumn("idx", label_index(labels)).where(F.col("idx") > 0)
-    products = (
-        conform_products(products, keep_price_value=True)
-        .withColumn("idx", label_index(labels))
-        .where(F.col("idx") > 0)
-    )
+    index = label_table(feeds.users.sparkSession, labels)
+    users = conform_users(users).join(index, "batch_id", "inner")
+    products = conform_products(products, keep_price_value=True).join(index, "batch_id", "inner")
     return History(labels, users, products)
