@@ -77,3 +77,22 @@ def test_listing_counts_feed_files_only(spark, scratch):
     marks = spark.createDataFrame([], schemas.LOAD_MARKS)
     assert [r.batch_id for r in pick_next_batch(listing, marks).collect()] == ["2024-01-01"]
     assert listing.where(F.col("path") == "raw/sales/README.txt").count() == 1
+
+
+def test_csv_order_files_stream_once(spark, scratch):
+    from starload.streaming.facts import start_fact_stream
+    from starload.streaming.sources import order_file_stream
+
+    root = scratch.split(":", 1)[-1] + "/raw/sales"
+    make_landing(root)
+    users = spark.createDataFrame([(1, "u1"), (2, "u2")], "user_id bigint, user_sk string")
+    products = spark.createDataFrame([(10, "p10")], "product_id bigint, product_sk string")
+    for _ in range(2):
+        start_fact_stream(
+            order_file_stream(spark, f"{root}/*/orders/", fmt="csv"), users, products,
+            f"{scratch}/sink", f"{scratch}/ckpt",
+        ).awaitTermination()
+    got = spark.read.parquet(f"{scratch}/sink")
+    assert sorted((r.order_id, r.user_sk, r.batch_id) for r in got.collect()) == [
+        (100, "u1", "2024-01-01"), (101, "u2", "2024-01-01")
+    ]
