@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm import byte_bpe, exact_dedup, host_quality, packing, piece_encoding, sharding, token_store
+from starload.llm import byte_bpe, exact_dedup, host_quality, ngram_join, packing, piece_encoding, sharding, token_store
 from starload.llm.tables import documents
 from starload.session import new_work_dir
 
@@ -70,3 +70,8 @@ def store_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_work_dir(spark, "token-ids")
     token_store.write_ids(documents(spark, data_dir), byte_vocabulary(), path)
     return token_store.read_ids(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80% of their five-word shingles."""
+    return ngram_join.near_duplicates(documents(spark, data_dir)).select("doc_id", "n_shingles", "component_id")
