@@ -21,7 +21,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.llm.components import connected_components
@@ -81,27 +81,62 @@ def _rarest(width: int, percent: int, frequent: np.ndarray, frequencies: np.ndar
     return rarest
 
 
-def _whole(width: int):
+_MARKS = 1 << 23  # bits of the bitmap that tells which sets may be needed
+
+
+def _whole(width: int, marks: np.ndarray):
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                sets = shingle_sets(batch.column(0).slice(at, 500), width)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([_set_id(s) for s in sets], pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                    names=["set_id", "shingles"],
-                )
+            sets = {_set_id(s): s for s in shingle_sets(batch.column(0), width) if s.size}
+            sets = {i: s.view(np.int64) for i, s in sets.items() if marks[i % _MARKS]}
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(sets), pa.int64()), pa.array(list(sets.values()), pa.list_(pa.int64()))], names=["set_id", "shingles"]
+            )
 
     return whole
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets reach the threshold, by an exact count of the overlap."""
-    a = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"))
-    b = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"))
-    overlap = F.size(F.array_intersect("of_a", "of_b")).cast("long")
+def _sets_in(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """set_id and all shingles of the sets in ``pairs``.
+
+    They are made from the texts again. A bitmap of fixed size tells tasks which sets to
+    pass on; what it lets through beyond those is harmless."""
+    at = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).select((F.pmod("set_id", F.lit(_MARKS)) + 1).alias("at"))
+    rows = at.groupBy(F.bitmap_bucket_number("at").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("bits"))
+    marks = np.zeros(_MARKS, bool)
+    for bucket, bits in rows.collect():
+        part = np.unpackbits(np.frombuffer(bytes(bits), np.uint8), bitorder="little")
+        marks[(bucket - 1) * part.size : bucket * part.size] = part
+    sets = docs.select("text").mapInArrow(_whole(width, marks), "set_id long, shingles array<long>")
+    return stored(sets.dropDuplicates(["set_id"]), "whole-sets")
+
+
+def _both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+    """The pairs with columns of both sets, named a_ and b_."""
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("set_id").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in columns)), side)
+    return pairs
+
+
+def _possible(pairs: DataFrame, held: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose shared rare shingles, with all others of the larger set, could reach
+    the least overlap that their sizes demand."""
+    shared = F.size(F.array_intersect("a_columns", "b_columns"))
+    most = shared + F.ceil(percent * F.greatest("a_size", "b_size") / 100) - 1
+    reached = (100 + percent) * most >= percent * (F.col("a_size") + F.col("b_size"))
+    return _both(pairs, held, "size", "columns").where(reached & _near("a_size", "b_size", percent)).select("a", "b")
+
+
+def _near(x: str, y: str, percent: int) -> Column:
+    return 100 * F.least(x, y) >= percent * F.greatest(x, y)
+
+
+def _similar(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs whose sets reach the threshold, by an exact count of the overlap."""
+    overlap = F.size(F.array_intersect("a_shingles", "b_shingles")).cast("long")
     # 100 * overlap >= percent * union, with the union as the sum of sizes less the overlap.
-    reached = (100 + percent) * overlap >= percent * (F.size("of_a") + F.size("of_b")).cast("long")
-    return pairs.join(a, "a").join(b, "b").where(reached).select("a", "b")
+    reached = (100 + percent) * overlap >= percent * (F.size("a_shingles") + F.size("b_shingles")).cast("long")
+    return _both(pairs, _sets_in(pairs, docs, width), "shingles").where(reached).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, known_frequencies: int = 200_000) -> DataFrame:
@@ -124,25 +159,20 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, known_fr
     rarest = _rarest(width, percent, frequent.view(np.uint64)[order], counts[order])
     rare = stored(docs.select("text").mapInArrow(rarest, "set_id long, size long, shingles array<long>"), "rare-shingles")
 
-    # Columns with two sets or more, and the sets in them.
+    # Columns with two entries or more, and the sets in them.
     entries = rare.select("set_id", "size", F.explode("shingles").alias("shingle"))
-    columns = entries.groupBy("shingle").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first != last")
-    shared = stored(entries.join(stored(columns.select("shingle"), "columns"), "shingle").distinct(), "members")
+    columns = stored(entries.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle"), "columns")
+    shared = stored(entries.join(columns, "shingle").distinct(), "shared-columns")
     # An edited copy has shingles of its own among its rarest, the text it was made from has
     # none. So the set with the largest part of them shared makes the best anchor.
-    weights = stored(shared.groupBy("set_id").agg((F.count("*") / F.first("size")).alias("weight")), "weights")
+    held = stored(shared.groupBy("set_id").agg(F.first("size").alias("size"), F.collect_list("shingle").alias("columns")), "held-columns")
+    weights = held.select("set_id", (F.size("columns") / F.col("size")).alias("weight"))
     anchors = shared.join(weights, "set_id").groupBy("shingle").agg(F.max(F.struct("weight", "set_id")).alias("best"))
     members = stored(shared.join(stored(anchors.select("shingle", F.col("best.set_id").alias("anchor")), "anchors"), "shingle"), "members")
 
-    candidates = members.select("set_id").distinct().join(documents.groupBy("set_id").agg(F.min("doc_id").alias("id")), "set_id")
-    texts = docs.select("doc_id", "text").join(candidates.select("id"), F.col("doc_id").eqNullSafe(F.col("id")), "left_semi")
-    sets = texts.select("text").mapInArrow(_whole(width), "set_id long, shingles array<long>")
-    sets = stored(sets.where("set_id IS NOT NULL").dropDuplicates(["set_id"]), "candidate-sets")
-
-    near = lambda x, y: 100 * F.least(x, y) >= percent * F.greatest(x, y)
     anchored = members.where("set_id != anchor").select(F.col("set_id").alias("a"), F.col("anchor").alias("b")).distinct()
-    links = stored(_similar(anchored, sets, percent), "anchor-links")
-    parts = stored(connected_components(links), "anchor-components")
+    anchored = stored(_possible(anchored, held, percent), "anchor-pairs")
+    parts = stored(connected_components(_similar(anchored, docs, width, percent)), "anchor-components")
 
     # Pairs in a column that are still apart: one of them isn't in the anchor's component.
     part = parts.select(F.col("node").alias("set_id"), "component")
@@ -153,16 +183,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, known_fr
         "placed-members",
     )
     outside = placed.where("part != main").select("shingle", *(F.col(c).alias(f"o_{c}") for c in ("set_id", "size", "part")))
-    apart = (F.col("part") != F.col("o_part")) & near(F.col("size"), F.col("o_size"))
+    apart = (F.col("part") != F.col("o_part")) & _near("size", "o_size", percent)
     once = (F.col("part") == F.col("main")) | (F.col("set_id") > F.col("o_set_id"))
     pairs = placed.join(outside, "shingle").where(apart & once)
-    counted = pairs.groupBy(F.least("set_id", "o_set_id").alias("a"), F.greatest("set_id", "o_set_id").alias("b")).agg(
-        F.count("*").alias("shared"), F.first(F.col("size") + F.col("o_size")).alias("sizes"), F.first(F.greatest("size", "o_size")).alias("larger")
-    )
-    # The shared rare shingles and all others of the larger set must reach the least overlap.
-    most = F.col("shared") + F.ceil(percent * F.col("larger") / 100) - 1
-    counted = stored(counted.where((100 + percent) * most >= percent * F.col("sizes")).select("a", "b"), "pairs")
-    more = _similar(counted, sets, percent)
+    pairs = pairs.select(F.least("set_id", "o_set_id").alias("a"), F.greatest("set_id", "o_set_id").alias("b")).distinct()
+    more = _similar(stored(_possible(pairs, held, percent), "pairs"), docs, width, percent)
     together = connected_components(parts.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
     firsts = documents.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("first"))
