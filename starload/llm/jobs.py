@@ -10,8 +10,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.llm import byte_bpe, exact_dedup, host_quality, ngram_join, packing, piece_encoding, sharding, token_store
-from starload.llm.tables import documents
+from starload.llm import (
+    byte_bpe, exact_dedup, host_quality, language_id, ngram_join, packing, piece_encoding, secrets, sharding, token_store,
+    toxicity,
+)
+from starload.llm.tables import documents, fold
 from starload.session import new_work_dir
 
 
@@ -75,3 +78,37 @@ def store_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 80% of their five-word shingles."""
     return ngram_join.near_duplicates(documents(spark, data_dir)).select("doc_id", "n_shingles", "component_id")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones."""
+    docs = documents(spark, data_dir)
+    samples = language_id.labelled_samples(docs.where(fold("doc_id", 5) != 0))
+    found = language_id.identify_languages(docs, samples)
+    return found.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    """A model learned from the labels of two thirds of the documents."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic").where(fold("doc_id", 3) != 1)
+    return toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+
+
+TOXIC = 0.7  # the score from which a document counts as toxic
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document."""
+    docs = documents(spark, data_dir)
+    scored = toxicity_model(spark, docs, data_dir).score(docs, ["doc_id"])
+    predicted = F.when(F.col("toxicity_score") >= TOXIC, 1).otherwise(0)
+    return scored.select("doc_id", (fold("doc_id", 3) == 1).alias("held_out"), F.col("toxicity_score").alias("score"), predicted.alias("predicted"))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every credential-like string of the documents with the forest's verdict."""
+    found = secrets.find_secrets(documents(spark, data_dir))
+    return found.select(
+        "doc_id", F.col("start").cast("long").alias("start"), F.col("length").cast("long").alias("length"),
+        F.sha2("value", 256).alias("value_sha256"), F.col("secret_score").alias("score"), (F.col("secret_score") >= 0.5).alias("secret"),
+    )

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starload.session import new_work_dir
 
@@ -18,3 +19,8 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def fold(doc_id: str, folds: int) -> Column:
+    """A stable fold, 0 to ``folds - 1``, from the doc_id's decimal text; 0 for null."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds, F.lit(0))
