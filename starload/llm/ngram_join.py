@@ -21,7 +21,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.llm.components import connected_components
@@ -131,6 +131,16 @@ def _near(x: str, y: str, percent: int) -> Column:
     return 100 * F.least(x, y) >= percent * F.greatest(x, y)
 
 
+def _open(other: str, percent: int) -> Column:
+    """Whether a column's two entries, one named with the prefix ``other``, leave their pair
+    open: what both could share before and from this shingle on reaches the least overlap.
+
+    All sets list shingles in one order, so a shared one lies on the same side in both. A
+    passage that many texts quote thus yields no pairs of texts that have little else."""
+    most = F.least("before", f"{other}before") + F.least("reach", f"{other}reach")
+    return _near("size", f"{other}size", percent) & ((100 + percent) * most >= percent * (F.col("size") + F.col(f"{other}size")))
+
+
 def _similar(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose sets reach the threshold, by an exact count of the overlap."""
     overlap = F.size(F.array_intersect("a_shingles", "b_shingles")).cast("long")
@@ -160,17 +170,21 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, known_fr
     rare = stored(docs.select("text").mapInArrow(rarest, "set_id long, size long, shingles array<long>"), "rare-shingles")
 
     # Columns with two entries or more, and the sets in them.
-    entries = rare.select("set_id", "size", F.explode("shingles").alias("shingle"))
+    entries = rare.select("set_id", "size", F.posexplode("shingles").alias("place", "shingle"))
     columns = stored(entries.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle"), "columns")
-    shared = stored(entries.join(columns, "shingle").distinct(), "shared-columns")
+    shared = entries.join(columns, "shingle").distinct()
+    # before: shingles ahead of this one that another set could share; reach: it and all after.
+    ahead = F.row_number().over(Window.partitionBy("set_id").orderBy("place")) - 1
+    shared = stored(shared.select("shingle", "set_id", "size", ahead.alias("before"), (F.col("size") - F.col("place")).alias("reach")), "shared-columns")
     # An edited copy has shingles of its own among its rarest, the text it was made from has
     # none. So the set with the largest part of them shared makes the best anchor.
     held = stored(shared.groupBy("set_id").agg(F.first("size").alias("size"), F.collect_list("shingle").alias("columns")), "held-columns")
     weights = held.select("set_id", (F.size("columns") / F.col("size")).alias("weight"))
-    anchors = shared.join(weights, "set_id").groupBy("shingle").agg(F.max(F.struct("weight", "set_id")).alias("best"))
-    members = stored(shared.join(stored(anchors.select("shingle", F.col("best.set_id").alias("anchor")), "anchors"), "shingle"), "members")
+    anchors = shared.join(weights, "set_id").groupBy("shingle").agg(F.max(F.struct("weight", "set_id", "size", "before", "reach")).alias("best"))
+    anchors = anchors.select("shingle", F.col("best.set_id").alias("anchor"), *(F.col(f"best.{c}").alias(f"anchor_{c}") for c in ("size", "before", "reach")))
+    members = stored(shared.join(stored(anchors, "anchors"), "shingle"), "members")
 
-    anchored = members.where("set_id != anchor").select(F.col("set_id").alias("a"), F.col("anchor").alias("b")).distinct()
+    anchored = members.where((F.col("set_id") != F.col("anchor")) & _open("anchor_", percent)).select(F.col("set_id").alias("a"), F.col("anchor").alias("b")).distinct()
     anchored = stored(_possible(anchored, held, percent), "anchor-pairs")
     parts = stored(connected_components(_similar(anchored, docs, width, percent)), "anchor-components")
 
@@ -179,11 +193,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, known_fr
     anchor_part = parts.select(F.col("node").alias("anchor"), F.col("component").alias("main"))
     placed = members.join(part, "set_id", "left").join(anchor_part, "anchor", "left")
     placed = stored(
-        placed.select("shingle", "set_id", "size", F.coalesce("component", "set_id").alias("part"), F.coalesce("main", "anchor").alias("main")),
+        placed.select("shingle", "set_id", "size", "before", "reach", F.coalesce("component", "set_id").alias("part"), F.coalesce("main", "anchor").alias("main")),
         "placed-members",
     )
-    outside = placed.where("part != main").select("shingle", *(F.col(c).alias(f"o_{c}") for c in ("set_id", "size", "part")))
-    apart = (F.col("part") != F.col("o_part")) & _near("size", "o_size", percent)
+    outside = placed.where("part != main").select("shingle", *(F.col(c).alias(f"o_{c}") for c in ("set_id", "size", "before", "reach", "part")))
+    apart = (F.col("part") != F.col("o_part")) & _open("o_", percent)
     once = (F.col("part") == F.col("main")) | (F.col("set_id") > F.col("o_set_id"))
     pairs = placed.join(outside, "shingle").where(apart & once)
     pairs = pairs.select(F.least("set_id", "o_set_id").alias("a"), F.greatest("set_id", "o_set_id").alias("b")).distinct()
