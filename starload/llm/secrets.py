@@ -42,15 +42,15 @@ def candidates(docs: DataFrame, dictionary: list[str]) -> DataFrame:
     found = F.array_distinct(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)))
     found = F.filter(found, lambda v: v.rlike(r"[0-9]|^[A-Z]+$|[a-z][A-Z]+[a-z]"))
     rows = docs.select("doc_id", "text", found.alias("found")).where(F.size("found") > 0)
-    around = lambda v: F.struct(
+    around = lambda v: F.struct(
         v.alias("value"), F.instr("text", v).alias("start"),
         F.substring("text", F.greatest(F.instr("text", v) - AROUND, F.lit(1)), F.least(F.instr("text", v) - 1, F.lit(AROUND))).alias("before"),
         F.substring("text", F.instr("text", v) + F.length(v), F.lit(2)).alias("after"),
     )
     rows = rows.select("doc_id", F.explode(F.transform("found", around)).alias("x")).select("doc_id", "x.*")
     value, size = F.col("value"), F.length("value").cast("double")
-    share = lambda pattern: F.regexp_count(value, F.lit(pattern)) / size
-    flag = lambda condition: condition.cast("double")
+    share = lambda pattern: F.regexp_count(value, F.lit(pattern)) / size
+    flag = lambda condition: condition.cast("double")
     words = "|".join(sorted(dictionary, key=lambda w: (-len(w), w))) or "(?!)"
     return rows.select(
         "doc_id", "value", "start",
@@ -110,7 +110,7 @@ def redact_secrets(docs: DataFrame, findings: DataFrame, threshold: float = 0.5,
     columns stay, and so do null texts."""
     secrets = findings.where(F.col("secret_score") >= threshold).groupBy(F.col("doc_id").alias("_of"))
     # The longest first, as one value may be part of another.
-    longest = lambda a, b: F.when(F.length(a) > F.length(b), -1).when(F.length(a) < F.length(b), 1).otherwise(0)
+    longest = lambda a, b: F.when(F.length(a) > F.length(b), -1).when(F.length(a) < F.length(b), 1).otherwise(0)
     secrets = secrets.agg(F.array_sort(F.collect_set("value"), longest).alias("_secrets"))
     clean = F.aggregate("_secrets", F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(mark)))
     joined = docs.join(secrets, F.col("doc_id").eqNullSafe(F.col("_of")), "left")

@@ -65,7 +65,12 @@ def compress(ids: np.ndarray, min_count: int = 16, max_rounds: int = 4) -> tuple
         weight = np.zeros(symbols.size + 1, np.int64)
         weight[often + 1] = np.where(counts >= min_count, counts << bits | slots, 0)
         here = weight[often + 1]
-        chosen = (here > 0) & (here > weight[often]) & (here >= weight[np.minimum(often + 2, symbols.size)])
+        # Of a run of one pair, as in a a a a, every second place is free.
+        place = np.arange(often.size)
+        follows = np.zeros(often.size, bool)
+        follows[1:] = (often[1:] == often[:-1] + 1) & (here[1:] == here[:-1])
+        run = place - np.maximum.accumulate(np.where(follows, 0, place))
+        chosen = (here > 0) & (run % 2 == 0) & ((run > 0) | (here > weight[often])) & (here >= weight[np.minimum(often + 2, symbols.size)])
         if not chosen.any():
             break
         at, slots = often[chosen], slots[chosen]

@@ -43,7 +43,7 @@ def learn_lexicon(labelled: DataFrame, entries: int = 400, min_odds: float = 4.0
     size = labelled.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
     yes, no, toxic = F.col("yes"), F.col("no"), size[0] / max(size[0] + size[1], 1)
     odds = (yes / max(size[0], 1)) / ((no + 0.5) / max(size[1], 1))
-    part = lambda n, expected: F.when(n > 0, n * F.log(n / ((yes + no) * expected))).otherwise(0.0)
+    part = lambda n, expected: F.when(n > 0, n * F.log(n / ((yes + no) * expected))).otherwise(0.0)
     evidence = 2 * (part(yes, max(toxic, 1e-9)) + part(no, max(1 - toxic, 1e-9)))
     found = counts.where((odds >= min_odds) & (evidence >= min_evidence)).orderBy(F.desc(evidence), "stem").limit(entries)
     stems = {r["stem"] for r in found.collect()}
@@ -54,7 +54,7 @@ def learn_lexicon(labelled: DataFrame, entries: int = 400, min_odds: float = 4.0
 def features(text: Column, lexicon: list[str]) -> list[Column]:
     """The columns named in FEATURES, for a text that isn't null."""
     low = F.lower(text)
-    count = lambda value, pattern: F.regexp_count(value, F.lit(pattern)).cast("double")
+    count = lambda value, pattern: F.regexp_count(value, F.lit(pattern)).cast("double")
     words = F.greatest(count(text, r"\p{L}+"), F.lit(1.0))
     chars = F.greatest(F.length(text), F.lit(1)).cast("double")
     entry = rf"(?<!\p{{L}})(?:{'|'.join(lexicon)})" if lexicon else r"(?!)"
