@@ -20,23 +20,18 @@ def _starts_with_date(s: Column) -> Column:
     return (F.length(s) >= 10) & (F.substring(s, 5, 1) == "-") & (F.substring(s, 8, 1) == "-")
 
 
-def _has_zone(s: Column) -> Column:
-    """True when the text ends with ``Z``, ``+HH:MM`` / ``-HH:MM`` or ``+HHMM`` / ``-HHMM``."""
-    colon_offset = F.substring(s, -6, 1).isin("+", "-") & (F.substring(s, -3, 1) == ":")
-    plain_offset = F.substring(s, -5, 1).isin("+", "-") & (F.length(s) > 16)
-    return s.endswith("Z") | ((F.length(s) > 16) & (colon_offset | plain_offset))
-
-
 def parse_timestamp(c: Column | str) -> Column:
     """ISO-8601 text to a timestamp. Text without a zone is read as UTC, offsets
-    are honoured, and the result does not depend on the session time zone."""
+    (``+02``, ``+0200`` or ``+02:00``) are honoured, seconds and the whole time may be
+    left out, and the result does not depend on the session time zone."""
     s = _col(c)
-    zoned = (
-        F.when(_has_zone(s), s)
-        .when(F.length(s) == 10, F.concat(s, F.lit("T00:00:00Z")))
-        .otherwise(F.concat(s, F.lit("Z")))
-    )
-    return F.when(_starts_with_date(s), zoned.try_cast("timestamp"))
+    rest = F.substring(s, 11, 64)
+    # The clock ends where the zone begins: at a sign or at Z.
+    clock = F.substring_index(F.substring_index(F.substring_index(rest, "Z", 1), "+", 1), "-", 1)
+    zone = F.substring(rest, F.length(clock) + 1, F.lit(64))
+    full = F.when(clock == "", "T00:00:00").when(F.length(clock) == 6, F.concat(clock, F.lit(":00"))).otherwise(clock)
+    text = F.concat(F.substring(s, 1, 10), full, F.when(zone == "", "Z").otherwise(zone))
+    return F.when(_starts_with_date(s), text.try_cast("timestamp"))
 
 
 def parse_date(c: Column | str) -> Column:

@@ -84,7 +84,7 @@ def order_problems(raw: DataFrame) -> DataFrame:
 
     def problem(name: str, parsed) -> F.Column:
         text = F.col(name)
-        present = text.isNotNull() & (F.trim(text) != "")
+        present = text.isNotNull() & (text != "")
         return F.when(present & parsed.isNull(), F.lit(name))
 
     problems = F.filter(

@@ -79,16 +79,13 @@ def loadable_batches(feeds: Feeds) -> list[str]:
 def label_table(spark, labels: list[str]) -> DataFrame:
     """The batches as a small table ``(batch_id, idx)`` with 1-based positions.
 
-    Joined on ``batch_id`` it numbers rows with one hash lookup each; it has one row
-    per drop, so adaptive execution broadcasts it by its measured size."""
-    return spark.createDataFrame([(label, i + 1) for i, label in enumerate(labels)], "batch_id string, idx int")
-
-
-def label_index(labels: list[str], column: str = "batch_id") -> F.Column:
-    """1-based position of a label in ``labels``; 0 when absent."""
+    Joined on ``batch_id`` it numbers rows with one hash lookup each. It has one row per
+    drop and is written into the plan, so Spark knows its size and broadcasts it instead
+    of shuffling the other side."""
     if not labels:
-        return F.lit(0)
-    return F.array_position(F.array(*[F.lit(x) for x in labels]), F.col(column)).cast("int")
+        return spark.createDataFrame([], "batch_id string, idx int")
+    rows = ", ".join("('{}', {})".format(label.replace("\\", "\\\\").replace("'", "\\'"), i + 1) for i, label in enumerate(labels))
+    return spark.sql(f"SELECT * FROM VALUES {rows} AS labels(batch_id, idx)")
 
 
 def label_at(labels: list[str], index: F.Column) -> F.Column:

@@ -18,18 +18,24 @@ def late_orders_report(orders: DataFrame) -> DataFrame:
     # One row per drop; ordering them in one window is bounded by the number of drops.
     nxt = labels.select("batch_id", F.lead("batch_id").over(Window.orderBy("batch_id")).alias("next_label"))
     day = utc_date(parse_timestamp("created_at"))
-    rows = orders.select("batch_id", day.alias("day")).join(nxt, "batch_id", "left")
+    # Lines are counted by batch and day first; only these counts meet the labels.
+    days = orders.groupBy("batch_id", day.alias("day")).agg(F.count("*").alias("n"))
+    rows = days.join(nxt, "batch_id", "left")
     label_day = F.try_to_date(F.col("batch_id"), "yyyy-MM-dd")
     next_day = F.try_to_date(F.col("next_label"), "yyyy-MM-dd")
     parsed = F.col("day").isNotNull()
     before = parsed & (F.col("day") < label_day)
     after = parsed & ~before & next_day.isNotNull() & (F.col("day") >= next_day)
+
+    def lines(condition):
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
     return rows.groupBy("batch_id").agg(
-        F.count(F.when(parsed & ~before & ~after, 1)).alias("on_time"),
-        F.count(F.when(before, 1)).alias("before_label"),
+        lines(parsed & ~before & ~after).alias("on_time"),
+        lines(before).alias("before_label"),
         F.min(F.when(before, F.col("day"))).alias("earliest_date"),
-        F.count(F.when(after, 1)).alias("after_next"),
-        F.count(F.when(~parsed, 1)).alias("unparsed"),
+        lines(after).alias("after_next"),
+        lines(~parsed).alias("unparsed"),
     )
 
 

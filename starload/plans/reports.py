@@ -193,12 +193,12 @@ QUANTITY_BANDS = [(1, 1, "1"), (2, 3, "2-3"), (4, 7, "4-7"), (8, 15, "8-15")]
 
 
 def quantity_band(c: str = "quantity") -> Column:
-    """Band of a quantity: 1, 2-3, 4-7, 8-15, 16+, other (zero or less), unknown (NULL)."""
+    """Band of a quantity: 1, 2-3, 4-7, 8-15, 16 and more, other (zero or less), unknown (NULL)."""
     q = F.col(c)
     band = F.when(q.isNull(), F.lit("unknown")).when(q <= 0, F.lit("other"))
     for low, high, name in QUANTITY_BANDS:
         band = band.when(q.between(low, high), F.lit(name))
-    return band.otherwise(F.lit("16+"))
+    return band.otherwise(F.lit("16 and more"))
 
 
 def quantity_histogram(star: Star) -> DataFrame:

@@ -51,17 +51,6 @@ def read_table(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schemas.columns(schema))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over every core when it yields fewer splits than the cluster's
-    default parallelism (a small feed stored as a single row group would otherwise be
-    parsed by one task). Large inputs already have enough splits and pass unchanged.
-    Filters and column pruning still reach the scan below the repartition."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def feed_tables(spark: SparkSession, data_dir: str) -> Feeds:
     """Feeds from the Parquet feed tables in ``data_dir``."""
     return Feeds(
@@ -71,18 +60,23 @@ def feed_tables(spark: SparkSession, data_dir: str) -> Feeds:
     )
 
 
-def read_csv_feed(spark: SparkSession, path: str, schema) -> DataFrame:
-    """CSV files with a header, read with a declared schema.
+def read_csv_feed(spark: SparkSession, path: str, schema, multi_line: bool = False) -> DataFrame:
+    """CSV files with a header, typed by a declared schema.
 
-    Quoted fields keep their commas and an empty field is NULL."""
-    return (
+    Columns are found by their names in the header, so their order doesn't matter and
+    further ones are ignored; a missing one raises an error, and so do files whose
+    headers differ. Quoted fields keep their commas and an empty field is NULL.
+    ``multi_line`` also allows line breaks in quoted fields, at the price of one task
+    per file."""
+    rows = (
         spark.read.option("header", "true")
         .option("mode", "PERMISSIVE")
-        .option("multiLine", "true")
+        .option("multiLine", str(multi_line).lower())
+        .option("enforceSchema", "false")
         .option("escape", '"')
-        .schema(schema)
         .csv(path)
     )
+    return rows.select(*(F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in schema.fields), "_metadata")
 
 
 def _tag(df: DataFrame) -> DataFrame:

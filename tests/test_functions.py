@@ -31,11 +31,11 @@ def test_surrogate_key_is_md5_of_decimal_text(spark):
 
 def test_version_key_matches_plain_row(spark):
     df = spark.createDataFrame(
-        [(1, "29.463", "Rustic Paper Wallet", "Gizmo", "Swaniawski, Casper and Hilll")],
+        [(1, "12.345", "Plain Tin Cup", "Kitchen", "Harbour, Hill and Co")],
         "id bigint, price string, title string, category string, vendor string",
     )
     key = df.select(version_key("id", "price", "title", "category", "vendor").alias("k")).first().k
-    assert key == "5cd2e3fe4f319aa18e4b33cfe4d03ab5"
+    assert key == "162cc10d711f32d44b8a485ed6a98fb3"
 
 
 def test_version_key_price_text_and_escapes(spark):
@@ -141,3 +141,11 @@ def test_calendar_of_empty_or_undated_facts_is_sentinel(spark):
     for facts in (empty, undated):
         rows = calendar_dimension(facts).collect()
         assert [(r.date_sk, r.date_) for r in rows] == [(99990101, dt.date(9999, 1, 1))]
+
+
+def test_times_without_seconds_and_short_offsets(spark):
+    texts = ["2024-03-02T01:00:00+02", "2024-03-02T01:00", "2024-03-02T01:00+02:00", "2024-03-02T01:00Z", "2024-03-02", "2024-03-02T"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r.u for r in df.orderBy("i").select(parse_timestamp("t").cast("long").alias("u")).collect()]
+    midnight = 1709337600  # 2024-03-02T00:00:00Z
+    assert got == [midnight - 3600, midnight + 3600, midnight - 3600, midnight + 3600, midnight, None]
