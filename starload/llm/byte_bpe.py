@@ -64,8 +64,11 @@ class ByteBpe:
         tokenizer = Tokenizer.from_str(vocabulary)
         tokenizer.encode_special_tokens = True
         self._whole, self._merge = tokenizer.encode, tokenizer.model.tokenize
-        # The vocabulary writes each byte as one printable character, ASCII letters as they are.
-        self._space = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(" ")[0][0]
+        # The vocabulary writes each byte as one printable character. These characters' UTF-8
+        # forms hold every byte that letters can have.
+        show = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        samples = [*range(0x20, 0xC0), *range(0x80, 0x800, 0x40), *range(0x800, 0xD800, 0x800), *range(0xE000, 0x110000, 0x1000)]
+        self._shown = {b: c for s in samples for b, c in zip(chr(s).encode(), show(chr(s))[0][0], strict=True)}
         self._words = _Words(self._encode, self._encode_letters, remembered)
 
     def _encode(self, text: str) -> bytes:
@@ -73,9 +76,8 @@ class ByteBpe:
 
     def _encode_letters(self, word: str) -> bytes:
         """A space and letters are never split, so the model's merges apply at once."""
-        if word.isascii():
-            return _ids([token.id for token in self._merge(self._space + word)])
-        return self._encode(" " + word)
+        shown = self._shown[32] + (word if word.isascii() else word.encode().decode("latin-1").translate(self._shown))
+        return _ids([token.id for token in self._merge(shown)])
 
     def encode(self, text: str | None) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers; none for null."""

@@ -66,10 +66,11 @@ def compress(ids: np.ndarray, min_count: int = 16, max_rounds: int = 4) -> tuple
         weight[often + 1] = np.where(counts >= min_count, counts << bits | slots, 0)
         here = weight[often + 1]
         # Of a run of one pair, as in a a a a, every second place is free.
-        place = np.arange(often.size)
-        follows = np.zeros(often.size, bool)
-        follows[1:] = (often[1:] == often[:-1] + 1) & (here[1:] == here[:-1])
-        run = place - np.maximum.accumulate(np.where(follows, 0, place))
+        run = np.zeros(often.size, np.int64)
+        follows = 1 + np.flatnonzero((pairs[1:] == pairs[:-1]) & (often[1:] == often[:-1] + 1))
+        if follows.size:
+            begins = np.concatenate(([True], np.diff(follows) > 1))
+            run[follows] = follows - follows[begins][np.cumsum(begins) - 1] + 1
         chosen = (here > 0) & (run % 2 == 0) & ((run > 0) | (here > weight[often])) & (here >= weight[np.minimum(often + 2, symbols.size)])
         if not chosen.any():
             break
