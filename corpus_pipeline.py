@@ -28,9 +28,10 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of near duplicates."""
+    """The document with the smallest doc_id of each group of near duplicates. Rows that share
+    a doc_id stay together if one of them stays, and rows without a doc_id all stay."""
     groups = ngram_join.near_duplicates(docs)
-    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
+    dropped = groups.groupBy("doc_id").agg(F.bool_and(F.col("doc_id") != F.col("component_id")).alias("copy")).where("copy")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
