@@ -15,14 +15,16 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from starload.operators.calendar import calendar_between, calendar_days, fact_date_range
+from starload.operators.calendar import calendar_between, calendar_days
 from starload.operators.conform import conform_orders, conform_products, conform_users
 from starload.operators.facts import classify_orders, current_versions, fact_rows, key_map
 from starload.operators.scd import scd1_merge, scd2_merge
 from starload.plans.batches import batch_plan, snapshot_checks
+from starload.plans.landing import pick_next_batch
 from starload.sources.feeds import Feeds
 from starload.sources.warehouse import Warehouse
 
@@ -83,6 +85,7 @@ class Loader:
     ) -> BatchResult:
         """Apply one drop on top of the state at the current mark.
 
+        A drop is refused while an earlier one isn't loaded, as it would be passed over.
         ``stop_after`` names a step after which the run stops with :class:`StoppedRun`,
         leaving the mark unmoved (for recovery drills). With ``with_facts=False`` only
         the dimensions are loaded and committed; a streaming fact load owns the facts.
@@ -91,20 +94,21 @@ class Loader:
         mark = self.mark()
         if mark is not None and batch_id <= mark:
             return BatchResult(batch_id, False, f"at or below the mark {mark}")
-        reason = None if validated else self.rejection(batch_id)
+        previous = self._previous_report(mark)
+        state = previous.get("batch_id")
+        reason = None if validated else self._passed_over(batch_id, state) or self.rejection(batch_id)
         if reason:
             return BatchResult(batch_id, False, reason)
         batch = self.feeds.for_batch(batch_id)
 
-        previous = self._previous_report(mark)
         users = scd1_merge(
-            wh.users_at(mark) if mark else None, conform_users(batch.users, keep_batch=False), "user_id"
+            wh.users_at(state) if state else None, conform_users(batch.users, keep_batch=False), "user_id"
         )
         wh.write_users(users, batch_id, rows_hint=previous.get("user_rows"))
         self._maybe_stop("users", stop_after)
 
         products = scd2_merge(
-            wh.products_at(mark) if mark else None,
+            wh.products_at(state) if state else None,
             conform_products(batch.products, keep_batch=False),
             "product_id",
             "product_sk",
@@ -112,13 +116,32 @@ class Loader:
         wh.write_products(products, batch_id, rows_hint=previous.get("product_rows"))
         self._maybe_stop("products", stop_after)
 
-        if not with_facts:
-            report = {"batch_id": batch_id, **self._dimension_sizes(batch_id)}
-            wh.write_log(report, batch_id)
-            wh.commit(batch_id)
-            self._mark = batch_id
-            return BatchResult(batch_id, True, None, report)
+        added = self._load_facts(batch_id, batch) if with_facts else {}
+        self._maybe_stop("facts", stop_after)
+
+        # The calendar spans every committed fact date plus this batch's dates.
+        low = min((r["min_dt"] for r in (previous, added) if r.get("min_dt") is not None), default=None)
+        high = max((r["max_dt"] for r in (previous, added) if r.get("max_dt") is not None), default=None)
+        wh.write_calendar(calendar_between(wh.spark, low, high), batch_id)
+        self._maybe_stop("calendar", stop_after)
+
+        report = {
+            "batch_id": batch_id,
+            **added,
+            **self._dimension_sizes(batch_id),
+            "calendar_days": calendar_days(low, high),
+            "min_dt": low,
+            "max_dt": high,
+        }
+        wh.write_log(report, batch_id)
+        wh.commit(batch_id)
+        self._mark = batch_id
+        self._last_report = report
+        return BatchResult(batch_id, True, None, report)
 
+    def _load_facts(self, batch_id: str, batch: Feeds) -> dict:
+        """Write a drop's facts and unresolved lines; their numbers and date-key bounds."""
+        wh = self.warehouse
         users_now, products_now = wh.users_at(batch_id), wh.products_at(batch_id)
         classified = classify_orders(
             conform_orders(batch.orders, keep_file=True),
@@ -139,32 +162,7 @@ class Loader:
             )
         finally:
             classified.unpersist()
-        self._maybe_stop("facts", stop_after)
-
-        # The calendar spans every committed fact date plus this batch's dates.
-        bounds = self._previous_bounds(mark, previous)
-        lows = [v for v in (bounds[0], stats.min_dt) if v is not None]
-        highs = [v for v in (bounds[1], stats.max_dt) if v is not None]
-        low, high = (min(lows) if lows else None), (max(highs) if highs else None)
-        calendar = calendar_between(wh.spark, low, high)
-        wh.write_calendar(calendar, batch_id)
-        self._maybe_stop("calendar", stop_after)
-
-        sizes = self._dimension_sizes(batch_id)
-        report = {
-            "batch_id": batch_id,
-            "fact_rows": stats.fact_rows,
-            "dropped_orders": stats.dropped_orders,
-            **sizes,
-            "calendar_days": calendar_days(low, high),
-            "min_dt": low,
-            "max_dt": high,
-        }
-        wh.write_log(report, batch_id)
-        wh.commit(batch_id)
-        self._mark = batch_id
-        self._last_report = report
-        return BatchResult(batch_id, True, None, report)
+        return stats.asDict()
 
     def mark(self) -> str | None:
         """The loader's mark, read once and then tracked as batches commit."""
@@ -173,23 +171,18 @@ class Loader:
         return self._mark
 
     def _previous_report(self, mark: str | None) -> dict:
-        """The load report of the batch at the mark (empty when there is none)."""
-        if mark is None:
-            return {}
+        """The load report of the last batch at or below the mark (empty when there is none)."""
         last = getattr(self, "_last_report", None)
         if last is not None and last.get("batch_id") == mark:
             return last
-        rows = self.warehouse.load_log(mark).where(F.col("batch_id") == mark).collect()
-        return rows[0].asDict() if rows else {}
-
-    def _previous_bounds(self, mark: str | None, previous: dict) -> tuple[int | None, int | None]:
-        """Date-key bounds of the facts committed up to the mark."""
-        if mark is None:
-            return None, None
-        if "min_dt" in previous:
-            return previous["min_dt"], previous["max_dt"]
-        bounds = fact_date_range(self.warehouse.facts_upto(mark)).first()
-        return bounds.min_dt, bounds.max_dt
+        return self.warehouse.last_report(mark)
+
+    def _passed_over(self, batch_id: str, state: str | None) -> str | None:
+        """Why ``batch_id`` isn't the drop that follows the stored state, or None."""
+        feeds = self.feeds.above(state) if state is not None else self.feeds
+        labels = [feed.select(F.min("batch_id").alias("first")) for feed in (feeds.users, feeds.products, feeds.orders)]
+        first = labels[0].unionByName(labels[1]).unionByName(labels[2]).agg(F.min("first")).first()[0]
+        return f"the earlier drop {first} isn't loaded" if first is not None and first < batch_id else None
 
     def _maybe_stop(self, step: str, stop_after: str | None) -> None:
         if stop_after == step:
@@ -212,15 +205,23 @@ class Loader:
             "current_products": rows["products"].current if "products" in rows else 0,
         }
 
+    # ---- scheduled runs ------------------------------------------------------
+
+    def run_next(self, listing: DataFrame, stop_after: str | None = None) -> BatchResult | None:
+        """One scheduled run on the stored state: load and commit the drop that the listing
+        of the landing folder offers after the mark. None when it offers none."""
+        offered = pick_next_batch(listing, self.warehouse.marks_log(), self.warehouse.etl_name).first()
+        return self.apply(offered.batch_id, stop_after) if offered else None
+
     # ---- many batches --------------------------------------------------------
 
     def pending_labels(self) -> list[tuple[str, bool]]:
-        """Labels above the mark with whether each could load, in order.
+        """Labels above the stored state with whether each could load, in order.
 
-        Only drops above the mark are read: the filter on ``batch_id`` reaches the
-        feed scans, so a long history is not re-validated on every run."""
-        mark = self.mark()
-        feeds = self.feeds.above(mark) if mark is not None else self.feeds
+        Only those drops are read: the filter on ``batch_id`` reaches the feed scans, so a
+        long history is not re-validated on every run."""
+        state = self._previous_report(self.mark()).get("batch_id")
+        feeds = self.feeds.above(state) if state is not None else self.feeds
         rows = batch_plan(feeds).select("batch_id", "ready").collect()
         return sorted((r.batch_id, r.ready) for r in rows)
 

@@ -218,22 +218,34 @@ class Warehouse:
         return self.facts_upto(batch_id).where(F.col("batch_id") == F.lit(batch_id)).drop("batch_id")
 
     def star(self, batch_id: str | None = None):
-        """The star as readers see it: dimensions and calendar at ``batch_id`` (default:
+        """The star as readers see it: dimensions and calendar as of ``batch_id`` (default:
         the mark) and every fact up to it."""
         from starload.plans.backfill import Star
 
-        at = batch_id if batch_id is not None else self.mark()
+        last = self.last_report(batch_id if batch_id is not None else self.mark())
+        at = last.get("batch_id")
         return Star(self.users_at(at), self.products_at(at), self.facts_upto(at), self.calendar_at(at))
 
     def load_log(self, batch_id: str | None) -> DataFrame:
         """Load reports of every batch at or below ``batch_id``."""
         if batch_id is None:
             return self.spark.createDataFrame([], schemas.LOAD_LOG)
-        df = self.spark.read.schema(schemas.LOAD_LOG).option("basePath", self.path("load_log")).parquet(
-            self.path("load_log")
-        )
+        try:
+            df = self.spark.read.schema(schemas.LOAD_LOG).option("basePath", self.path("load_log")).parquet(
+                self.path("load_log")
+            )
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return self.spark.createDataFrame([], schemas.LOAD_LOG)
+            raise
         return df.where(F.col("batch_id") <= F.lit(batch_id)).select(*schemas.columns(schemas.LOAD_LOG))
 
+    def last_report(self, batch_id: str | None) -> dict:
+        """The report of the last batch loaded at or below ``batch_id`` (empty when there
+        is none). A mark may name a date without a drop; this batch holds the state then."""
+        row = self.load_log(batch_id).orderBy(F.desc("batch_id")).first()
+        return row.asDict() if row else {}
+
     def dropped_upto(self, batch_id: str | None) -> DataFrame:
         """Unresolved order lines of every batch at or below ``batch_id``."""
         from starload.plans.loader import DROPPED_SCHEMA

@@ -1,108 +1,55 @@
 """When each drop became complete, from a stream of landing-listing rows.
 
-Per label, state keeps the earliest arrival per feed and, until the label is
-complete, the arrival times seen so far. The label is ready at the latest of the
-three per-feed earliest arrivals; ``files_at_ready`` counts the label's files that
-had arrived by then. Files arriving later never move ``ready_at``; one with an
-arrival time at or before it still counts. State per label is bounded by the files
-that arrive before it is complete.
+The stream counts each label's files by feed and arrival time, as a running aggregation.
+A label is ready at the latest of its feeds' earliest arrivals, and ``files_at_ready``
+counts its files that had arrived by then. Both follow from those counts whatever the
+order in which listing rows come in, and files that arrive later change neither.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from pyspark import cloudpickle
-
 from starload.sources.feeds import FEED_NAMES
 from starload.sources.listing import DEFAULT_PREFIX, counted_files
-from starload.streaming.changelog import changelog_writer
-
-# The state function runs in Python workers; ship this module's code with it so the
-# workers need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from starload.streaming.changelog import changelog_writer, read_changelog
 
-READY_TIMES = StructType(
-    [
-        StructField("batch_id", StringType()),
-        StructField("ready_at", TimestampType()),
-        StructField("files_at_ready", LongType()),
-    ]
+ARRIVALS = StructType(
+    [StructField("batch_id", StringType()), StructField("modified_at", TimestampType())]
+    + [StructField(feed, LongType()) for feed in FEED_NAMES]
 )
-_STATE = StructType(
-    [
-        StructField("users_first", TimestampType()),
-        StructField("products_first", TimestampType()),
-        StructField("orders_first", TimestampType()),
-        StructField("arrivals", StringType()),  # arrival times (epoch micros) before readiness, comma-separated
-        StructField("ready_at", TimestampType()),
-        StructField("files_at_ready", LongType()),
-    ]
-)
-
 
-def _micros(ts: pd.Timestamp) -> int:
-    return int(pd.Timestamp(ts).value // 1000)
 
-
-def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (label,) = key
-    if state.exists:
-        users_first, products_first, orders_first, arrivals, ready_at, files_at_ready = state.get
-        firsts = {"users": users_first, "products": products_first, "orders": orders_first}
-        seen = [int(x) for x in arrivals.split(",") if x] if arrivals else []
-    else:
-        firsts = {feed: None for feed in FEED_NAMES}
-        seen, ready_at, files_at_ready = [], None, 0
-    changed = False
-    for pdf in batches:
-        for feed, arrived in pdf.sort_values("modified_at")[["feed", "modified_at"]].itertuples(index=False):
-            micros = _micros(arrived)
-            if ready_at is not None:
-                if micros <= _micros(ready_at):
-                    files_at_ready += 1
-                    changed = True
-                continue
-            seen.append(micros)
-            if firsts[feed] is None or micros < _micros(firsts[feed]):
-                firsts[feed] = pd.Timestamp(arrived)
-            if all(firsts[f] is not None for f in FEED_NAMES):
-                ready_at = max(pd.Timestamp(firsts[f]) for f in FEED_NAMES)
-                files_at_ready = sum(1 for m in seen if m <= _micros(ready_at))
-                seen = []
-                changed = True
-    state.update(
-        (
-            firsts["users"], firsts["products"], firsts["orders"],
-            ",".join(str(m) for m in seen), ready_at, int(files_at_ready),
-        )
-    )
-    if changed and ready_at is not None:
-        yield pd.DataFrame({"batch_id": [label], "ready_at": [ready_at], "files_at_ready": [int(files_at_ready)]})
+def arrivals(listing: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Per label and arrival time: how many files of each feed arrived."""
+    counts = [F.count_if(F.col("feed") == feed).alias(feed) for feed in FEED_NAMES]
+    return counted_files(listing, prefix).groupBy("batch_id", "modified_at").agg(*counts)
 
 
-def ready_times(listing: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """Streaming readiness updates: (batch_id, ready_at, files_at_ready)."""
-    files = counted_files(listing, prefix).select("batch_id", "feed", "modified_at")
-    return files.groupBy("batch_id").applyInPandasWithState(
-        _update, READY_TIMES, _STATE, "update", GroupStateTimeout.NoTimeout
-    )
+def ready_times(arrived: DataFrame) -> DataFrame:
+    """batch_id, ready_at and files_at_ready of every label that has files of all feeds."""
+    firsts = [F.min(F.when(F.col(feed) > 0, F.col("modified_at"))).alias(feed) for feed in FEED_NAMES]
+    ready = arrived.groupBy("batch_id").agg(*firsts).dropna().select("batch_id", F.greatest(*FEED_NAMES).alias("ready_at"))
+    files = sum((F.col(feed) for feed in FEED_NAMES), F.lit(0))
+    in_time = arrived.join(ready, "batch_id").where(F.col("modified_at") <= F.col("ready_at"))
+    return in_time.groupBy("batch_id", "ready_at").agg(F.sum(files).alias("files_at_ready"))
 
 
 def start_ready_times(listing: DataFrame, sink_dir: str, checkpoint_dir: str, prefix: str = DEFAULT_PREFIX) -> StreamingQuery:
-    """Run :func:`ready_times` into a changelog sink until the listing is consumed."""
+    """Run :func:`arrivals` into a changelog sink until the listing is consumed."""
     return (
-        ready_times(listing, prefix)
+        arrivals(listing, prefix)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(changelog_writer(sink_dir))
         .trigger(availableNow=True)
         .start()
     )
+
+
+def read_ready_times(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """:func:`ready_times` of all listing rows that the stream has taken in."""
+    return ready_times(read_changelog(spark, sink_dir, ARRIVALS, ["batch_id", "modified_at"]))

@@ -202,3 +202,49 @@ def test_bucket_files_are_sorted_by_key(spark, loaded):
             if name.endswith(".parquet"):
                 keys = pq.read_table(os.path.join(folder, name), columns=[key]).column(key).to_pylist()
                 assert keys == sorted(keys)
+
+
+def test_scheduled_runs_carry_on_from_the_stored_state(spark, small_feeds, loaded):
+    files = listing(spark, [f"raw/sales/{b}/{feed}/a.csv" for b in (B0, B1, B2, B3) for feed in ("users", "products", "orders")])
+    wh = Warehouse(spark, new_work_dir(spark, "test-runs"))
+    runs = [Loader(wh, small_feeds).run_next(files) for _ in range(4)]  # each starts afresh, as a scheduler's runs do
+    assert [(r.batch_id, r.loaded) for r in runs] == [(B0, True), (B1, True), (B2, True), (B3, False)]
+    assert wh.mark() == B2
+    full, _ = loaded
+    assert sorted(wh.facts_upto(B2).collect()) == sorted(full.facts_upto(B2).collect())
+
+
+def test_a_drop_cannot_be_passed_over(spark, small_feeds):
+    wh = Warehouse(spark, new_work_dir(spark, "test-jump"))
+    result = Loader(wh, small_feeds).apply(B1)
+    assert not result.loaded and B0 in result.reason
+    assert wh.mark() is None
+
+
+def test_mark_between_drops_and_dimension_commits(spark, small_feeds, loaded):
+    full, _ = loaded
+    wh = Warehouse(spark, new_work_dir(spark, "test-between"))
+    Loader(wh, small_feeds).apply(B0)
+    wh.commit("2024-02-15")  # a mark that names no drop
+    assert wh.star().users.count() == 2
+    assert Loader(wh, small_feeds).apply(B1, with_facts=False).loaded
+    before = sorted(wh.calendar_at(B0).collect())
+    assert sorted(wh.star().calendar.collect()) == before  # the earlier facts stay covered
+    assert Loader(wh, small_feeds).apply(B2).loaded
+    first, last = wh.star().calendar.agg(F.min("date_sk"), F.max("date_sk")).first()
+    assert (first, last) == (20240201, 20240701)
+    assert sorted(wh.users_at(B2).collect()) == sorted(full.users_at(B2).collect())
+
+
+def test_ready_times_do_not_depend_on_listing_order(spark, scratch):
+    from starload.sources.listing import DEFAULT_PREFIX
+    from starload.streaming.ready import read_ready_times, start_ready_times
+
+    arrived = [("orders", 5), ("users", 1), ("products", 4), ("orders", 1), ("products", 1), ("users", 5)]
+    for number, part in enumerate((arrived[:3], arrived[3:])):
+        rows_ = [(f"{DEFAULT_PREFIX}/{B0}/{feed}/{number}{hour}.csv", dt.datetime(2024, 1, 1, hour), 1) for feed, hour in part]
+        spark.createDataFrame(rows_, schemas.FEED_FILES).write.parquet(f"{scratch}/in/{number}")
+        stream = spark.readStream.schema(schemas.FEED_FILES).parquet(f"{scratch}/in/*")
+        start_ready_times(stream, f"{scratch}/out", f"{scratch}/state").awaitTermination()
+    found = read_ready_times(spark, f"{scratch}/out").first()
+    assert (found.ready_at, found.files_at_ready) == (dt.datetime(2024, 1, 1, 1), 3)
