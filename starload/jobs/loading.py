@@ -14,7 +14,6 @@ from starload.operators.marks import current_marks
 from starload.plans.backfill import backfill_star
 from starload.plans.batches import loadable_batches
 from starload.plans.history import build_history
-from starload.plans.landing import pick_next_batch
 from starload.plans.loader import Loader, StoppedRun
 from starload.session import new_work_dir
 from starload.sources import schemas
@@ -88,16 +87,6 @@ def _warehouse_at_mark(spark: SparkSession, data_dir: str) -> tuple[Warehouse, L
     return wh, Loader(wh, f)
 
 
-def _next_label(spark: SparkSession, data_dir: str, wh: Warehouse) -> str | None:
-    """The batch the next run takes, if it is loadable: offered by the listing and part
-    of the loadable prefix (no earlier batch was rejected)."""
-    rows = pick_next_batch(feed_files(spark, data_dir), wh.marks_log(), wh.etl_name).collect()
-    if not rows:
-        return None
-    label = rows[0].batch_id
-    return label if label in loadable_batches(feeds(spark, data_dir)) else None
-
-
 def _empty_facts(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], schemas.FACT_ORDERS)
 
@@ -105,29 +94,41 @@ def _empty_facts(spark: SparkSession) -> DataFrame:
 def run_next_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """One scheduled run: apply the batch after the mark and return the facts it added."""
     wh, loader = _warehouse_at_mark(spark, data_dir)
-    label = _next_label(spark, data_dir, wh)
-    if label is None:
-        return _empty_facts(spark)
-    result = loader.apply(label)
-    return wh.facts_of(label) if result.loaded else _empty_facts(spark)
+    result = loader.run_next(feed_files(spark, data_dir))
+    return wh.facts_of(result.batch_id) if result and result.loaded else _empty_facts(spark)
 
 
 def rerun_failed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """A run that stops after its fact write, then a clean rerun of the same batch;
     returns the batch's facts, written once."""
     wh, loader = _warehouse_at_mark(spark, data_dir)
-    label = _next_label(spark, data_dir, wh)
-    if label is None:
-        return _empty_facts(spark)
     mark_before = wh.mark()
     try:
-        loader.apply(label, stop_after="facts")
+        loader.run_next(feed_files(spark, data_dir), stop_after="facts")
     except StoppedRun:
         pass
     if wh.mark() != mark_before:
         raise RuntimeError("the mark moved although the run stopped before its commit")
-    result = Loader(wh, loader.feeds).apply(label)
-    return wh.facts_of(label) if result.loaded else _empty_facts(spark)
+    result = Loader(wh, loader.feeds).run_next(feed_files(spark, data_dir))
+    return wh.facts_of(result.batch_id) if result and result.loaded else _empty_facts(spark)
+
+
+def catch_up_from_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scheduled runs one after another until one loads nothing; one row per run with the
+    drop it was offered, the outcome, the lines loaded and dropped, and the mark after it.
+
+    Each run starts anew from the stored warehouse, as runs hours apart would."""
+    wh, loader = _warehouse_at_mark(spark, data_dir)
+    reports, loaded = [], True
+    while loaded:
+        result = Loader(wh, loader.feeds).run_next(feed_files(spark, data_dir))
+        loaded = result is not None and result.loaded
+        outcome = "loaded" if loaded else "no_data" if result is None else "rejected"
+        counts = (result.report["fact_rows"], result.report["dropped_orders"]) if loaded else (0, 0)
+        reports.append((len(reports) + 1, result.batch_id if result else None, outcome, *counts, wh.mark()))
+    return spark.createDataFrame(
+        reports, "run int, batch_id string, outcome string, fact_rows bigint, dropped_orders bigint, loaded_until string"
+    )
 
 
 def backfill_user_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

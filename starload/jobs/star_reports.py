@@ -136,3 +136,9 @@ def dimension_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_gap_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing calendar days and uncovered fact dates."""
     return audits.calendar_gap_check(star(spark, data_dir, materialize=True))
+
+
+def product_versions_as_of_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fact with the product version that was current on its order date, beside the
+    one it was loaded with."""
+    return reports.product_versions_as_of_order_date(*history_and_star(spark, data_dir))

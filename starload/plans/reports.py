@@ -12,8 +12,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from starload.functions.dates import date_key
 from starload.operators.topk import top_k, top_k_per_group
 from starload.plans.backfill import Star
+from starload.plans.batches import label_table
+from starload.plans.history import History
 
 AMOUNT_TYPE = DecimalType(38, 0)
 
@@ -288,3 +291,26 @@ def user_cohort_activity(star: Star, first_batch: DataFrame) -> DataFrame:
     )
     sizes = first_batch.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
     return active.join(sizes, "cohort", "left").select("cohort", "year", "quarter", "buyers", "cohort_size")
+
+
+def product_versions_as_of_order_date(history: History, star: Star) -> DataFrame:
+    """Each fact with the version of its product that was current on the order date.
+
+    A version applies from its drop's date on; the last one applies to all later dates.
+    Orders without a date, or from before the product's first drop, get none."""
+    columns = ["order_id", "date_sk", "quantity", "product_id", "loaded_product_sk", "product_sk", "price", "amount"]
+    versions = star.products.select("product_sk", "product_id", "price")
+    loaded = star.facts.join(versions.drop("price"), "product_sk").withColumnRenamed("product_sk", "loaded_product_sk")
+    if not history.labels:
+        return loaded.select(*columns[:5], *(F.lit(None).cast(t).alias(c) for c, t in zip(columns[5:], ("string", "decimal(10,0)", "decimal(21,0)"), strict=True)))
+    last = history.labels[-1]
+    # The drop in force on each day before the last drop's.
+    drops = label_table(star.facts.sparkSession, history.labels).where(F.col("idx") < history.size)
+    until = F.date_sub(F.to_date(history.label(F.col("idx") + 1)), 1)
+    days = drops.select("batch_id", F.explode(F.sequence(F.to_date("batch_id"), until)).alias("day"))
+    days = days.select(date_key(F.col("day")).alias("date_sk"), F.col("batch_id").alias("_drop"))
+    in_force = F.when(F.col("date_sk") >= int(last.replace("-", "")), F.lit(last)).otherwise(F.col("_drop"))
+    dated = loaded.join(days, "date_sk", "left").withColumn("batch_id", in_force)
+    current = history.product_state().join(versions.select("product_sk", "price"), "product_sk")
+    priced = dated.select(*columns[:5], "batch_id").join(current, ["product_id", "batch_id"], "left")
+    return priced.withColumn("amount", (F.col("quantity") * F.col("price")).cast("decimal(21,0)")).select(*columns)
