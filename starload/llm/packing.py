@@ -74,7 +74,7 @@ def _laid(pieces: list[Piece], sequence: int) -> Iterator[tuple]:
 
 def _pack(vocabulary: str, length: int, windows: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary).encode
+        encode_all = encoder(vocabulary).encode_all
         partition = TaskContext.get().partitionId()
         sequence = partition << 33  # the lower half of a partition's numbers
         open_windows = OpenWindows(length, windows)
@@ -82,8 +82,8 @@ def _pack(vocabulary: str, length: int, windows: int):
         rows: list[tuple] = []
         waiting = 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                doc_id, ids = doc_id.as_py(), encode(text.as_py()) + _END
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encode_all(batch.column(1)), strict=True):
+                ids += _END
                 n = len(ids) // 4
                 for start in range(0, n, length):
                     piece = (doc_id, start, min(length, n - start), n, ids[4 * start : 4 * (start + length)])

@@ -138,7 +138,7 @@ def decompress(rules: np.ndarray, lengths: np.ndarray, symbols: np.ndarray, star
 
 def _write(vocabulary: str, block_ids: int):
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary).encode
+        encode_all = encoder(vocabulary).encode_all
         shard = TaskContext.get().partitionId()
         block, shard_start = 0, 0
         doc_ids, doc_starts, parts, size = [], [], [], 0
@@ -149,9 +149,9 @@ def _write(vocabulary: str, block_ids: int):
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, (_, _, t) in zip(values, _FIELDS, strict=True)], names=[f[0] for f in _FIELDS])
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                ids = encode(text.as_py()) + _END
-                doc_ids.append(doc_id.as_py())
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encode_all(batch.column(1)), strict=True):
+                ids += _END
+                doc_ids.append(doc_id)
                 doc_starts.append(size)
                 parts.append(ids)
                 size += len(ids) // 4

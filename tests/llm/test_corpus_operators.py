@@ -10,6 +10,7 @@ from array import array
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -234,3 +235,13 @@ def test_empty_tables(spark, vocabulary):
         toxicity.train(docs.withColumn("toxic", F.lit(1))).score(docs, ["doc_id"]), token_store.read_ids(spark, path),
     ]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_words_encoded_apart_give_the_ids_of_whole_texts(vocabulary, library_ids):
+    """Texts made up at random from white space, marks and letters of many kinds."""
+    pick = random.Random(3)
+    pieces = [" ", " ", "a", "the", "é", "ß", "漢", "😀", "1", "22", "'s", "'", "\n", "\r\n", "\t", ".", ",", "!!", "%%", "　", "\x1c", "́", "<|endoftext|>"]
+    texts = ["".join(pick.choices(pieces, k=pick.randint(0, 20))) for _ in range(5000)] + [None, "", " ", "\n"]
+    encoder = byte_bpe.ByteBpe(vocabulary, remembered=200)
+    for text, ids in zip(texts, encoder.encode_all(pa.array(texts)), strict=True):
+        assert ids == encoder.encode(text) == array("I", library_ids(text)[:-1]).tobytes()
