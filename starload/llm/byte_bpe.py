@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"  # never split from each other after a letter
-_PART = 8_000_000  # bytes of text whose words are gathered at a time
+_PART = 4_000_000  # bytes of text whose words are gathered at a time
 
 
 class _Words(dict):
@@ -80,7 +80,7 @@ class ByteBpe:
     """Encodes texts with a vocabulary given as the content of its JSON file. Strings of
     special tokens in a text count as ordinary text. ``remembered`` bounds the words kept."""
 
-    def __init__(self, vocabulary: str, remembered: int = 350_000):
+    def __init__(self, vocabulary: str, remembered: int = 200_000):
         from tokenizers import Tokenizer, models, pre_tokenizers
 
         tokenizer = Tokenizer.from_str(vocabulary)
@@ -121,6 +121,7 @@ class ByteBpe:
         cuts = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(texts)]
         for start, stop in zip(cuts, cuts[1:], strict=False):
             yield from self._encode_part(texts[start:stop])
+            pa.default_memory_pool().release_unused()
 
     def _encode_part(self, texts: pa.Array) -> Iterator[bytes]:
         lists = pc.split_pattern(pc.fill_null(texts.cast(pa.large_string()), ""), " ")

@@ -92,7 +92,7 @@ def _pack(vocabulary: str, length: int, windows: int):
                         rows += (row + (None,) for row in _laid(closed, sequence))
                         sequence += 1
                 waiting += len(ids)
-                if waiting > 8_000_000:
+                if waiting > 4_000_000:
                     yield _batch(rows, names, types)
                     rows, waiting = [], 0
         for pieces in open_windows.left():
