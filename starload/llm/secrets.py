@@ -27,6 +27,7 @@ ASSIGNED = r"(?i)(?:password|passwd|pwd|secret|token|credential|api[_-]?key|acce
 NAMED = r"(?i)password|passwd|pwd|secret|token|credential|key|auth|bearer"
 FEATURES = ["length", "digits", "capitals", "changes", "variety", "covered", "slashes", "named", "assigned", "in_path", "in_address"]
 AROUND = 32  # characters looked at before a candidate
+BLOCK = 256  # matches gathered before they are set aside
 
 
 def common_words(docs: DataFrame, words: int = 1500) -> list[str]:
@@ -36,18 +37,44 @@ def common_words(docs: DataFrame, words: int = 1500) -> list[str]:
     return sorted(r["word"] for r in counts.collect())
 
 
-def candidates(docs: DataFrame, dictionary: list[str]) -> DataFrame:
-    """One row for each different candidate of a document: doc_id, value, start (of its first
-    occurrence, from 1), and the columns named in FEATURES. A null text has none."""
-    found = F.array_distinct(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0)))
-    found = F.filter(found, lambda v: v.rlike(r"[0-9]|^[A-Z]+$|[a-z][A-Z]+[a-z]"))
-    rows = docs.select("doc_id", "text", found.alias("found")).where(F.size("found") > 0)
-    around = lambda v: F.struct(
-        v.alias("value"), F.instr("text", v).alias("start"),
-        F.substring("text", F.greatest(F.instr("text", v) - AROUND, F.lit(1)), F.least(F.instr("text", v) - 1, F.lit(AROUND))).alias("before"),
-        F.substring("text", F.instr("text", v) + F.length(v), F.lit(2)).alias("after"),
+def _occurrences(text: Column, pattern: str) -> Column:
+    """An array with a struct for every match of ``pattern``: value, start (from 1), and the
+    text before (up to AROUND characters) and after it (up to two).
+
+    The matches and the gaps between them are walked once, in order. Full blocks of results
+    are set aside, so that appending stays cheap in texts with very many matches."""
+    found, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
+    rest = lambda values: F.slice(values, F.lit(2), F.greatest(F.size(values) - 1, F.lit(0)))
+    pieces = F.arrays_zip(gaps.alias("gap"), found.alias("value"), rest(gaps).alias("next_gap"), rest(found).alias("next_value"))
+    last = lambda value: F.substring(value, -AROUND, AROUND)
+    one = "struct<value:string,start:int,before:string,after:string>"
+    start = F.struct(
+        F.lit(0).alias("at"), F.lit("").alias("seen"),
+        F.array().cast(f"array<{one}>").alias("open"), F.array().cast(f"array<array<{one}>>").alias("full"),
     )
-    rows = rows.select("doc_id", F.explode(F.transform("found", around)).alias("x")).select("doc_id", "x.*")
+
+    def step(state: Column, piece: Column) -> Column:
+        at = state["at"] + F.length(piece["gap"])
+        before = last(F.concat(state["seen"], piece["gap"]))
+        after = F.substring(F.concat(piece["next_gap"], F.coalesce(piece["next_value"], F.lit(""))), 1, 2)
+        match = F.array(F.struct(piece["value"].alias("value"), (at + 1).alias("start"), before.alias("before"), after.alias("after")))
+        block = F.size(state["open"]) >= BLOCK
+        return F.struct(
+            (at + F.length(piece["value"])).alias("at"), last(F.concat(before, piece["value"])).alias("seen"),
+            F.when(block, match).otherwise(F.concat(state["open"], match)).alias("open"),
+            F.when(block, F.concat(state["full"], F.array(state["open"]))).otherwise(state["full"]).alias("full"),
+        )
+
+    matched = F.filter(pieces, lambda piece: piece["value"].isNotNull())  # the last gap has no match after it
+    return F.aggregate(matched, start, step, lambda state: F.flatten(F.concat(state["full"], F.array(state["open"]))))
+
+
+def candidates(docs: DataFrame, dictionary: list[str]) -> DataFrame:
+    """One row for each occurrence of a candidate in a document: doc_id, value, start (from
+    1), and the columns named in FEATURES. A null text has none."""
+    found = _occurrences(F.col("text"), CANDIDATE)
+    found = F.filter(found, lambda x: x["value"].rlike(r"[0-9]|^[A-Z]+$|[a-z][A-Z]+[a-z]"))
+    rows = docs.where(F.col("text").rlike(CANDIDATE)).select("doc_id", F.explode(found).alias("x")).select("doc_id", "x.*")
     value, size = F.col("value"), F.length("value").cast("double")
     share = lambda pattern: F.regexp_count(value, F.lit(pattern)) / size
     flag = lambda condition: condition.cast("double")
@@ -88,7 +115,7 @@ def score_findings(found: DataFrame, label: Column, sample: int = 20_000, trees:
     counts = dict(labelled.groupBy("label").count().collect())
     if len(counts) < 2:
         return found.withColumn("secret_score", F.lit(max(counts, default=0.0)))
-    place = F.pmod(F.xxhash64("value", F.lit(seed)), F.lit(1_000_000))
+    place = F.pmod(F.xxhash64("doc_id", "value", "start", F.lit(seed)), F.lit(1_000_000))
     # Both classes get half of the sample, so that the rare one counts.
     share = F.when(F.col("label") == 1, min(1.0, sample / 2 / counts[1.0])).otherwise(min(1.0, sample / 2 / counts[0.0]))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
@@ -99,14 +126,15 @@ def score_findings(found: DataFrame, label: Column, sample: int = 20_000, trees:
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
-    """doc_id, value, start, features and secret_score of every candidate in the documents."""
+    """doc_id, value, start, features and secret_score of every occurrence of a candidate in the
+    documents."""
     found = stored(candidates(docs, common_words(docs)), "candidates")
     return score_findings(found, rule_labels(found))
 
 
 def redact_secrets(docs: DataFrame, findings: DataFrame, threshold: float = 0.5, mark: str = "[secret]") -> DataFrame:
-    """The documents with each finding that scores ``threshold`` or more replaced by ``mark``
-    wherever it occurs. Rows that share a doc_id lose the findings of each of them. Other
+    """The documents with each value replaced by ``mark`` wherever it occurs, if one of its
+    occurrences scores ``threshold`` or more. Rows that share a doc_id lose the findings of each of them. Other
     columns stay, and so do null texts."""
     secrets = findings.where(F.col("secret_score") >= threshold).groupBy(F.col("doc_id").alias("_of"))
     # The longest first, as one value may be part of another.

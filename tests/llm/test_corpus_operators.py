@@ -224,6 +224,24 @@ def test_secrets_go_and_other_strings_stay(spark):
     assert [clean[40 + i] for i in range(42)] == [*plain, None, ""]
 
 
+def test_every_occurrence_of_a_candidate_is_judged(spark):
+    """The credentials are made up for the test. Each stands in an address before it is assigned."""
+    rng = random.Random(8)
+    token = lambda: "".join(rng.choice("0123456789abcdef") for _ in range(40))
+    values = [token() for _ in range(40)]
+    texts = [f"ß https://ci.example.com/?of={v}&at=/build/{v} {prose(rng, 9)} token = \"{v}\" {prose(rng, 5)}" for v in values]
+    many = " ".join(token() for _ in range(600))
+    docs = table(spark, [*texts, many, *(f"see https://example.com/{token()} {prose(rng, 4)}" for _ in range(40))])
+    found = secrets.find_secrets(docs).collect()
+    places = lambda i: sorted((r.start, r.value, r.assigned) for r in found if r.doc_id == i)
+    for i, (text, value) in enumerate(zip(texts, values, strict=True)):
+        path = f"/build/{value}"
+        assert places(i) == [(text.index(value) + 1, value, 0), (text.index(path) + 1, path, 0), (text.rindex(value) + 1, value, 1)]
+    assert [p[:2] for p in places(40)] == [(m.start() + 1, m[0]) for m in re.finditer(r"\w+", many)]
+    clean = {r.doc_id: r.text for r in secrets.redact_secrets(docs, secrets.find_secrets(docs)).collect()}
+    assert all(clean[i] == t.replace(v, "[secret]") for i, (t, v) in enumerate(zip(texts, values, strict=True)))
+
+
 def test_empty_tables(spark, vocabulary):
     docs = table(spark, ["x"]).where("false")
     path = new_work_dir(spark, "test-ids")
