@@ -1,8 +1,9 @@
 """Finds credentials in texts and removes them.
 
-Long runs of letters and digits are candidates. Most are harmless: identifiers, paths,
-numbers, joined words. A random forest tells them apart by length, changes between kinds
-of characters, how much of the candidate common words cover, and what stands next to it.
+Long runs of letters and digits are candidates, and so is whatever is assigned to a
+credential's name, at any length. Most are harmless: identifiers, paths, numbers, words,
+code. A random forest tells them apart by length, changes between kinds of characters, how
+much of the candidate common words cover, and what stands next to it.
 
 The forest learns from labelled findings. Without labels from people, ``rule_labels``
 gives them to those findings that a rule decides with confidence, and the forest judges
@@ -11,6 +12,9 @@ the rest. All steps are column expressions and Spark's own models.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -22,12 +26,22 @@ from starload.llm.tables import stored
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}"
 # Formats that issuers document for their keys and tokens.
 ISSUED = r"^(?:AKIA|ASIA)[A-Z0-9]{16}$|^gh[pousr]_[A-Za-z0-9]{36}$|^[sr]k_(?:live|test)_[A-Za-z0-9]{16,}$|^xox[abprs]-|^AIza[A-Za-z0-9_-]{35}$|^eyJ[A-Za-z0-9_-]+$"
+MIXED = r"[0-9]|^[A-Z]+$|[a-z][A-Z]+[a-z]"  # what a bare candidate has, unlike words
 # A credential's name and an assignment right before the value.
-ASSIGNED = r"(?i)(?:password|passwd|pwd|secret|token|credential|api[_-]?key|access[_-]?key|private[_-]?key)[\"']?\s*[:=]\s*[\"']?$"
+ASSIGNMENT = r"(?i:password|passwd|pwd|secret|token|credential|api[_-]?key|access[_-]?key|private[_-]?key)[\"'`*]{0,2}\s*[:=]+>?(?:\*\*)?\s*"
+NAME_PARTS = ["passw", "pwd", "secret", "token", "credential", "key"]  # each of these names has one
+ASSIGNED = ASSIGNMENT + r"[\"'`]?$"
+# The whole quoted value, or else all up to white space or the next entry of a list, without
+# the punctuation that ends a clause.
+QUOTED = "|".join(rf"{q}(?!{q})[^{q}\\\n]*+(?:\\.[^{q}\\\n]*+)*+(?={q})" for q in "\"'`")
+ASSIGNED_VALUE = rf"{ASSIGNMENT}(?:{QUOTED}|[\"'`]?[^\s\"'`](?:(?:(?!,[\"'])\S)*[^\s\"'`,;.)\]}}>])?)"
+# What code assigns besides literals, and words too short for the common ones.
+CODE = r"^[A-Za-z_][A-Za-z0-9_.]*[(\[]|^(?i:none|null|true|false|undefined|string|text|bytes|number|bool|boolean|object)$|^[A-Za-z]{1,3}$"
 NAMED = r"(?i)password|passwd|pwd|secret|token|credential|key|auth|bearer"
-FEATURES = ["length", "digits", "capitals", "changes", "variety", "covered", "slashes", "named", "assigned", "in_path", "in_address"]
+FEATURES = ["length", "digits", "capitals", "changes", "variety", "covered", "slashes", "named", "assigned", "quoted", "code", "in_path", "in_address"]
 AROUND = 32  # characters looked at before a candidate
 BLOCK = 256  # matches gathered before they are set aside
+MATCH = "struct<value:string,start:int,before:string,after:string>"
 
 
 def common_words(docs: DataFrame, words: int = 1500) -> list[str]:
@@ -37,9 +51,10 @@ def common_words(docs: DataFrame, words: int = 1500) -> list[str]:
     return sorted(r["word"] for r in counts.collect())
 
 
-def _occurrences(text: Column, pattern: str) -> Column:
+def _occurrences(text: Column, pattern: str, lead: str = "") -> Column:
     """An array with a struct for every match of ``pattern``: value, start (from 1), and the
-    text before (up to AROUND characters) and after it (up to two).
+    text before (up to AROUND characters) and after it (up to two). What ``lead`` matches at
+    the beginning of a match belongs to the text before the value.
 
     The matches and the gaps between them are walked once, in order. Full blocks of results
     are set aside, so that appending stays cheap in texts with very many matches."""
@@ -47,20 +62,21 @@ def _occurrences(text: Column, pattern: str) -> Column:
     rest = lambda values: F.slice(values, F.lit(2), F.greatest(F.size(values) - 1, F.lit(0)))
     pieces = F.arrays_zip(gaps.alias("gap"), found.alias("value"), rest(gaps).alias("next_gap"), rest(found).alias("next_value"))
     last = lambda value: F.substring(value, -AROUND, AROUND)
-    one = "struct<value:string,start:int,before:string,after:string>"
     start = F.struct(
         F.lit(0).alias("at"), F.lit("").alias("seen"),
-        F.array().cast(f"array<{one}>").alias("open"), F.array().cast(f"array<array<{one}>>").alias("full"),
+        F.array().cast(f"array<{MATCH}>").alias("open"), F.array().cast(f"array<array<{MATCH}>>").alias("full"),
     )
 
     def step(state: Column, piece: Column) -> Column:
-        at = state["at"] + F.length(piece["gap"])
-        before = last(F.concat(state["seen"], piece["gap"]))
+        value = F.regexp_replace(piece["value"], f"^{lead}", "") if lead else piece["value"]
+        skipped = F.length(piece["value"]) - F.length(value)
+        at = state["at"] + F.length(piece["gap"]) + skipped
+        before = last(F.concat(state["seen"], piece["gap"], F.substring(piece["value"], F.lit(1), skipped)))
         after = F.substring(F.concat(piece["next_gap"], F.coalesce(piece["next_value"], F.lit(""))), 1, 2)
-        match = F.array(F.struct(piece["value"].alias("value"), (at + 1).alias("start"), before.alias("before"), after.alias("after")))
+        match = F.array(F.struct(value.alias("value"), (at + 1).alias("start"), before.alias("before"), after.alias("after")))
         block = F.size(state["open"]) >= BLOCK
         return F.struct(
-            (at + F.length(piece["value"])).alias("at"), last(F.concat(before, piece["value"])).alias("seen"),
+            (at + F.length(value)).alias("at"), last(F.concat(before, value)).alias("seen"),
             F.when(block, match).otherwise(F.concat(state["open"], match)).alias("open"),
             F.when(block, F.concat(state["full"], F.array(state["open"]))).otherwise(state["full"]).alias("full"),
         )
@@ -71,10 +87,17 @@ def _occurrences(text: Column, pattern: str) -> Column:
 
 def candidates(docs: DataFrame, dictionary: list[str]) -> DataFrame:
     """One row for each occurrence of a candidate in a document: doc_id, value, start (from
-    1), and the columns named in FEATURES. A null text has none."""
-    found = _occurrences(F.col("text"), CANDIDATE)
-    found = F.filter(found, lambda x: x["value"].rlike(r"[0-9]|^[A-Z]+$|[a-z][A-Z]+[a-z]"))
-    rows = docs.where(F.col("text").rlike(CANDIDATE)).select("doc_id", F.explode(found).alias("x")).select("doc_id", "x.*")
+    1), and the columns named in FEATURES. A null text has none. An assigned value may hold
+    a shorter candidate, which has its own row."""
+    bare = F.filter(_occurrences(F.col("text"), CANDIDATE), lambda x: x["value"].rlike(MIXED))
+    listed = lambda value: value.rlike(r"^[A-Za-z0-9+/_-]{16,}$") & value.rlike(MIXED)  # is in ``bare`` too
+    assigned = _occurrences(F.col("text"), ASSIGNED_VALUE, ASSIGNMENT + r"[\"'`]?")
+    assigned = F.filter(assigned, lambda x: x["value"].rlike(r"[\p{L}\p{N}]") & ~listed(x["value"]))
+    # Most texts have no such name, and a plain search tells so sooner than the pattern.
+    low = F.lower("text")
+    may_assign = reduce(or_, (F.contains(low, F.lit(part)) for part in NAME_PARTS))
+    assigned = F.when(may_assign, assigned).otherwise(F.array().cast(f"array<{MATCH}>"))
+    rows = docs.select("doc_id", F.explode(F.concat(bare, assigned)).alias("x")).select("doc_id", "x.*")
     value, size = F.col("value"), F.length("value").cast("double")
     share = lambda pattern: F.regexp_count(value, F.lit(pattern)) / size
     flag = lambda condition: condition.cast("double")
@@ -90,6 +113,8 @@ def candidates(docs: DataFrame, dictionary: list[str]) -> DataFrame:
         share("/").alias("slashes"),
         flag(F.col("before").rlike(NAMED)).alias("named"),
         flag(F.col("before").rlike(ASSIGNED)).alias("assigned"),
+        flag(F.col("before").rlike("[\"'`]$")).alias("quoted"),
+        flag(~F.col("before").rlike("[\"'`]$") & value.rlike(CODE)).alias("code"),
         flag(F.col("before").rlike(r"(?:[/\\.]|://\S*)$")).alias("in_path"),
         flag(F.col("before").rlike(r"@\S*$") | F.col("after").rlike(r"^@|^\.[a-z]")).alias("in_address"),
     )
@@ -97,12 +122,16 @@ def candidates(docs: DataFrame, dictionary: list[str]) -> DataFrame:
 
 def rule_labels(found: DataFrame) -> Column:
     """1 for an issuer's format or a mixed value assigned to a credential's name. 0 for
-    numbers, hyphenated identifiers, words, paths and addresses. Null where neither holds."""
+    numbers, hyphenated identifiers, words, code, paths and addresses. Null where neither
+    holds. A quoted string without spaces, assigned to such a name, may be a number or hold
+    common words and still be a password."""
     value = F.col("value")
-    mixed = (F.col("digits") > 0) & (F.col("digits") < 1) & (F.col("covered") < 0.5)
+    literal = (F.col("assigned") == 1) & (F.col("quoted") == 1) & ~value.rlike(r"\s")
+    mixed = (F.col("digits") > 0) & (F.col("digits") < 1) & ((F.col("covered") < 0.5) | literal) & (F.col("code") == 0)
     harmless = (
-        value.rlike(r"^[0-9_-]+$|^[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$")
-        | (F.col("covered") >= 0.5) | (F.col("in_path") == 1) | (F.col("in_address") == 1)
+        (value.rlike(r"^[0-9_-]+$") & ~literal) | value.rlike(r"^[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$")
+        | (F.col("covered") >= F.when(literal, 1.0).otherwise(0.5))
+        | (F.col("code") == 1) | (F.col("in_path") == 1) | (F.col("in_address") == 1)
     )
     return F.when(value.rlike(ISSUED) | ((F.col("assigned") == 1) & mixed), 1).when(harmless, 0)
 
@@ -134,12 +163,16 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 def redact_secrets(docs: DataFrame, findings: DataFrame, threshold: float = 0.5, mark: str = "[secret]") -> DataFrame:
     """The documents with each value replaced by ``mark`` wherever it occurs, if one of its
-    occurrences scores ``threshold`` or more. Rows that share a doc_id lose the findings of each of them. Other
-    columns stay, and so do null texts."""
+    occurrences scores ``threshold`` or more. Values of fewer than 16 characters are left
+    where they are part of a longer word or number. Rows that share a doc_id lose the
+    findings of each of them. Other columns stay, and so do null texts."""
     secrets = findings.where(F.col("secret_score") >= threshold).groupBy(F.col("doc_id").alias("_of"))
     # The longest first, as one value may be part of another.
     longest = lambda a, b: F.when(F.length(a) > F.length(b), -1).when(F.length(a) < F.length(b), 1).otherwise(0)
     secrets = secrets.agg(F.array_sort(F.collect_set("value"), longest).alias("_secrets"))
-    clean = F.aggregate("_secrets", F.col("text"), lambda text, secret: F.replace(text, secret, F.lit(mark)))
+    literal = lambda value: F.concat(F.lit(r"\Q"), F.replace(value, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    alone = lambda value: F.concat(F.lit(r"(?<![\p{L}\p{N}])"), literal(value), F.lit(r"(?![\p{L}\p{N}])"))
+    either = F.array_join(F.transform("_secrets", lambda v: F.when(F.length(v) < 16, alone(v)).otherwise(literal(v))), "|")
+    clean = F.regexp_replace("text", either, F.lit(mark.replace("\\", r"\\").replace("$", r"\$")))
     joined = docs.join(secrets, F.col("doc_id").eqNullSafe(F.col("_of")), "left")
     return joined.withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(clean)).select(*docs.columns)

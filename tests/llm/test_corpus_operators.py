@@ -242,6 +242,27 @@ def test_every_occurrence_of_a_candidate_is_judged(spark):
     assert all(clean[i] == t.replace(v, "[secret]") for i, (t, v) in enumerate(zip(texts, values, strict=True)))
 
 
+def test_assigned_values_of_any_length_go(spark):
+    """All passwords are made up for the test."""
+    rng = random.Random(9)
+    token = lambda: "".join(rng.choice("0123456789abcdef") for _ in range(24))
+    cases = [
+        ('password = "Tr0ub4dor3x" and', "Tr0ub4dor3x"), ("pwd: k7!mQ#x.9@Lw2,", "k7!mQ#x.9@Lw2"), ('{"passwd":"a1\\\\E b\\"2$","n":5}', 'a1\\\\E b\\"2$'),
+        ("**Password:** zx81q9 then", "zx81q9"), ("secret='river77' in xriver77x", "river77"), ("token=q8w7e6&page=2 next", "q8w7e6&page=2"),
+    ]
+    plain = ["def login(password: str) -> str", "token = tokens[0] or None", "the password: river stone", 'password = ""', "password: ********", "pwd = None"]
+    texts = [f"{prose(rng, 5)} {text} {prose(rng, 5)}" for text, _ in cases * 8]
+    others = [f"{prose(rng, 5)} {text} {prose(rng, 5)}" for text in plain * 8] + [f"see https://example.com/{token()} {prose(rng, 4)}" for _ in range(40)]
+    docs = table(spark, [*texts, *others])
+    found = secrets.find_secrets(docs)
+    clean = {r.doc_id: r.text for r in secrets.redact_secrets(docs, found).collect()}
+    for i, (text, (_, value)) in enumerate(zip(texts, cases * 8, strict=True)):
+        assert clean[i] == text.replace(value, "[secret]", 1)
+    assert [clean[len(texts) + i] for i in range(len(others))] == others
+    starts = {(r.doc_id, r.value): r.start for r in found.collect()}
+    assert all(starts[i, v] == t.index(v) + 1 for i, (t, (_, v)) in enumerate(zip(texts, cases * 8, strict=True)))
+
+
 def test_empty_tables(spark, vocabulary):
     docs = table(spark, ["x"]).where("false")
     path = new_work_dir(spark, "test-ids")
