@@ -2,7 +2,8 @@
 
 Features are rates per word or character: words of a learned lexicon, such words near a
 second-person pronoun, capitals, punctuation and obfuscated words. The lexicon holds
-beginnings of words, which also match inflected forms. Scores are calibrated on labelled
+beginnings of words, which also match inflected forms, and whole words of two or three
+letters. Scores are calibrated on labelled
 documents that the trees haven't seen, with isotonic regression.
 
 Training uses a bounded sample of labelled documents, and scoring is column expressions
@@ -25,17 +26,19 @@ from starload.llm.tables import stored
 # Second-person pronouns in English, German, French and Spanish.
 SECOND_PERSON = "you|your|yours|du|dich|dir|dein|deine|ihr|euch|tu|te|toi|ton|ta|tes|vous|votre|vos|tú|ti|tus|usted|ustedes|vosotros"
 STEM = (4, 5, 6)  # letters at the start of a word that make a lexicon entry
+MARK = "\ue000"  # a private character, put before words of the lexicon
 FEATURES = ["lexicon_words", "lexicon_rate", "near_second_person", "capitals", "punctuation", "obfuscated"]
 
 
 def learn_lexicon(labelled: DataFrame, entries: int = 400, min_odds: float = 4.0, min_evidence: float = 18.0) -> list[str]:
     """Beginnings of words that mark toxic documents, from columns text and toxic (0 or 1).
+    Entries shorter than four letters are whole words.
 
     An entry is ``min_odds`` times as common among toxic documents, and the log-likelihood
     ratio of that difference is ``min_evidence`` or more, which keeps chance finds among
     rare words out. At most ``entries`` are kept, those with the most evidence. Harmless
     texts may use an entry now and then; how densely they do is for the trees to judge."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{4,}"), F.lit(0)))
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{2,}"), F.lit(0)))
     rows = labelled.select("toxic", F.explode(words).alias("word"), F.xxhash64("doc_id", "text").alias("of"))
     stems = F.array_distinct(F.array(*(F.substring("word", 1, n) for n in STEM)))
     rows = rows.select("toxic", "of", F.explode(stems).alias("stem")).distinct()
@@ -57,9 +60,13 @@ def features(text: Column, lexicon: list[str]) -> list[Column]:
     count = lambda value, pattern: F.regexp_count(value, F.lit(pattern)).cast("double")
     words = F.greatest(count(text, r"\p{L}+"), F.lit(1.0))
     chars = F.greatest(F.length(text), F.lit(1)).cast("double")
-    entry = rf"(?<!\p{{L}})(?:{'|'.join(lexicon)})" if lexicon else r"(?!)"
-    hits = count(low, entry)
-    near = count(low, rf"(?<!\p{{L}})(?:{SECOND_PERSON})(?!\p{{L}})(?=(?:\P{{L}}+\p{{L}}+){{0,4}}?\P{{L}}+{entry})")
+    either = "|".join(s if len(s) >= min(STEM) else rf"{s}(?!\p{{L}})" for s in lexicon)
+    entry = rf"(?<!\p{{L}})(?:{either})" if lexicon else r"(?!)"
+    marked = F.regexp_replace(F.translate(low, MARK, " "), entry, f"{MARK}$0")
+    hits = count(marked, MARK)
+    # Up to four words may stand between the two, whichever comes first.
+    pronoun, between = rf"(?:{SECOND_PERSON})(?!\p{{L}})", r"(?:\P{L}+\p{L}+){0,4}?\P{L}+"
+    near = count(marked, rf"(?<!\p{{L}}){pronoun}(?={between}(?<={MARK}))|{MARK}\p{{L}}+(?={between}{pronoun})")
     return [
         hits.alias("lexicon_words"),
         (hits / words).alias("lexicon_rate"),

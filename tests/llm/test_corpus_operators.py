@@ -212,6 +212,17 @@ def test_toxic_documents_score_high(spark):
     assert toxicity.train(docs.select("doc_id", "text", F.lit(0).alias("toxic"))).score(docs, ["doc_id"]).first().toxicity_score == 0
 
 
+def test_short_words_count_on_both_sides_of_a_pronoun(spark):
+    """The insult is made up for the test."""
+    rng = random.Random(10)
+    rows = [(i, f"{prose(rng, 20)} {'zug' if i % 4 == 0 else 'ox'} {prose(rng, 9)}", int(i % 4 == 0)) for i in range(200)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    assert lexicon == ["zug"]
+    texts = ["a zug are you", "you are a zug", "zugs are you", "zug one two three four five you", "you too"]
+    found = table(spark, texts).select("doc_id", *toxicity.features(F.col("text"), lexicon)).orderBy("doc_id").collect()
+    assert [(r.lexicon_words, r.near_second_person > 0) for r in found] == [(1, True), (1, True), (0, False), (1, False), (0, False)]
+
+
 def test_secrets_go_and_other_strings_stay(spark):
     rng = random.Random(7)
     token = lambda: "".join(rng.choice("0123456789abcdef") for _ in range(24))
