@@ -17,8 +17,12 @@ from starload.llm.tables import documents, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that score below the toxicity threshold."""
-    scored = toxicity_model(spark, docs, sf_dir).score(docs, docs.columns)
+    """Documents that score below the toxicity threshold. All stay if the labels don't suffice
+    to train a model, as every document would then have the same score."""
+    model = toxicity_model(spark, docs, sf_dir)
+    if model.trees is None:
+        return docs
+    scored = model.score(docs, docs.columns)
     return scored.where(F.col("toxicity_score") < TOXIC).select(*docs.columns)
 
 
