@@ -86,15 +86,16 @@ def _tag(df: DataFrame) -> DataFrame:
     return df.withColumn("batch_id", label).withColumn("file_path", path)
 
 
-def landing_feeds(spark: SparkSession, root: str, labels: list[str] | None = None) -> Feeds:
+def landing_feeds(spark: SparkSession, root: str, labels: list[str] | None = None, multi_line: bool = False) -> Feeds:
     """Feeds from a raw landing folder ``<root>/<label>/<feed>/*.csv``.
 
     ``labels`` restricts the read to those drops; files whose names start with an
-    underscore or a dot (markers, checksums) are never read."""
+    underscore or a dot (markers, checksums) are never read. ``multi_line`` allows line
+    breaks in quoted fields, as in ``read_csv_feed``."""
     pattern = "{" + ",".join(labels) + "}" if labels else "*"
 
     def read(feed: str, schema) -> DataFrame:
-        df = read_csv_feed(spark, f"{root.rstrip('/')}/{pattern}/{feed}/[!_.]*.csv", schema)
+        df = read_csv_feed(spark, f"{root.rstrip('/')}/{pattern}/{feed}/[!_.]*.csv", schema, multi_line)
         return _tag(df)
 
     users = read("users", schemas.USERS_CSV)

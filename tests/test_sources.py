@@ -52,6 +52,16 @@ def test_csv_landing_reads_declared_types(spark, scratch):
     assert [(f.name, f.dataType) for f in feeds.users.schema] == [(f.name, f.dataType) for f in schemas.USER_FEED]
 
 
+def test_quoted_line_breaks_stay_in_their_field(spark, scratch):
+    root = scratch.split(":", 1)[-1] + "/raw/sales"
+    make_landing(root)
+    # The user is made up for the test.
+    header = ",".join(schemas.USERS_CSV.fieldNames())
+    write(os.path.join(root, "2024-01-01", "users", "more.csv"), f'{header}\n77,"Ann\nLee",,,,,,,\n')
+    users = landing_feeds(spark, root, ["2024-01-01"], multi_line=True).users
+    assert [r.name for r in users.where("id = 77").collect()] == ["Ann\nLee"]
+
+
 def test_loader_runs_on_a_csv_landing(spark, scratch):
     root = scratch.split(":", 1)[-1] + "/raw/sales"
     make_landing(root)
