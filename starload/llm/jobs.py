@@ -5,16 +5,17 @@ environment variable TOKENIZER_DIR names."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm import (
-    byte_bpe, exact_dedup, host_quality, language_id, ngram_join, packing, piece_encoding, secrets, sharding, token_store,
-    toxicity,
+    byte_bpe, exact_dedup, host_quality, language_id, license_notices, ngram_join, packing, piece_encoding, ranked_search, secrets,
+    sharding, token_store, toxicity, vector_codes,
 )
-from starload.llm.tables import documents, fold
+from starload.llm.tables import documents, fold, stored
 from starload.session import new_work_dir
 
 
@@ -112,3 +113,36 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.col("start").cast("long").alias("start"), F.col("length").cast("long").alias("length"),
         F.sha2("value", 256).alias("value_sha256"), F.col("secret_score").alias("score"), (F.col("secret_score") >= 0.5).alias("secret"),
     )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each text of the table ``benchmark`` best, for example to
+    find where a test's passages come from."""
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return ranked_search.rank_documents(documents(spark, data_dir), items, 10)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licenses that documents name. The three shortest phrases also count by themselves."""
+    plain = F.filter("notices", lambda x: x["notice"].isin("mit license", "apache license", "general public license") & (x["edits"] == 0))
+
+    def labels(notices) -> F.Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(notices, lambda x: x["label"]))), ",")
+
+    words = F.transform("plain", lambda x: x["first_word"])
+    return license_notices.find_notices(documents(spark, data_dir)).withColumn("plain", plain).select(
+        "doc_id", "n_words", F.size("plain").cast("long").alias("n_base"), F.array_min(words).alias("first_word"),
+        F.array_max(words).alias("last_word"), labels("plain").alias("base_labels"), labels("notices").alias("labels"),
+        F.coalesce(F.array_max(F.transform("notices", lambda x: x["similarity"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen-byte codes of the table ``embeddings`` with their errors, also by label."""
+    codes, codebooks = vector_codes.compress_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"), keep=("label",))
+    codes = stored(codes, "vector-codes")
+    by_label = codes.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "same")
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return codes.join(by_label, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
