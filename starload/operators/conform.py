@@ -58,8 +58,8 @@ def conform_products(raw: DataFrame, keep_batch: bool = True, keep_price_value:
     return raw.select(*cols, *extra)
 
 
-def conform_orders(raw: DataFrame, keep_file: bool = False) -> DataFrame:
-    """Order lines typed and keyed before any dimension lookup.
+def conform_orders(raw: DataFrame, keep_file: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Order lines typed and keyed before any dimension lookup, with any ``keep`` columns.
 
     ``date_sk`` is the UTC day of the order time; unreadable discounts, quantities
     and times become NULL."""
@@ -72,7 +72,7 @@ def conform_orders(raw: DataFrame, keep_file: bool = False) -> DataFrame:
         parse_integer("quantity").alias("quantity"),
         "batch_id",
     ]
-    return raw.select(*cols, *(["file_path"] if keep_file else []))
+    return raw.select(*cols, *(["file_path"] if keep_file else []), *keep)
 
 
 def order_problems(raw: DataFrame) -> DataFrame:

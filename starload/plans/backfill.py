@@ -8,10 +8,12 @@ Fact lookups use the state after each order's own batch:
 
 * a user resolves when its id appeared in a snapshot at or before the order's batch
   (an equi-join on ``user_id`` with a range condition on the first batch);
-* a product resolves to the version current after the order's batch, from the
-  product state table ``(product_id, batch_id) -> product_sk`` (an equi-join on both
-  columns). That table holds one row per product and batch, the same size as the
-  dimension states the incremental loader writes.
+* a product resolves to the version current after the order's batch (an equi-join on
+  ``product_id`` with a range condition on the version's period). Products have one row
+  per change, however many batches there are.
+
+Both can also be looked up as of another batch than the order's own, for order files that
+were picked up late.
 """
 
 from __future__ import annotations
@@ -22,12 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions import surrogate_key
-from starload.operators.calendar import calendar_dimension
+from starload.operators.calendar import calendar_between, calendar_days, calendar_dimension
 from starload.operators.conform import conform_orders
 from starload.operators.facts import drop_reason, fact_rows
+from starload.operators.periods import holds_at
 from starload.plans.batches import loadable_batches
 from starload.plans.history import History, build_history
 from starload.sources.feeds import Feeds
+from starload.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -57,34 +61,32 @@ def _user_lookup(history: History) -> DataFrame:
     )
 
 
-def _product_lookup(history: History) -> DataFrame:
-    return history.product_state().select(
-        F.col("product_id").alias("_pid"), F.col("batch_id").alias("_pbatch"), "product_sk",
-        F.lit(True).alias("_product_found"),
+def _looked_up(history: History, orders: DataFrame, at: str, how: str) -> DataFrame:
+    """``orders`` joined to the user and product rows in force at the batch in column ``at``."""
+    users = _user_lookup(history)
+    products = history.product_periods().select(
+        F.col("product_id").alias("_pid"), "product_sk", "valid_from", "valid_to", F.lit(True).alias("_product_found")
     )
+    known = (orders.user_id == users._uid) & (users._user_first <= orders[at])
+    current = (orders.product_id == products._pid) & holds_at(orders[at], products.valid_from, products.valid_to)
+    return orders.join(users, known, how).join(products, current, how)
 
 
-def classified_orders(history: History, orders: DataFrame) -> DataFrame:
+def classified_orders(history: History, orders: DataFrame, at: str = "batch_id") -> DataFrame:
     """Every order line of the loadable batches with its surrogate keys and the
-    reason it does not resolve (NULL when it does), as of its own batch."""
-    users = _user_lookup(history)
-    products = _product_lookup(history)
-    joined = orders.join(
-        users, (orders.user_id == users._uid) & (users._user_first <= orders.batch_id), "left"
-    ).join(products, (orders.product_id == products._pid) & (orders.batch_id == products._pbatch), "left")
-    return joined.select(
+    reason it does not resolve (NULL when it does), as of its own batch or the one in ``at``."""
+    return _looked_up(history, orders, at, "left").select(
         *orders.columns, surrogate_key("user_id").alias("user_sk"), "product_sk", drop_reason().alias("reason")
     )
 
 
-def resolved_facts(history: History, orders: DataFrame) -> DataFrame:
-    """Fact rows (with ``batch_id``) of order lines whose keys resolve as of their batch."""
-    users = _user_lookup(history)
-    products = _product_lookup(history)
-    joined = orders.join(
-        users, (orders.user_id == users._uid) & (users._user_first <= orders.batch_id), "inner"
-    ).join(products, (orders.product_id == products._pid) & (orders.batch_id == products._pbatch), "inner")
-    return fact_rows(joined.withColumn("user_sk", surrogate_key("user_id")), keep=("batch_id",))
+def resolved_facts(
+    history: History, orders: DataFrame, at: str = "batch_id", keep: tuple[str, ...] = ("batch_id",)
+) -> DataFrame:
+    """Fact rows, with the columns ``keep``, of order lines whose keys resolve as of their
+    batch or the one in ``at``."""
+    found = _looked_up(history, orders, at, "inner")
+    return fact_rows(found.withColumn("user_sk", surrogate_key("user_id")), keep=keep)
 
 
 def backfill_star(feeds: Feeds, labels: list[str] | None = None) -> tuple[History, Star]:
@@ -100,3 +102,19 @@ def backfill_star(feeds: Feeds, labels: list[str] | None = None) -> tuple[Histor
         calendar=calendar_dimension(facts),
     )
     return history, star
+
+
+def store_star(warehouse: Warehouse, history: History, star: Star) -> None:
+    """Write a rebuilt star into a new warehouse, as if its batches had been loaded one by one,
+    and commit the last of them. Only the dimension states of that batch are kept."""
+    last = history.labels[-1]
+    warehouse.write_users(star.users, last)
+    warehouse.write_products(star.products, last)
+    warehouse.write_fact_history(star.facts)
+    facts = warehouse.facts_upto(last)
+    report = facts.agg(F.count("*").alias("fact_rows"), F.min("date_sk").alias("min_dt"), F.max("date_sk").alias("max_dt")).first().asDict()
+    low, high = report["min_dt"], report["max_dt"]
+    warehouse.write_calendar(calendar_between(warehouse.spark, low, high), last)
+    sizes = {"user_rows": warehouse.users_at(last).count(), "product_rows": warehouse.products_at(last).count()}
+    warehouse.write_log({**report, **sizes, "calendar_days": calendar_days(low, high)}, last)
+    warehouse.commit(last)

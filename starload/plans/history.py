@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.operators.conform import conform_products, conform_users
+from starload.operators.periods import validity_periods
 from starload.plans.batches import label_at, label_table
 from starload.sources.feeds import Feeds
 from starload.sources.schemas import DIM_USERS, columns
@@ -120,17 +121,15 @@ class History:
             F.when(F.col("product_sk") == F.col("current_sk"), 1).otherwise(0).cast("int").alias("is_current"),
         )
 
-    def product_state(self) -> DataFrame:
-        """Per product and batch from its first appearance on: the current version
-        after that batch, as ``(product_id, batch_id, product_sk)``.
+    def product_periods(self) -> DataFrame:
+        """Per product, the version current from ``valid_from`` until ``valid_to``."""
+        return validity_periods(self.products, "product_id", ["product_sk"])
 
-        Each appearance covers the batches up to the next appearance, so a product
-        missing from a snapshot keeps its version."""
-        app = self.product_appearances().select("product_id", "product_sk", "idx", "next_idx")
-        covered = app.select(
-            "product_id", "product_sk", F.explode(F.sequence("idx", F.col("next_idx") - 1)).alias("state_idx")
-        )
-        return covered.select("product_id", self.label(F.col("state_idx")).alias("batch_id"), "product_sk")
+    def user_periods(self) -> DataFrame:
+        """The rows that the user dimension held for each user, one after another. Those
+        without ``valid_to`` are the dimension as it stands."""
+        periods = validity_periods(self.users, "user_id", ["user_sk", *USER_ATTRIBUTES])
+        return periods.select("user_sk", "valid_from", "valid_to", "user_id", *USER_ATTRIBUTES)
 
 
 def build_history(feeds: Feeds, labels: list[str]) -> History:

@@ -55,11 +55,15 @@ class BatchResult:
 
 
 class Loader:
-    """Loads drops from ``feeds`` into ``warehouse``."""
+    """Loads drops from ``feeds`` into ``warehouse``.
 
-    def __init__(self, warehouse: Warehouse, feeds: Feeds):
+    With ``retry_dropped``, lines whose user or product is unknown wait in a queue stored with
+    each batch. Every later batch tries them again and loads those that now resolve."""
+
+    def __init__(self, warehouse: Warehouse, feeds: Feeds, retry_dropped: bool = False):
         self.warehouse = warehouse
         self.feeds = feeds
+        self.retry_dropped = retry_dropped
 
     # ---- checks ------------------------------------------------------------
 
@@ -116,7 +120,7 @@ class Loader:
         wh.write_products(products, batch_id, rows_hint=previous.get("product_rows"))
         self._maybe_stop("products", stop_after)
 
-        added = self._load_facts(batch_id, batch) if with_facts else {}
+        added = self._load_facts(batch_id, batch, state) if with_facts else {}
         self._maybe_stop("facts", stop_after)
 
         # The calendar spans every committed fact date plus this batch's dates.
@@ -139,27 +143,37 @@ class Loader:
         self._last_report = report
         return BatchResult(batch_id, True, None, report)
 
-    def _load_facts(self, batch_id: str, batch: Feeds) -> dict:
-        """Write a drop's facts and unresolved lines; their numbers and date-key bounds."""
+    def _load_facts(self, batch_id: str, batch: Feeds, state: str | None) -> dict:
+        """Write a drop's facts and unresolved lines; their numbers and date-key bounds.
+
+        ``state`` is the batch whose retry queue is taken up."""
         wh = self.warehouse
         users_now, products_now = wh.users_at(batch_id), wh.products_at(batch_id)
+        lines = conform_orders(batch.orders, keep_file=True)
+        if self.retry_dropped:
+            lines = lines.unionByName(wh.retry_queue_at(state))
         classified = classify_orders(
-            conform_orders(batch.orders, keep_file=True),
+            lines,
             key_map(users_now, "user_sk", "user_id"),
             key_map(current_versions(products_now), "product_sk", "product_id"),
         ).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            resolved = F.col("reason").isNull()
+            resolved, own = F.col("reason").isNull(), F.col("batch_id") == F.lit(batch_id)
             stats = classified.agg(
-                F.count(F.when(resolved, F.lit(1))).alias("fact_rows"),
-                F.count(F.when(~resolved, F.lit(1))).alias("dropped_orders"),
+                F.count(F.when(resolved & own, F.lit(1))).alias("fact_rows"),
+                F.count(F.when(~resolved & own, F.lit(1))).alias("dropped_orders"),
                 F.min(F.when(resolved, F.col("date_sk"))).alias("min_dt"),
                 F.max(F.when(resolved, F.col("date_sk"))).alias("max_dt"),
             ).first()
-            wh.write_facts(fact_rows(classified.where(resolved)), batch_id)
+            wh.write_facts(fact_rows(classified.where(resolved & own)), batch_id)
             wh.write_dropped(
-                classified.where(~resolved).select(*[f.name for f in DROPPED_SCHEMA.fields]), batch_id
+                classified.where(~resolved & own).select(*[f.name for f in DROPPED_SCHEMA.fields]), batch_id
             )
+            if self.retry_dropped:
+                recovered = fact_rows(classified.where(resolved & ~own), keep=("batch_id",))
+                # Lines without a user or product id can never resolve.
+                waiting = classified.where(~resolved & F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
+                wh.write_recovered(recovered.withColumnRenamed("batch_id", "order_batch"), waiting, batch_id)
         finally:
             classified.unpersist()
         return stats.asDict()

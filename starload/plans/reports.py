@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from starload.functions.dates import date_key
+from starload.operators.periods import holds_at
 from starload.operators.topk import top_k, top_k_per_group
 from starload.plans.backfill import Star
 from starload.plans.batches import label_table
@@ -311,6 +312,7 @@ def product_versions_as_of_order_date(history: History, star: Star) -> DataFrame
     days = days.select(date_key(F.col("day")).alias("date_sk"), F.col("batch_id").alias("_drop"))
     in_force = F.when(F.col("date_sk") >= int(last.replace("-", "")), F.lit(last)).otherwise(F.col("_drop"))
     dated = loaded.join(days, "date_sk", "left").withColumn("batch_id", in_force)
-    current = history.product_state().join(versions.select("product_sk", "price"), "product_sk")
-    priced = dated.select(*columns[:5], "batch_id").join(current, ["product_id", "batch_id"], "left")
+    current = history.product_periods().join(versions.select("product_sk", "price"), "product_sk").withColumnRenamed("product_id", "_pid")
+    in_period = (F.col("product_id") == F.col("_pid")) & holds_at(F.col("batch_id"), F.col("valid_from"), F.col("valid_to"))
+    priced = dated.select(*columns[:5], "batch_id").join(current, in_period, "left")
     return priced.withColumn("amount", (F.col("quantity") * F.col("price")).cast("decimal(21,0)")).select(*columns)

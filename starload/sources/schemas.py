@@ -5,6 +5,7 @@ inference (zip codes keep their leading zeros, ``79`` and ``79.0`` stay as sent)
 """
 
 from pyspark.sql.types import (
+    BooleanType,
     DateType,
     DecimalType,
     IntegerType,
@@ -68,6 +69,22 @@ CALENDAR = _schema(
     ("month", IntegerType()), ("month_name", StringType()), ("day_of_week", IntegerType()),
     ("day_name_of_week", StringType()), ("day", IntegerType()),
 )
+# Order lines as loaded, before their dimension keys are looked up.
+ORDER_LINES = _schema(
+    ("order_sk", StringType()), ("order_id", LongType()), ("user_id", LongType()), ("product_id", LongType()),
+    ("date_sk", IntegerType()), ("discount", DISCOUNT_TYPE), ("quantity", IntegerType()), ("batch_id", StringType()),
+    ("file_path", StringType()),
+)
+RETRY_QUEUE = _schema(*[("order_batch" if f.name == "batch_id" else f.name, f.dataType) for f in ORDER_LINES.fields])
+# Facts of lines that were retried after later batches; ``order_batch`` delivered the line.
+RECOVERED_FACTS = _schema(*[(f.name, f.dataType) for f in FACT_ORDERS.fields], ("order_batch", StringType()))
+# Facts of order files that came after their batch was committed.
+LATE_FACTS = _schema(
+    *[(f.name, f.dataType) for f in FACT_ORDERS.fields], ("user_id", LongType()), ("product_id", LongType()),
+    ("batch_id", StringType()), ("file_path", StringType()), ("resolved_at_mark", StringType()),
+)
+LATE_ORDER_FEED = _schema(*[(f.name, f.dataType) for f in ORDER_FEED.fields], ("arrived_at", TimestampType()))
+LATE_REVISIONS = _schema(("batch_id", StringType()), ("revision", IntegerType()), ("has_facts", BooleanType()))
 # Per-batch report written by the loader.
 LOAD_LOG = _schema(
     ("batch_id", StringType()), ("fact_rows", LongType()), ("dropped_orders", LongType()),

@@ -9,6 +9,14 @@ Every batch writes its own folders, and the load mark is written last::
     <root>/load_log/batch_id=<b>/                  what b did
     <root>/dropped_orders/batch_id=<b>/            order lines b could not resolve
     <root>/load_marks/                             append-only commit log
+    <root>/retry_queue/batch_id=<b>/               lines still unresolved after b
+    <root>/recovered_orders/batch_id=<b>/          facts of earlier lines that b made resolvable
+    <root>/late_facts/revision=<n>/batch_id=<b>/   facts of files that came after b was committed
+    <root>/late_revisions/                         append-only log: which revision holds for b
+
+Late facts belong to committed batches, so their folders are never changed. A new revision
+is written beside them and takes effect with one row in the log. A stop before that leaves
+the old one in force.
 
 Readers take dimensions and the calendar at the mark and facts up to the mark, so a
 batch that failed half-way is invisible, and its rerun overwrites only its own
@@ -19,6 +27,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -165,6 +174,35 @@ class Warehouse:
         the files, so many drops are written by many tasks and few drops by one."""
         df.hint("rebalance").write.mode("overwrite").parquet(self.batch_path("dropped_orders", batch_id))
 
+    def write_recovered(self, facts: DataFrame, queue: DataFrame, batch_id: str) -> None:
+        """Replace what ``batch_id`` made of earlier lines: facts, and lines that wait on."""
+        facts.select(*schemas.columns(schemas.RECOVERED_FACTS)).hint("rebalance").write.mode("overwrite").parquet(
+            self.batch_path("recovered_orders", batch_id)
+        )
+        waiting = queue.withColumnRenamed("batch_id", "order_batch").select(*schemas.columns(schemas.RETRY_QUEUE))
+        waiting.hint("rebalance").write.mode("overwrite").parquet(self.batch_path("retry_queue", batch_id))
+
+    def write_late_facts(self, facts: DataFrame, batches: list[str]) -> None:
+        """Make ``facts`` the late facts of ``batches``; those of other batches stay.
+
+        ``facts`` may derive from the revision in force. All batches change together, when
+        the log gets its new rows."""
+        revision = max((n for n, _ in self._late_revisions().values()), default=0) + 1
+        root = f"{self.path('late_facts')}/revision={revision}"
+        kept = facts.select(*schemas.columns(schemas.LATE_FACTS))
+        kept.hint("rebalance", "batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(root)
+        written = self.spark.read.schema(schemas.LATE_FACTS).parquet(root).select("batch_id").distinct()
+        filled = {r.batch_id for r in written.collect()}
+        log = self.spark.createDataFrame([(b, revision, b in filled) for b in batches], schemas.LATE_REVISIONS)
+        log.coalesce(1).write.mode("append").parquet(self.path("late_revisions"))
+
+    def write_fact_history(self, facts: DataFrame) -> None:
+        """Write the facts of many batches at once, each to its own folders by ``date_sk``."""
+        columns = schemas.columns(_with_batch(schemas.FACT_ORDERS))
+        facts.select(*columns).hint("rebalance", "batch_id", "date_sk").write.mode("overwrite").partitionBy(
+            "batch_id", "date_sk"
+        ).parquet(self.path("fact_orders"))
+
     def write_log(self, row: dict, batch_id: str) -> None:
         """Replace the load report of ``batch_id``."""
         values = tuple(row.get(c) if c != "batch_id" else batch_id for c in schemas.columns(schemas.LOAD_LOG))
@@ -196,27 +234,71 @@ class Warehouse:
         df = self.spark.read.schema(schemas.CALENDAR).option("basePath", self.batch_path("cdim_calendar", batch_id))
         return df.parquet(self.batch_path("cdim_calendar", batch_id)).select(*schemas.columns(schemas.CALENDAR))
 
-    def facts_upto(self, batch_id: str | None) -> DataFrame:
-        """Facts of every batch at or below ``batch_id``, with their ``batch_id``.
-
-        Folders of later, uncommitted batches are pruned away by the filter."""
-        schema = _with_batch(schemas.FACT_ORDERS)
+    def _read_batches(self, table: str, schema: StructType, batch_id: str | None) -> DataFrame | None:
+        """What batches at or below ``batch_id`` wrote to a table, with their ``batch_id``;
+        None if none did. Folders of later, uncommitted batches are pruned away."""
         if batch_id is None:
-            return self.spark.createDataFrame([], schema)
+            return None
         try:
-            df = self.spark.read.schema(schema).option("basePath", self.path("fact_orders")).parquet(
-                self.path("fact_orders")
-            )
+            df = self.spark.read.schema(_with_batch(schema)).option("basePath", self.path(table)).parquet(self.path(table))
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return self.spark.createDataFrame([], schema)
+                return None
             raise
-        return df.where(F.col("batch_id") <= F.lit(batch_id)).select(*schemas.columns(schema))
+        return df.where(F.col("batch_id") <= F.lit(batch_id)).select(*schemas.columns(schema), "batch_id")
+
+    def facts_upto(self, batch_id: str | None) -> DataFrame:
+        """Facts of every batch at or below ``batch_id``, with their ``batch_id``: those that
+        the batches loaded, those of earlier lines that they recovered, and late ones."""
+        schema = _with_batch(schemas.FACT_ORDERS)
+        tables = [self._read_batches("fact_orders", schemas.FACT_ORDERS, batch_id),
+                  self._read_batches("recovered_orders", schemas.RECOVERED_FACTS, batch_id), self._late_facts(batch_id)]
+        found = [df.select(*schemas.columns(schema)) for df in tables if df is not None]
+        return reduce(DataFrame.unionByName, found) if found else self.spark.createDataFrame([], schema)
 
     def facts_of(self, batch_id: str) -> DataFrame:
         """The facts one batch added."""
         return self.facts_upto(batch_id).where(F.col("batch_id") == F.lit(batch_id)).drop("batch_id")
 
+    def recovered_upto(self, batch_id: str | None) -> DataFrame:
+        """Facts recovered by batches at or below ``batch_id``, which is the recovering one."""
+        found = self._read_batches("recovered_orders", schemas.RECOVERED_FACTS, batch_id)
+        return self.spark.createDataFrame([], _with_batch(schemas.RECOVERED_FACTS)) if found is None else found
+
+    def retry_queue_at(self, batch_id: str | None) -> DataFrame:
+        """Order lines that wait for their user or product after ``batch_id``."""
+        found = self._read_batches("retry_queue", schemas.RETRY_QUEUE, batch_id)
+        if found is None:
+            return self.spark.createDataFrame([], schemas.ORDER_LINES)
+        queue = found.where(F.col("batch_id") == F.lit(batch_id)).drop("batch_id").withColumnRenamed("order_batch", "batch_id")
+        return queue.select(*schemas.columns(schemas.ORDER_LINES))
+
+    def _late_revisions(self) -> dict[str, tuple[int, bool]]:
+        """Per batch the revision of its late facts that is in force, and whether it has any."""
+        try:
+            log = self.spark.read.schema(schemas.LATE_REVISIONS).parquet(self.path("late_revisions"))
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return {}
+            raise
+        rows = log.groupBy("batch_id").agg(F.max(F.struct("revision", "has_facts")).alias("last")).collect()
+        return {r.batch_id: tuple(r.last) for r in rows}
+
+    def _late_facts(self, batch_id: str | None) -> DataFrame | None:
+        root = self.path("late_facts")
+        in_force = self._late_revisions().items() if batch_id is not None else ()
+        paths = [f"{root}/revision={n}/batch_id={b}" for b, (n, filled) in in_force if filled and b <= batch_id]
+        if not paths:
+            return None
+        late = self.spark.read.schema(schemas.LATE_FACTS).option("basePath", root).parquet(*paths)
+        return late.select(*schemas.columns(schemas.LATE_FACTS))
+
+    def late_facts(self, batch_id: str | None) -> DataFrame:
+        """Late facts of batches at or below ``batch_id`` with their natural keys, file and the
+        mark at which they were resolved."""
+        found = self._late_facts(batch_id)
+        return self.spark.createDataFrame([], schemas.LATE_FACTS) if found is None else found
+
     def star(self, batch_id: str | None = None):
         """The star as readers see it: dimensions and calendar as of ``batch_id`` (default:
         the mark) and every fact up to it."""

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("order_feed", "user_snapshots", "product_snapshots", "feed_files", "load_marks")
+TABLES = ("order_feed", "user_snapshots", "product_snapshots", "feed_files", "load_marks", "late_order_feed")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
