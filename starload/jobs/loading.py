@@ -17,6 +17,7 @@ from starload.plans.history import build_history
 from starload.plans.loader import Loader, StoppedRun
 from starload.session import new_work_dir
 from starload.sources import schemas
+from starload.sources.feeds import landing_feeds
 from starload.sources.warehouse import Warehouse
 
 
@@ -34,6 +35,19 @@ def load_all_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.load_log(wh.mark()).select(*cols)
 
 
+def load_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Load every drop of a landing folder of CSV files into a fresh warehouse, and return its
+    facts with attributes of their user and product version."""
+    wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
+    Loader(wh, landing_feeds(spark, root, multi_line=True)).load_all()
+    star = wh.star()
+    users = star.users.select("user_sk", "user_id", "name", "email", "zip", "birth_date")
+    products = star.products.select("product_sk", "title", "vendor", "price")
+    return star.facts.join(users, "user_sk").join(products, "product_sk").select(
+        "order_id", "batch_id", "date_sk", "discount", "quantity", *users.columns[1:], *products.columns
+    )
+
+
 def load_user_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type 1 user dimension after folding every loadable batch."""
     wh = load_warehouse(spark, data_dir)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from starload.jobs.common import history_and_star, star
+from starload.jobs.common import feeds, history_and_star, star
 from starload.operators.calendar import fact_date_range as _fact_date_range
 from starload.plans import audits, reports
 from starload.plans.changes import user_cohorts
+from starload.plans.history import build_history
 
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,3 +145,10 @@ def product_versions_as_of_order_date(spark: SparkSession, data_dir: str) -> Dat
     """Each fact with the product version that was current on its order date, beside the
     one it was loaded with."""
     return reports.product_versions_as_of_order_date(*history_and_star(spark, data_dir))
+
+
+def revenue_at_full_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue with prices kept to three decimals, and how far whole-number prices are off."""
+    history, s = history_and_star(spark, data_dir)
+    exact = build_history(feeds(spark, data_dir), history.labels, DecimalType(12, 3)).product_versions()
+    return reports.revenue_at_full_price(s, exact.select("product_sk", F.col("price").alias("full_price")))

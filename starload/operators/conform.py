@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from starload.functions import (
     date_key,
@@ -39,15 +40,18 @@ def conform_users(raw: DataFrame, keep_batch: bool = True) -> DataFrame:
     return raw.select(*cols, *(["batch_id"] if keep_batch else []))
 
 
-def conform_products(raw: DataFrame, keep_batch: bool = True, keep_price_value: bool = False) -> DataFrame:
+def conform_products(
+    raw: DataFrame, keep_batch: bool = True, keep_price_value: bool = False, price_type: DecimalType = PRICE_TYPE
+) -> DataFrame:
     """Product snapshot rows as product dimension rows: ``product_sk`` is the hash of
-    the version's content, price is rounded to whole units and ``is_current`` is 1.
+    the version's content, price is rounded half up to ``price_type`` (by default whole units)
+    and ``is_current`` is 1. The key hashes the price as sent, so it is the same for any type.
 
     ``keep_price_value`` adds the exact parsed price as ``price_value`` (double)."""
     cols = [
         version_key("id", "price", *PRODUCT_HASHED).alias("product_sk"),
         F.col("id").alias("product_id"),
-        parse_decimal("price", PRICE_TYPE.precision, PRICE_TYPE.scale).alias("price"),
+        parse_decimal("price", price_type.precision, price_type.scale).alias("price"),
         "title", "category", "vendor",
         parse_timestamp("created_at").alias("created_at"),
         F.lit(1).alias("is_current"),

@@ -22,12 +22,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from starload.operators.conform import conform_products, conform_users
 from starload.operators.periods import validity_periods
 from starload.plans.batches import label_at, label_table
 from starload.sources.feeds import Feeds
-from starload.sources.schemas import DIM_USERS, columns
+from starload.sources.schemas import DIM_USERS, PRICE_TYPE, columns
 
 USER_ATTRIBUTES = [c for c in columns(DIM_USERS) if c not in ("user_sk", "user_id")]
 PRODUCT_ATTRIBUTES = ["price", "title", "category", "vendor", "created_at"]
@@ -132,8 +133,9 @@ class History:
         return periods.select("user_sk", "valid_from", "valid_to", "user_id", *USER_ATTRIBUTES)
 
 
-def build_history(feeds: Feeds, labels: list[str]) -> History:
-    """Conformed snapshot rows of the batches ``labels`` (ascending), indexed 1..n."""
+def build_history(feeds: Feeds, labels: list[str], price_type: DecimalType = PRICE_TYPE) -> History:
+    """Conformed snapshot rows of the batches ``labels`` (ascending), indexed 1..n, with prices
+    kept to ``price_type``."""
     if labels:
         users = feeds.users.where((F.col("batch_id") >= labels[0]) & (F.col("batch_id") <= labels[-1]))
         products = feeds.products.where((F.col("batch_id") >= labels[0]) & (F.col("batch_id") <= labels[-1]))
@@ -142,5 +144,5 @@ def build_history(feeds: Feeds, labels: list[str]) -> History:
         products = feeds.products.where(F.lit(False))
     index = label_table(feeds.users.sparkSession, labels)
     users = conform_users(users).join(index, "batch_id", "inner")
-    products = conform_products(products, keep_price_value=True).join(index, "batch_id", "inner")
+    products = conform_products(products, keep_price_value=True, price_type=price_type).join(index, "batch_id", "inner")
     return History(labels, users, products)

@@ -113,7 +113,7 @@ class Loader:
 
         products = scd2_merge(
             wh.products_at(state) if state else None,
-            conform_products(batch.products, keep_batch=False),
+            conform_products(batch.products, keep_batch=False, price_type=wh.price_type),
             "product_id",
             "product_sk",
         )

@@ -56,6 +56,25 @@ def daily_revenue(star: Star) -> DataFrame:
     )
 
 
+def revenue_at_full_price(star: Star, full_prices: DataFrame) -> DataFrame:
+    """Per month: units, the gross amount at ``full_prices`` (``product_sk``, ``full_price``) and at
+    the prices that the star stores, and how far those are off.
+
+    Units are added up per product version first, so that prices meet few rows."""
+    sold = star.facts.where("date_sk IS NOT NULL").groupBy(_year().alias("year"), _month().alias("month"), "product_sk").agg(
+        F.sum("quantity").alias("units")
+    )
+    priced = sold.join(star.products.select("product_sk", "price"), "product_sk", "left").join(full_prices, "product_sk", "left")
+
+    def gross(price: str, scale: int) -> Column:
+        return F.coalesce(F.sum(F.col("units") * F.col(price)), F.lit(0)).cast(DecimalType(38, scale))
+
+    months = priced.groupBy("year", "month").agg(
+        F.coalesce(F.sum("units"), F.lit(0)).alias("units"), gross("full_price", 3).alias("gross_full"), gross("price", 0).alias("gross_stored")
+    )
+    return months.withColumn("difference", (F.col("gross_stored") - F.col("gross_full")).cast(DecimalType(38, 3)))
+
+
 def daily_revenue_filled(star: Star) -> DataFrame:
     """Every calendar day with its orders, units and gross amount (0 when none) and
     the running gross amount.

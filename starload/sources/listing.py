@@ -2,7 +2,7 @@
 
 A listing has one row per file: ``path`` (relative to the landing root),
 ``modified_at`` and ``size_bytes``. A path counts toward a drop when it is
-``<prefix>/<label>/<feed>/<name>`` with a valid ``yyyy-MM-dd`` label, a feed of
+``<prefix>/<label>/<feed>/<name>`` or ``<prefix>/<label>/<feed>.csv`` with a valid ``yyyy-MM-dd`` label, a feed of
 users, products or orders, and a name that does not start with an underscore or a
 dot (markers such as ``_SUCCESS`` and checksum files). Everything else (READMEs,
 ``tmp`` folders, impossible dates) is ignored.
@@ -22,7 +22,7 @@ DEFAULT_PREFIX = "raw/sales"
 
 def counted_files(listing: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Listing rows that count, with ``batch_id``, ``feed`` and ``name``."""
-    pattern = "^" + re.escape(prefix.strip("/")) + r"/(\d{4}-\d{2}-\d{2})/(" + "|".join(FEED_NAMES) + r")/([^/]+)$"
+    pattern = "^" + re.escape(prefix.strip("/")) + r"/(\d{4}-\d{2}-\d{2})/(" + "|".join(FEED_NAMES) + r")(?:/([^/]+)|\.csv)$"
     path = F.col("path")
     label = F.regexp_extract(path, pattern, 1)
     parsed = listing.select(

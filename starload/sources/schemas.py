@@ -54,11 +54,18 @@ DIM_USERS = _schema(
     ("birth_date", DateType()), ("created_at", TimestampType()),
 )
 PRICE_TYPE = DecimalType(10, 0)
-DIM_PRODUCTS = _schema(
-    ("product_sk", StringType()), ("product_id", LongType()), ("price", PRICE_TYPE), ("title", StringType()),
-    ("category", StringType()), ("vendor", StringType()), ("created_at", TimestampType()),
-    ("is_current", IntegerType()),
-)
+
+
+def product_schema(price_type: DecimalType = PRICE_TYPE) -> StructType:
+    """The product dimension with prices kept to ``price_type``."""
+    return _schema(
+        ("product_sk", StringType()), ("product_id", LongType()), ("price", price_type), ("title", StringType()),
+        ("category", StringType()), ("vendor", StringType()), ("created_at", TimestampType()),
+        ("is_current", IntegerType()),
+    )
+
+
+DIM_PRODUCTS = product_schema()
 DISCOUNT_TYPE = DecimalType(4, 2)
 FACT_ORDERS = _schema(
     ("order_sk", StringType()), ("date_sk", IntegerType()), ("user_sk", StringType()), ("product_sk", StringType()),

@@ -31,7 +31,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from starload.session import session_conf
 from starload.sources import schemas
@@ -50,13 +50,20 @@ def _ddl(schema: StructType) -> str:
 
 
 class Warehouse:
-    """A star-schema warehouse under ``root`` for loader ``etl_name``."""
+    """A star-schema warehouse under ``root`` for loader ``etl_name``.
 
-    def __init__(self, spark: SparkSession, root: str, etl_name: str = "sales", buckets: int = DEFAULT_BUCKETS):
+    ``price_type`` is the precision of stored prices and stays the same for its lifetime."""
+
+    def __init__(
+        self, spark: SparkSession, root: str, etl_name: str = "sales", buckets: int = DEFAULT_BUCKETS,
+        price_type: DecimalType = schemas.PRICE_TYPE,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.etl_name = etl_name
         self.buckets = buckets
+        self.price_type = price_type
+        self.product_schema = schemas.product_schema(price_type)
         self._tag = hashlib.md5(self.root.encode()).hexdigest()[:10]
 
     # ---- paths ---------------------------------------------------------------
@@ -131,7 +138,7 @@ class Warehouse:
 
     def bucketed_products(self, batch_id: str) -> DataFrame:
         """The product dimension of ``batch_id`` read with its buckets on product_sk."""
-        return self.spark.table(self._register("dim_products", batch_id, schemas.DIM_PRODUCTS, "product_sk"))
+        return self.spark.table(self._register("dim_products", batch_id, self.product_schema, "product_sk"))
 
     def write_users(self, df: DataFrame, batch_id: str, rows_hint: int | None = None) -> None:
         """Replace the user dimension state of ``batch_id``: hash buckets on user_sk.
@@ -141,7 +148,7 @@ class Warehouse:
 
     def write_products(self, df: DataFrame, batch_id: str, rows_hint: int | None = None) -> None:
         """Replace the product dimension state of ``batch_id``: hash buckets on product_sk."""
-        self._write_bucketed(df, "dim_products", batch_id, schemas.DIM_PRODUCTS, "product_sk", rows_hint)
+        self._write_bucketed(df, "dim_products", batch_id, self.product_schema, "product_sk", rows_hint)
 
     def write_facts(self, df: DataFrame, batch_id: str) -> None:
         """Replace the facts added by ``batch_id``, one folder per date_sk.
@@ -225,7 +232,7 @@ class Warehouse:
 
     def products_at(self, batch_id: str | None) -> DataFrame:
         """The product dimension as written by ``batch_id`` (empty for None)."""
-        return self._read_state("dim_products", schemas.DIM_PRODUCTS, batch_id)
+        return self._read_state("dim_products", self.product_schema, batch_id)
 
     def calendar_at(self, batch_id: str | None) -> DataFrame:
         """The calendar as written by ``batch_id`` (empty for None)."""

@@ -1,5 +1,6 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from starload.plans.batches import loadable_batches
@@ -106,3 +107,46 @@ def test_csv_order_files_stream_once(spark, scratch):
     assert sorted((r.order_id, r.user_sk, r.batch_id) for r in got.collect()) == [
         (100, "u1", "2024-01-01"), (101, "u2", "2024-01-01")
     ]
+
+
+def test_columns_go_by_each_files_header(spark, scratch):
+    root = scratch.split(":", 1)[-1] + "/raw/sales"
+    make_landing(root)
+    # Made-up drops, one file per feed, with columns in another order and one more.
+    write(f"{root}/2024-04-01/orders.csv",
+          "quantity,exported_at,id,user_id,product_id,discount,created_at\n"
+          '7,now,200,1,10,"0.5",2024-04-05T10:00:00.000Z\n')
+    write(f"{root}/2024-04-01/users.csv",
+          "zip,name,id,email,address,city,state,birth_date,created_at\n"
+          '00501," Ann ""A"" \\ Lee ",1,,"a,b\nc",,,,\n')
+    feeds = landing_feeds(spark, root, multi_line=True)
+    assert loadable_batches(feeds) == ["2024-01-01", "2024-04-01"]
+    later = feeds.for_batch("2024-04-01")
+    assert later.orders.first()[:7] == (200, "2024-04-05T10:00:00.000Z", 1, 10, "0.5", "7", "2024-04-01")
+    user = later.users.first()
+    assert (user.id, user.name, user.address, user.zip, user.email) == (1, ' Ann "A" \\ Lee ', "a,b\nc", "00501", None)
+    assert counted_files(list_landing(spark, root.removesuffix("/raw/sales"))).where("batch_id = '2024-04-01'").count() == 3
+
+    wh = Warehouse(spark, scratch + "/warehouse")
+    assert [r.loaded for r in Loader(wh, feeds).load_all()] == [True, True]
+    assert wh.facts_of("2024-04-01").first().quantity == 7
+    write(f"{root}/2024-07-01/orders.csv", "id,created_at,user_id,product_id,quantity\n1,,1,10,1\n")
+    with pytest.raises(ValueError, match="no column discount"):
+        landing_feeds(spark, root)
+
+
+def test_csv_stream_never_mixes_columns_up(spark, scratch):
+    from starload.streaming.sources import order_file_stream
+
+    root = scratch.split(":", 1)[-1] + "/raw/sales"
+    write(f"{root}/2024-01-01/orders/a.csv", "quantity,id,user_id,product_id,discount,created_at\n3,100,1,10,,2024-01-05\n")
+
+    def run():
+        stream = order_file_stream(spark, f"{root}/*/orders/", fmt="csv").writeStream.option("checkpointLocation", f"{scratch}/ckpt")
+        stream.trigger(availableNow=True).start(f"{scratch}/sink").awaitTermination()
+
+    run()
+    assert spark.read.parquet(f"{scratch}/sink").first()[:6] == (100, "2024-01-05", 1, 10, None, "3")
+    write(f"{root}/2024-01-01/orders/b.csv", "id,quantity,user_id,product_id,discount,created_at\n3,100,1,10,,2024-01-05\n")
+    with pytest.raises(ValueError, match="different headers"):
+        run()
