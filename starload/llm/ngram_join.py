@@ -16,11 +16,13 @@ which loses no link between components.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,42 +36,80 @@ def _set_id(shingles: np.ndarray) -> int | None:
     return int.from_bytes(blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True) if shingles.size else None
 
 
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of about 4 MB of text, so that little is hashed at a time."""
+    texts = batch.column("text")
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(texts):
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + 4_000_000, side="right")))
+        yield batch.slice(start, end - start)
+        start = end
+
+
+_COUNTERS = 1 << 23  # counters that shingles share by their hashes
+_CHUNK = 1 << 17
+
+
 def _survey(width: int):
+    """Each document's set, and how often the shingles behind each counter occur in the task."""
+
     def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "n_shingles", "set_id", "shingle", "found"]
-        for batch in batches:
+        names = ["doc_id", "n_shingles", "set_id", "chunk", "found"]
+        counters = np.zeros(_COUNTERS, np.uint16)
+        for batch in (part for whole in batches for part in _parts(whole)):
             sets = shingle_sets(batch.column(1), width)
             ids = [_set_id(s) for s in sets]
-            n, none = len(sets), lambda k: pa.nulls(k, pa.int64())
             sizes = pa.array([s.size for s in sets], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), sizes, pa.array(ids, pa.int64()), none(n), none(n)], names=names)
-            # Shingles that several different sets of this batch hold.
-            every = np.sort(np.concatenate([*dict(zip(ids, sets, strict=True)).values(), np.empty(0, np.uint64)]))
-            starts = np.flatnonzero(np.concatenate(([True], every[1:] != every[:-1]))) if every.size else np.empty(0, np.int64)
-            counts = np.diff(np.append(starts, every.size))
-            often = counts >= 3
-            found = pa.array(every[starts[often]].view(np.int64))
-            yield pa.RecordBatch.from_arrays([none(len(found))] * 3 + [found, pa.array(counts[often].astype(np.int64))], names=names)
+            columns = [batch.column(0).cast(pa.int64()), sizes, pa.array(ids, pa.int64()), pa.nulls(len(sets), pa.int64()), pa.nulls(len(sets), pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
+            different = np.concatenate([*dict(zip(ids, sets, strict=True)).values(), np.empty(0, np.uint64)])
+            slots, counts = np.unique(_slots(different), return_counts=True)
+            counters[slots] = np.minimum(counters[slots] + counts, 65535)
+        chunks = [(i, zlib.compress(part.tobytes(), 1)) for i, part in enumerate(np.split(counters, _COUNTERS // _CHUNK)) if part.any()]
+        none = pa.nulls(len(chunks), pa.int64())
+        yield pa.RecordBatch.from_arrays([none, none, none, pa.array([i for i, _ in chunks], pa.int64()), pa.array([x for _, x in chunks], pa.binary())], names=names)
 
     return survey
 
 
-def _rarest(width: int, percent: int, frequent: np.ndarray, frequencies: np.ndarray):
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles & np.uint64(_COUNTERS - 1)).astype(np.int64)
+
+
+def _added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The counters of several tasks, added up chunk by chunk."""
+    total: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for chunk, found in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            counts = np.frombuffer(zlib.decompress(found.as_py()), np.uint16)
+            total[chunk] = np.minimum(total.get(chunk, 0) + counts.astype(np.uint32), 65535)
+    packed = [zlib.compress(counts.astype(np.uint16).tobytes(), 1) for counts in total.values()]
+    yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int64()), pa.array(packed, pa.binary())], names=["chunk", "found"])
+
+
+def _frequencies(surveyed: DataFrame) -> np.ndarray:
+    """How often the shingles behind each counter occur in all documents. The counters' number
+    is fixed, so a larger corpus doesn't send more to the driver."""
+    found = surveyed.where("chunk IS NOT NULL").select("chunk", "found").repartition("chunk").mapInArrow(_added, "chunk long, found binary")
+    counters = np.zeros(_COUNTERS, np.uint16)
+    for chunk, counts in found.collect():
+        counters[chunk * _CHUNK : (chunk + 1) * _CHUNK] = np.frombuffer(zlib.decompress(bytes(counts)), np.uint16)
+    return counters
+
+
+def _rarest(width: int, percent: int, frequencies: np.ndarray):
     """Each set's rarest shingles, enough to meet those of any set similar to it. Any one
-    order of all shingles gives whole results; known frequencies make it a cheap one."""
+    order of all shingles gives whole results; their frequencies make it a cheap one."""
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in _parts(whole)):
             sets = {_set_id(s): s for s in shingle_sets(batch.column(0), width) if s.size}
             columns: list[np.ndarray] = []
             for one in sets.values():
-                n = one.size
-                if frequent.size:
-                    at = np.minimum(np.searchsorted(frequent, one), frequent.size - 1)
-                    known = np.where(frequent[at] == one, frequencies[at], 0)
-                    if known.any():
-                        one = one[np.argsort(known, kind="stable")]
-                columns.append(one[: n - math.ceil(percent * n / 100) + 1].view(np.int64))
+                order = np.argsort(frequencies[_slots(one)], kind="stable")
+                columns.append(one[order[: one.size - math.ceil(percent * one.size / 100) + 1]].view(np.int64))
             ends = np.cumsum([0, *(c.size for c in columns)])
             flat = pa.array(np.concatenate([*columns, np.empty(0, np.int64)]))
             yield pa.RecordBatch.from_arrays(
@@ -86,7 +126,7 @@ _MARKS = 1 << 23  # bits of the bitmap that tells which sets may be needed
 
 def _whole(width: int, marks: np.ndarray):
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for every in batches for part in _parts(every)):
             sets = {_set_id(s): s for s in shingle_sets(batch.column(0), width) if s.size}
             sets = {i: s.view(np.int64) for i, s in sets.items() if marks[i % _MARKS]}
             yield pa.RecordBatch.from_arrays(
@@ -149,24 +189,19 @@ def _similar(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
     return _both(pairs, _sets_in(pairs, docs, width), "shingles").where(reached).select("a", "b")
 
 
-def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, known_frequencies: int = 200_000) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """doc_id, n_shingles, set_id and component_id of every document.
 
     Documents link when their shingle sets' Jaccard similarity is ``percent`` / 100 or
     more. component_id is the smallest doc_id that links reach. A document without words
     links with nothing and keeps its own doc_id; its set_id is null. Rows that share a
     doc_id are separate documents. Null doc_ids are passed over when the smallest is
-    chosen. ``known_frequencies`` bounds the list of frequent shingles sent to all tasks;
-    it changes the work, not the result.
+    chosen.
     """
-    fields = "doc_id long, n_shingles long, set_id long, shingle long, found long"
+    fields = "doc_id long, n_shingles long, set_id long, chunk long, found binary"
     surveyed = stored(docs.select("doc_id", "text").mapInArrow(_survey(width), fields), "shingle-sets")
-    documents = surveyed.where("shingle IS NULL").select("doc_id", "n_shingles", "set_id")
-    often = surveyed.where("shingle IS NOT NULL").groupBy("shingle").agg(F.sum("found").alias("n")).where("n >= 10")
-    often = often.orderBy(F.desc("n"), "shingle").limit(known_frequencies).toArrow()
-    frequent, counts = (often.column(i).to_numpy() for i in (0, 1))
-    order = np.argsort(frequent.view(np.uint64))
-    rarest = _rarest(width, percent, frequent.view(np.uint64)[order], counts[order])
+    documents = surveyed.where("chunk IS NULL").select("doc_id", "n_shingles", "set_id")
+    rarest = _rarest(width, percent, _frequencies(surveyed))
     rare = stored(docs.select("text").mapInArrow(rarest, "set_id long, size long, shingles array<long>"), "rare-shingles")
 
     # Columns with two entries or more, and the sets in them.
@@ -196,10 +231,14 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5, known_fr
         placed.select("shingle", "set_id", "size", "before", "reach", F.coalesce("component", "set_id").alias("part"), F.coalesce("main", "anchor").alias("main")),
         "placed-members",
     )
-    outside = placed.where("part != main").select("shingle", *(F.col(c).alias(f"o_{c}") for c in ("set_id", "size", "before", "reach", "part")))
+    # Each pair is made in one column only, the first of those that both sets hold.
+    outside = stored(placed.where("part != main").join(held.select("set_id", "columns"), "set_id"), "outside-members")
+    near = placed.join(outside.select("shingle").distinct(), "shingle", "left_semi").join(held.select("set_id", "columns"), "set_id")
+    others = outside.select("shingle", *(F.col(c).alias(f"o_{c}") for c in ("set_id", "size", "before", "reach", "part", "columns")))
     apart = (F.col("part") != F.col("o_part")) & _open("o_", percent)
     once = (F.col("part") == F.col("main")) | (F.col("set_id") > F.col("o_set_id"))
-    pairs = placed.join(outside, "shingle").where(apart & once)
+    first = F.array_min(F.array_intersect("columns", "o_columns")) == near["shingle"]
+    pairs = near.join(others, near["shingle"] == others["shingle"]).where(apart & once & first)
     pairs = pairs.select(F.least("set_id", "o_set_id").alias("a"), F.greatest("set_id", "o_set_id").alias("b")).distinct()
     more = _similar(stored(_possible(pairs, held, percent), "pairs"), docs, width, percent)
     together = connected_components(parts.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
