@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.jobs.common import feed_files, feeds, load_marks
+from starload.jobs.loading import load_warehouse
 from starload.operators.calendar import calendar_dimension
-from starload.plans import late_orders, order_lines
+from starload.plans import erasure, late_orders, order_lines
 from starload.plans.backfill import Star, loadable_orders, resolved_facts, store_star
 from starload.plans.batches import loadable_batches
 from starload.plans.history import History, build_history
@@ -86,3 +87,14 @@ def collapse_repeated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     conflicting.hint("rebalance").write.parquet(f"{work}/conflicting_orders")
     facts.write.parquet(f"{work}/facts")
     return read_table(spark, f"{work}/facts", facts.schema)
+
+
+def erase_deleted_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user dimension after the data of users deleted at source was erased from it and from
+    the states of all earlier batches."""
+    wh = load_warehouse(spark, data_dir)
+    mark = wh.mark()
+    if mark is not None:
+        snapshot = feeds(spark, data_dir).for_batch(mark).users
+        erasure.erase_users(wh, erasure.deleted_users(wh.users_at(mark), snapshot))
+    return wh.users_at(mark)

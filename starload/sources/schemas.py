@@ -5,6 +5,7 @@ inference (zip codes keep their leading zeros, ``79`` and ``79.0`` stay as sent)
 """
 
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DateType,
     DecimalType,
@@ -53,6 +54,9 @@ DIM_USERS = _schema(
     ("address", StringType()), ("city", StringType()), ("state", StringType()), ("zip", StringType()),
     ("birth_date", DateType()), ("created_at", TimestampType()),
 )
+# The user dimension as each batch left it, and which of these states are being replaced.
+USER_STATES = _schema(*[(f.name, f.dataType) for f in DIM_USERS.fields], ("batch_id", StringType()))
+ERASURES = _schema(("batches", ArrayType(StringType())), ("finished", BooleanType()), ("logged_at", TimestampType()))
 PRICE_TYPE = DecimalType(10, 0)
 
 

@@ -13,6 +13,7 @@ Every batch writes its own folders, and the load mark is written last::
     <root>/recovered_orders/batch_id=<b>/          facts of earlier lines that b made resolvable
     <root>/late_facts/revision=<n>/batch_id=<b>/   facts of files that came after b was committed
     <root>/late_revisions/                         append-only log: which revision holds for b
+    <root>/erased_users/, <root>/erasures/         copy and log of an erasure (see starload.plans.erasure)
 
 Late facts belong to committed batches, so their folders are never changed. A new revision
 is written beside them and takes effect with one row in the log. A stop before that leaves
@@ -230,6 +231,27 @@ class Warehouse:
         """The user dimension as written by ``batch_id`` (empty for None)."""
         return self._read_state("dim_users", schemas.DIM_USERS, batch_id)
 
+    def user_states(self, batches: list[str]) -> DataFrame:
+        """The user dimension as each of ``batches`` left it, with ``batch_id``."""
+        states = self.spark.read.schema(schemas.USER_STATES).parquet(self.path("dim_users"))
+        return states.where(F.col("batch_id").isin(batches))
+
+    def log_erasure(self, batches: list[str], finished: bool) -> None:
+        """Record that an erased copy of these user states is whole, or in force."""
+        now = dt.datetime.now(dt.timezone.utc)
+        row = self.spark.createDataFrame([(batches, finished, now)], schemas.ERASURES)
+        row.coalesce(1).write.mode("append").parquet(self.path("erasures"))
+
+    def open_erasure(self) -> list[str]:
+        """The batches whose erased copy is whole but not in force yet."""
+        try:
+            last = self.spark.read.schema(schemas.ERASURES).parquet(self.path("erasures")).orderBy(F.desc("logged_at")).first()
+        except Exception as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                return []
+            raise
+        return [] if last.finished else last.batches
+
     def products_at(self, batch_id: str | None) -> DataFrame:
         """The product dimension as written by ``batch_id`` (empty for None)."""
         return self._read_state("dim_products", self.product_schema, batch_id)

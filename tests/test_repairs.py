@@ -5,17 +5,20 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from helpers import feeds, order, product, rows, user
 from starload.jobs import repairs
 from starload.operators.periods import latest_before
-from starload.plans import late_orders, order_lines
-from starload.plans.backfill import backfill_star, resolved_facts, store_star
+from starload.plans import erasure, late_orders, order_lines
+from starload.plans.backfill import Star, backfill_star, resolved_facts, store_star
 from starload.plans.history import build_history
 from starload.plans.loader import Loader, StoppedRun
+from starload.plans.restore import restore_product_versions
 from starload.session import new_work_dir
 from starload.sources import schemas
 from starload.sources.warehouse import Warehouse
+from starload.streaming.pickup import read_pickups, start_order_pickup
 
 B0, B1, B2 = "2024-01-01", "2024-04-01", "2024-07-01"
 LABELS = [B0, B1, B2]
@@ -159,3 +162,93 @@ def test_orders_collapse_to_their_latest_clear_form(spark, drops):
     assert rows(facts, "order_id", "batch_id", "quantity", "lines") == [(1, B0, 1, 3), (2, B1, 3, 2), (4, B1, 1, 2)]
     assert facts.columns == [*FACT, "batch_id", "lines"]
     assert sorted(r.batch_id for r in aside.collect()) == [B0, B2, B2] and aside.columns == schemas.columns(schemas.ORDER_FEED)
+
+
+def personal(df):
+    return sorted((r.user_id, r.name, r.email) for r in df.collect())
+
+
+def test_erasure_reaches_every_state_and_survives_a_stop(spark):
+    users = [user(1, b) for b in LABELS] + [user(2, B0), user(2, B1), user(3, B0), user(3, B2)]
+    products = [product(10, b) for b in LABELS]
+    drops = feeds(spark, users, products, [order(i, b, 2, 10) for i, b in enumerate(LABELS)])
+    wh = Warehouse(spark, new_work_dir(spark, "test-erasure"))
+    Loader(wh, drops).load_all()
+    before, facts = {b: personal(wh.users_at(b)) for b in LABELS}, sorted(wh.facts_upto(B2).collect())
+    deleted = erasure.deleted_users(wh.users_at(B2), drops.for_batch(B2).users)
+    assert rows(deleted, "user_id") == [(2,)]  # the third was absent only for a while
+
+    with pytest.raises(StoppedRun):
+        erasure.erase_users(wh, deleted, stop_after=1)
+    assert wh.open_erasure()  # a copy is whole, and the next run goes on from it
+    erasure.finish_erasure(wh)
+    for _ in range(2):
+        for b in LABELS:
+            assert personal(wh.users_at(b)) == [(i, None, None) if i == 2 else (i, n, e) for i, n, e in before[b]]
+        assert not wh.open_erasure() and spark.read.schema(schemas.USER_STATES).parquet(wh.path("erased_users")).count() == 0
+        erasure.erase_users(wh, erasure.deleted_users(wh.users_at(B2), drops.for_batch(B2).users))
+    assert sorted(wh.facts_upto(B2).collect()) == facts
+    assert wh.facts_upto(B2).join(wh.users_at(B2), "user_sk", "left_anti").count() == 0
+
+
+def test_lost_product_versions_are_stored_again_once(spark, drops):
+    history, star = backfill_star(drops)
+    wh = Warehouse(spark, new_work_dir(spark, "test-restore"))
+    whole = star.products.collect()
+    lost = [r.product_sk for r in whole if r.product_id == 10]
+    store_star(wh, history, Star(star.users, star.products.where(~F.col("product_sk").isin(lost)), star.facts, star.calendar))
+    report = restore_product_versions(wh, star.products)
+    assert sorted(r.product_sk for r in report.collect()) == sorted(lost)
+    assert report.agg(F.sum("facts")).first()[0] == star.facts.where(F.col("product_sk").isin(lost)).count() > 0
+    assert sorted(wh.products_at(B2).collect()) == sorted(whole)
+    assert restore_product_versions(wh, star.products).count() == 0
+
+
+def test_prices_keep_the_chosen_precision(spark):
+    drops = feeds(spark, [user(1, B0)], [product(10, B0, "29.4635"), product(11, B0, "n/a")], [order(1, B0, 1, 10)])
+    exact = Warehouse(spark, new_work_dir(spark, "test-price"), price_type=DecimalType(12, 3))
+    whole = Warehouse(spark, new_work_dir(spark, "test-price"))
+    prices = []
+    for wh in (exact, whole):
+        Loader(wh, drops).load_all()
+        prices.append({r.product_sk: str(r.price) for r in wh.products_at(B0).collect()})
+    assert prices[0].keys() == prices[1].keys()
+    assert sorted(zip(*(p.values() for p in (prices[0], {k: prices[1][k] for k in prices[0]})))) == [("29.464", "29"), ("None", "None")]
+
+
+def test_one_stream_uses_each_commit_and_holds_early_lines(spark, drops):
+    root = new_work_dir(spark, "test-pickup")
+    wh = Warehouse(spark, f"{root}/warehouse")
+    loader = Loader(wh, drops)
+    loader.apply(B0, with_facts=False)
+
+    def arrive(*lines):
+        # Made-up order files with the columns in another order each time.
+        names = schemas.columns(schemas.ORDERS_CSV)[:: 1 if lines[0][0] % 2 else -1]
+        for line in lines:
+            table = spark.createDataFrame([line], schemas.ORDER_FEED).select(*names)
+            table.coalesce(1).write.mode("append").option("header", True).csv(f"{root}/raw/{line[6]}/orders")
+
+    def start():
+        return start_order_pickup(wh, f"{root}/raw/*/orders/*.csv", f"{root}/sink", f"{root}/checkpoint", interval="0 seconds")
+
+    arrive(order(1, B0, 1, 10), order(3, B1, 2, 10))  # the second is early
+    stream = start()
+    stream.processAllAvailable()
+    assert rows(read_pickups(spark, f"{root}/sink"), "order_id", "resolved_at_mark") == [(1, B0)]
+    loader.apply(B1, with_facts=False)  # while the stream runs, without any new file
+    stream.processAllAvailable()
+    assert rows(read_pickups(spark, f"{root}/sink"), "order_id", "resolved_at_mark") == [(1, B0), (3, B1)]
+    stream.stop()
+    stream = start()
+    arrive(order(4, B0, 1, 10))
+    stream.processAllAvailable()
+    stream.stop()
+    found = read_pickups(spark, f"{root}/sink")
+    assert rows(found, "order_id", "batch_id", "resolved_at_mark") == [(1, B0, B0), (3, B1, B1), (4, B0, B1)]
+    versions = dict(rows(history_versions(spark, drops), "batch_id", "product_sk"))
+    assert dict(rows(found, "order_id", "product_sk")) == {1: versions[B0], 3: versions[B1], 4: versions[B1]}
+
+
+def history_versions(spark, drops):
+    return build_history(drops, LABELS).products.where("product_id = 10")
