@@ -189,6 +189,20 @@ def _similar(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
     return _both(pairs, _sets_in(pairs, docs, width), "shingles").where(reached).select("a", "b")
 
 
+_FEW = 1  # pairs for each member of a column that are compared without further ado
+
+
+def _apart(members: DataFrame, parts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The columns' members with their component and that of the column's anchor, and those,
+    with the prefix ``o_``, where the two differ."""
+    part = parts.select(F.col("node").alias("set_id"), "component")
+    anchor_part = parts.select(F.col("node").alias("anchor"), F.col("component").alias("main"))
+    placed = members.join(part, "set_id", "left").join(anchor_part, "anchor", "left")
+    entry = ("set_id", "size", "before", "reach")
+    placed = stored(placed.select("shingle", *entry, F.coalesce("component", "set_id").alias("part"), F.coalesce("main", "anchor").alias("main")), "placed-members")
+    return placed, placed.where("part != main").select("shingle", *(F.col(c).alias(f"o_{c}") for c in (*entry, "part")))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """doc_id, n_shingles, set_id and component_id of every document.
 
@@ -223,28 +237,30 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     anchored = stored(_possible(anchored, held, percent), "anchor-pairs")
     parts = stored(connected_components(_similar(anchored, docs, width, percent)), "anchor-components")
 
-    # Pairs in a column that are still apart: one of them isn't in the anchor's component.
-    part = parts.select(F.col("node").alias("set_id"), "component")
-    anchor_part = parts.select(F.col("node").alias("anchor"), F.col("component").alias("main"))
-    placed = members.join(part, "set_id", "left").join(anchor_part, "anchor", "left")
-    placed = stored(
-        placed.select("shingle", "set_id", "size", "before", "reach", F.coalesce("component", "set_id").alias("part"), F.coalesce("main", "anchor").alias("main")),
-        "placed-members",
-    )
-    # Each pair is made in one column only, the first of those that both sets hold.
-    outside = stored(placed.where("part != main").join(held.select("set_id", "columns"), "set_id"), "outside-members")
-    near = placed.join(outside.select("shingle").distinct(), "shingle", "left_semi").join(held.select("set_id", "columns"), "set_id")
-    others = outside.select("shingle", *(F.col(c).alias(f"o_{c}") for c in ("set_id", "size", "before", "reach", "part", "columns")))
-    apart = (F.col("part") != F.col("o_part")) & _open("o_", percent)
-    once = (F.col("part") == F.col("main")) | (F.col("set_id") > F.col("o_set_id"))
-    first = F.array_min(F.array_intersect("columns", "o_columns")) == near["shingle"]
-    pairs = near.join(others, near["shingle"] == others["shingle"]).where(apart & once & first)
-    pairs = pairs.select(F.least("set_id", "o_set_id").alias("a"), F.greatest("set_id", "o_set_id").alias("b")).distinct()
-    more = _similar(stored(_possible(pairs, held, percent), "pairs"), docs, width, percent)
-    together = connected_components(parts.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
+    # Members of a column that are still apart from its anchor's component. Comparing all of them
+    # with the whole column would take many pairs in a large group of near copies, so first one
+    # of them is compared, again and again, for as long as that halves the pairs that remain.
+    before = math.inf
+    while True:
+        placed, outside = _apart(members, parts)
+        n, left = F.count("*").alias("n"), outside.groupBy("shingle").count()
+        remain = placed.groupBy("shingle").agg(n).join(left, "shingle").agg(F.sum(F.col("n") * F.col("count"))).first()[0] or 0
+        every = remain <= _FEW * members.count() or 2 * remain > before
+        if not every:
+            chosen = outside.groupBy("shingle").agg(F.max(F.struct("o_set_id", "o_size", "o_before", "o_reach", "o_part")).alias("one"))
+            outside = stored(chosen.select("shingle", "one.*"), "tried-members")
+        apart = (F.col("part") != F.col("o_part")) & _open("o_", percent)
+        once = (F.col("part") == F.col("main")) | (F.col("set_id") > F.col("o_set_id")) if every else F.lit(True)
+        pairs = placed.join(outside, "shingle").where(apart & once)
+        pairs = pairs.select(F.least("set_id", "o_set_id").alias("a"), F.greatest("set_id", "o_set_id").alias("b")).distinct()
+        more = _similar(stored(_possible(pairs, held, percent), "pairs"), docs, width, percent)
+        links = parts.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more)
+        parts, before = stored(connected_components(links), "components"), remain
+        if every:
+            break
 
     firsts = documents.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("first"))
-    named = stored(firsts.join(together.withColumnRenamed("node", "set_id"), "set_id", "left"), "named-sets")
+    named = stored(firsts.join(parts.withColumnRenamed("node", "set_id"), "set_id", "left"), "named-sets")
     smallest = named.where("component IS NOT NULL").groupBy("component").agg(F.min("first").alias("smallest"))
     named = stored(named.join(smallest, "component", "left").select("set_id", F.coalesce("smallest", "first").alias("component_id")), "named-sets")
     linked = documents.where("set_id IS NOT NULL").join(named, "set_id").select("doc_id", "n_shingles", "set_id", "component_id")

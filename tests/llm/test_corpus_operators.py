@@ -158,7 +158,9 @@ def test_host_rules_match_brute_force_and_drop_bad_hosts(spark):
     assert not any(r.kept for r in rows if r.host == "bad")
 
 
-def test_near_duplicates_match_all_pairs(spark):
+@pytest.mark.parametrize("few", [1, 0])
+def test_near_duplicates_match_all_pairs(spark, few, monkeypatch):
+    monkeypatch.setattr(ngram_join, "_FEW", few)  # 0 compares one member of each column at a time first
     rng = random.Random(4)
     texts = list(ODD)
     shared = prose(rng, 55)
