@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from starload.__main__ import main
 from starload.plans.batches import loadable_batches
 from starload.plans.landing import pick_next_batch
 from starload.plans.loader import Loader
@@ -150,3 +151,13 @@ def test_csv_stream_never_mixes_columns_up(spark, scratch):
     write(f"{root}/2024-01-01/orders/b.csv", "id,quantity,user_id,product_id,discount,created_at\n3,100,1,10,,2024-01-05\n")
     with pytest.raises(ValueError, match="different headers"):
         run()
+
+
+def test_submitted_run_loads_what_is_complete(spark, scratch, capsys):
+    root = scratch.split(":", 1)[-1]
+    make_landing(f"{root}/raw/sales")
+    for _ in range(2):  # the second run finds nothing new
+        assert main([root, f"{scratch}/warehouse", "--retry-dropped"]) == 0
+    assert capsys.readouterr().out == "2024-01-01 loaded\n"
+    wh = Warehouse(spark, f"{scratch}/warehouse")
+    assert wh.facts_upto(wh.mark()).count() == 2 and wh.retry_queue_at(wh.mark()).count() == 1
