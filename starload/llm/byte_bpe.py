@@ -77,14 +77,17 @@ def _ids(values: list[int]) -> bytes:
 
 
 class ByteBpe:
-    """Encodes texts with a vocabulary given as the content of its JSON file. Strings of
-    special tokens in a text count as ordinary text. ``remembered`` bounds the words kept."""
+    """Encodes texts with a vocabulary given as the content of its JSON file.
 
-    def __init__(self, vocabulary: str, remembered: int = 200_000):
+    The string of a special token in a text gives that token's id, as the library does by
+    itself; without ``special_tokens`` it counts as ordinary text. Special tokens must not
+    hold spaces. ``remembered`` bounds the words kept."""
+
+    def __init__(self, vocabulary: str, remembered: int = 200_000, special_tokens: bool = True):
         from tokenizers import Tokenizer, models, pre_tokenizers
 
         tokenizer = Tokenizer.from_str(vocabulary)
-        tokenizer.encode_special_tokens = True
+        tokenizer.encode_special_tokens = not special_tokens
         self._whole = tokenizer.encode
         # For single words, the same merges without the library's own memory of words.
         model = json.loads(vocabulary)["model"]
