@@ -46,7 +46,8 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with equal texts, found with a fresh digest index."""
-    return exact_dedup.mark_copies(documents(spark, data_dir), exact_dedup.DigestIndex(spark))
+    with exact_dedup.DigestIndex(spark) as index:
+        return exact_dedup.mark_copies(documents(spark, data_dir), index)
 
 
 def host_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,6 @@ def library_ids(vocabulary):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.encode_special_tokens = True
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
 
 
@@ -89,6 +88,21 @@ def test_copies_keep_the_smallest_id_also_against_earlier_texts(spark):
     assert [(r.doc_id, r.text) for r in later.collect()] == [(0, "new")] and later.columns == docs.columns
 
 
+def test_a_repeated_delivery_keeps_the_same_documents(spark):
+    path = new_work_dir(spark, "test-index")
+    with exact_dedup.DigestIndex(spark, path, buckets=4) as index:
+        exact_dedup.drop_copies(table(spark, ["old"]), index, "monday")
+    for _ in range(2):  # the second session repeats the delivery of the first
+        with exact_dedup.DigestIndex(spark, path, buckets=4) as index:
+            kept = exact_dedup.drop_copies(table(spark, ["old", "new", None, "new"]), index, "tuesday")
+            marked = exact_dedup.mark_copies(table(spark, ["old", "new", None, "new"]), index, "tuesday")
+            assert index.rows().count() == 3
+        assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
+        assert sorted(r.doc_id for r in marked.collect() if r.kept) == [1, 2]
+    with exact_dedup.DigestIndex(spark, path, buckets=4) as index:
+        assert exact_dedup.drop_copies(table(spark, ["new", "newer"]), index, "wednesday").first().text == "newer"
+
+
 def test_packed_pieces_hold_every_id_once(spark, vocabulary, library_ids):
     rng = random.Random(1)
     texts = [*ODD, *(prose(rng, rng.randint(1, 90)) for _ in range(60))]
