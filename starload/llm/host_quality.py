@@ -2,8 +2,10 @@
 
 Each document's own measures come from column expressions over its whole text. A host's
 failure rate is shrunk towards the rate of all hosts by a beta prior fitted to them, so
-that a host with three documents isn't judged like one with a million. All documents of
-a host with too high a rate go.
+that a host with three documents isn't judged like one with a million.
+
+The host's rate decides borderline documents: one with many symbols or repeated lines stays
+if its host is good, and goes otherwise. All documents of a host with a very high rate go.
 """
 
 from __future__ import annotations
@@ -33,11 +35,11 @@ def _but_last(array: Column | str) -> Column:
 
 
 def document_measures(docs: DataFrame, host: str = "source") -> DataFrame:
-    """doc_id, host, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words and
-    base_failed of each document.
+    """doc_id, host, n_words, word_chars, n_symbols, n_lines, n_dup_lines,
+    n_repeat_words and base_failed of each document.
 
-    Words are runs without ASCII white space; a null text has none. n_dup_lines counts
-    lines with a word that equal an earlier line. n_repeat_words counts words within any
+    Words are runs without ASCII white space; a null text has none. n_lines counts
+    lines with a word, and n_dup_lines those of them that equal an earlier line. n_repeat_words counts words within any
     window of eight words that occurs twice or more in the text.
 
     Each step is a column of its own, so that no lambda evaluates an outer array again
@@ -53,8 +55,8 @@ def document_measures(docs: DataFrame, host: str = "source") -> DataFrame:
         F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
         F.transform("words", lambda w: F.xxhash64(w)).alias("w1"),
     )
-    kept = ["doc_id", "host", "n_words", "word_chars", "n_symbols", "n_dup_lines"]
-    rows = rows.withColumn("n_dup_lines", (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"))
+    kept = ["doc_id", "host", "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines"]
+    rows = rows.withColumn("n_lines", F.size("lines").cast("long")).withColumn("n_dup_lines", (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"))
     for width in (1, 2, 4):
         rows = rows.select(*kept, _chained(f"w{width}", width).alias(f"w{2 * width}"))
     # Most texts repeat no window; only the others are sorted. Sorting (hash, position)
@@ -73,32 +75,45 @@ def document_measures(docs: DataFrame, host: str = "source") -> DataFrame:
     return rows.withColumn("base_failed", failed)
 
 
-def host_verdicts(measures: DataFrame, max_rate: float = 0.5, max_symbols: float = 0.1) -> DataFrame:
-    """host, documents, failures, rate and host_failed for each host.
+def borderline(max_symbols: float = 0.1, max_dup_lines: float = 0.3) -> Column:
+    """Whether symbols exceed ``max_symbols`` of the word characters or repeated lines exceed
+    ``max_dup_lines`` of the lines."""
+    return (F.col("n_symbols") > max_symbols * F.col("word_chars")) | (F.col("n_dup_lines") > max_dup_lines * F.col("n_lines"))
+
+
+def host_verdicts(measures: DataFrame) -> DataFrame:
+    """host, documents, failures and host_failure_rate for each host.
 
-    A document fails when its base rules do or when symbols exceed ``max_symbols`` of its
-    word characters. ``rate`` is the posterior mean under a beta prior whose mean and
-    variance are those of the hosts' rates, each weighted by its documents."""
-    fails = F.col("base_failed") | (F.col("n_symbols") > max_symbols * F.col("word_chars"))
+    A document counts as a failure when its base rules fail or it is borderline. The
+    rate is the posterior mean under a beta prior. The prior's mean is the failure rate of all
+    documents. Its variance is that of the hosts' rates, each weighted by its documents,
+    without the part that chance adds to the rates of small hosts."""
     hosts = stored(
-        measures.where(F.col("host").isNotNull()).groupBy("host").agg(F.count("*").alias("documents"), F.count_if(fails).alias("failures")),
+        measures.where(F.col("host").isNotNull()).groupBy("host")
+        .agg(F.count("*").alias("documents"), F.count_if(F.col("base_failed") | borderline()).alias("failures")),
         "hosts",
     )
-    n, k = F.sum("documents"), F.sum("failures")
-    rate = F.col("failures") / F.col("documents")
-    row = hosts.agg((k / n).alias("mean"), (F.sum(F.col("documents") * rate * rate) / n).alias("square")).first()
-    mean = row["mean"] if row["mean"] is not None else 0.0
-    variance = max((row["square"] or 0.0) - mean * mean, 1e-9)
-    strength = min(max(mean * (1 - mean) / variance - 1, 1.0), 1e6)
+    n, rate = F.sum("documents"), F.col("failures") / F.col("documents")
+    row = hosts.agg(
+        F.try_divide(F.sum("failures"), n).alias("mean"),
+        F.try_divide(F.sum(F.col("documents") * rate * rate), n).alias("square"),
+        F.try_divide(F.count("*"), n).alias("noise"),
+    ).first()
+    mean, square, noise = (value or 0.0 for value in row)
+    chance = mean * (1 - mean)  # the variance of one document's verdict
+    variance = max((square - mean * mean - noise * chance) / max(1 - noise, 1e-9), 1e-9)
+    strength = min(max(chance / variance - 1, 1.0), 1e6)
     shrunk = (F.col("failures") + mean * strength) / (F.col("documents") + strength)
-    return hosts.select("*", shrunk.alias("rate"), (shrunk > max_rate).alias("host_failed"))
+    return hosts.select("*", shrunk.alias("host_failure_rate"))
 
 
-def judge_documents(docs: DataFrame, host: str = "source", max_rate: float = 0.5) -> DataFrame:
-    """The measures of every document with ``kept``: false when its base rules fail or its
-    host's shrunk failure rate exceeds ``max_rate``. Documents without a host are judged
-    by their own rules alone."""
+def judge_documents(docs: DataFrame, host: str = "source", max_rate: float = 0.5, good_rate: float = 0.1) -> DataFrame:
+    """The measures of every document with ``kept``: false when its base rules fail, or when
+    its host's shrunk failure rate exceeds ``max_rate`` (``good_rate`` if the document is
+    borderline). Documents without a host are judged by their base rules alone. Rows that
+    repeat a document are judged and counted one by one."""
     measures = stored(document_measures(docs, host), "measures")
-    verdicts = host_verdicts(measures, max_rate).select("host", "host_failed", F.col("rate").alias("host_failure_rate"))
-    judged = measures.join(verdicts, "host", "left")
-    return judged.withColumn("kept", ~F.col("base_failed") & ~F.coalesce("host_failed", F.lit(False)))
+    judged = measures.join(host_verdicts(measures).select("host", "host_failure_rate"), "host", "left")
+    judged = judged.withColumn("borderline", borderline())
+    allowed = F.when(F.col("borderline"), good_rate).otherwise(max_rate)
+    return judged.withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("host_failure_rate") <= allowed, F.lit(True)))
