@@ -4,6 +4,10 @@ A text is cut into phrases, each the longest match that still occurs in a langua
 labelled text. Text of the same language needs few, long phrases. A suffix automaton of
 each language's text gives the longest matches in one pass over the letters.
 
+More labelled text has longer matches to offer, but it also takes more bits to say where a
+match lies. So each phrase costs the logarithm of the labelled text's length, and the
+language that describes a text in the fewest bits wins.
+
 Texts are parsed word by word, each with a space before and after. So phrases measure how
 words are built and not which words follow each other, and each worker parses a word only
 once.
@@ -11,19 +15,28 @@ once.
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
+def letter_words(text: str) -> list[str]:
+    """The lower-cased text's runs of letters. The pattern also takes signs such as one half."""
+    runs = _LETTERS.findall(text.lower())
+    if all(map(str.isalpha, runs)):
+        return runs
+    return "".join(c if c.isalpha() else " " for c in " ".join(runs)).split()
+
+
 class SuffixAutomaton:
     """Recognises every substring of a text. States are dicts of transitions."""
 
@@ -73,6 +86,7 @@ class Parser:
     def __init__(self, samples: tuple[tuple[str, str], ...], remembered: int = 300_000):
         self.languages = [lang for lang, _ in samples]
         self.automata = [SuffixAutomaton(text) for _, text in samples]
+        self.bits = [math.log2(len(text) + 2) for _, text in samples]  # of one phrase
         self.words: dict[str, tuple[int, ...]] = {}
         self.remembered = remembered
 
@@ -84,15 +98,16 @@ class Parser:
         return known
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        """The language that needs fewest phrases, the first by name of equals, and by how
+        """The language that needs fewest bits, the first by name of equals, and by how
         much the next one needs more, from 0 (as few) to 1."""
-        words = Counter(_LETTERS.findall(text.lower())) if text else None
+        words = Counter(letter_words(text)) if text else None
         if not words or not self.languages:
             return UNKNOWN, 0.0
         totals = [0] * len(self.languages)
         for word, times in words.items():
             for i, n in enumerate(self.word(word)):
                 totals[i] += n * times
+        totals = [n * bits for n, bits in zip(totals, self.bits, strict=True)]
         best = min(range(len(totals)), key=totals.__getitem__)
         others = [n for i, n in enumerate(totals) if i != best]
         return self.languages[best], 1.0 if not others else 1 - totals[best] / min(others)
@@ -104,28 +119,30 @@ def _parser(samples: tuple[tuple[str, str], ...]) -> Parser:
     return Parser(samples)
 
 
-def labelled_samples(labelled: DataFrame, documents: int = 400, letters: int = 60_000) -> tuple[tuple[str, str], ...]:
+def labelled_samples(labelled: DataFrame, documents: int = 100, words: int = 10_000) -> tuple[tuple[str, str], ...]:
     """A text of known language for each label, the labels in order.
 
-    It is made of the words of about ``documents`` documents per language, chosen by a
-    hash, with at most ``letters`` characters. Both bounds keep the automata small."""
-    rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
-    counts = dict(rows.groupBy("lang").count().collect())
+    It holds each word of about ``documents`` documents per language once. They are chosen by
+    a hash and read whole. Of more than ``words`` words, those in most documents are taken, so
+    that one very long document can't fill the automaton by itself."""
+    rows = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "doc_id", "text")
     share = F.lit(0.0)
-    for lang, n in counts.items():
+    for lang, n in rows.groupBy("lang").count().collect():
         share = F.when(F.col("lang") == lang, min(1.0, documents / n)).otherwise(share)
-    # Each document gives an equal part of the letters, from its start.
-    part = F.substring("text", 1, max(1, 2 * letters // documents))
-    chosen = rows.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < share * 1_000_000)
-    texts: dict[str, list[str]] = {lang: [] for lang in counts}
-    for lang, text in sorted(chosen.select("lang", part).collect()):
-        texts[lang].append(" ".join(_LETTERS.findall(text.lower())))
-    return tuple((lang, f" {' '.join(dict.fromkeys(' '.join(texts[lang]).split()))} "[:letters]) for lang in sorted(texts))
+    chosen = rows.where(F.xxhash64("doc_id", "text") / 2.0**64 + 0.5 <= share)
+    found = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), F.lit(0)))
+    counts = chosen.select("lang", F.explode(found).alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n"))
+    # A window holds the words of one language's chosen documents.
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    texts: dict[str, list[str]] = {}
+    for lang, word in sorted(counts.withColumn("place", place).where(F.col("place") <= words).select("lang", "word").collect()):
+        texts.setdefault(lang, []).append(word)
+    return tuple((lang, f" {' '.join(texts[lang])} ") for lang in sorted(texts))
 
 
 def identify_languages(docs: DataFrame, samples: tuple[tuple[str, str], ...]) -> DataFrame:
     """doc_id, lang_pred and score of every document; a text without letters, or a null one,
-    is "und" with score 0."""
+    is "und" with score 0. Rows that repeat a document are each answered."""
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parser = _parser(samples)
