@@ -1,7 +1,7 @@
 """Finds credentials in texts and removes them.
 
 Long runs of letters and digits are candidates, and so is whatever is assigned to a
-credential's name, at any length. Most are harmless: identifiers, paths, numbers, words,
+credential's name, stands as the password in a URL or follows an authorization header, at any length. Most are harmless: identifiers, paths, numbers, words,
 code. A random forest tells them apart by length, changes between kinds of characters, how
 much of the candidate common words cover, and what stands next to it.
 
@@ -35,11 +35,15 @@ ASSIGNED = ASSIGNMENT + r"[\"'`]?$"
 # the punctuation that ends a clause.
 QUOTED = "|".join(rf"{q}(?!{q})[^{q}\\\n]*+(?:\\.[^{q}\\\n]*+)*+(?={q})" for q in "\"'`")
 ASSIGNED_VALUE = rf"{ASSIGNMENT}(?:{QUOTED}|[\"'`]?[^\s\"'`](?:(?:(?!,[\"'])\S)*[^\s\"'`,;.)\]}}>])?)"
+# The password in a URL, as in scheme://name:password@host, and what a header authorizes with.
+URL_NAME = r"://[^\s:/@\"'<>]*:"
+HEADER = r"(?i:authorization[\"']?\s*[:=]\s*[\"']?(?:[a-z]+\s+)?|\bbearer\s+)"
+GIVEN_VALUE = rf"{URL_NAME}[^\s/@\"'<>]+(?=@)|{HEADER}(?=[A-Za-z._~+/=-]*[0-9])[A-Za-z0-9._~+/=-]*[A-Za-z0-9_~+/=-]"
 # What code assigns besides literals, and words too short for the common ones.
 CODE = r"^[A-Za-z_][A-Za-z0-9_.]*[(\[]|^(?i:none|null|true|false|undefined|string|text|bytes|number|bool|boolean|object)$|^[A-Za-z]{1,3}$"
 NAMED = r"(?i)password|passwd|pwd|secret|token|credential|key|auth|bearer"
 FEATURES = ["length", "digits", "capitals", "changes", "variety", "covered", "slashes", "named", "assigned", "quoted", "code", "in_path", "in_address"]
-AROUND = 32  # characters looked at before a candidate
+AROUND = 64  # characters looked at before a candidate
 BLOCK = 256  # matches gathered before they are set aside
 MATCH = "struct<value:string,start:int,before:string,after:string>"
 
@@ -91,16 +95,20 @@ def candidates(docs: DataFrame, dictionary: list[str]) -> DataFrame:
     a shorter candidate, which has its own row."""
     bare = F.filter(_occurrences(F.col("text"), CANDIDATE), lambda x: x["value"].rlike(MIXED))
     listed = lambda value: value.rlike(r"^[A-Za-z0-9+/_-]{16,}$") & value.rlike(MIXED)  # is in ``bare`` too
-    assigned = _occurrences(F.col("text"), ASSIGNED_VALUE, ASSIGNMENT + r"[\"'`]?")
+    lead = rf"(?:{ASSIGNMENT}[\"'`]?|{URL_NAME}|{HEADER})"
+    assigned = _occurrences(F.col("text"), f"{ASSIGNED_VALUE}|{GIVEN_VALUE}", lead)
     assigned = F.filter(assigned, lambda x: x["value"].rlike(r"[\p{L}\p{N}]") & ~listed(x["value"]))
     # Most texts have no such name, and a plain search tells so sooner than the pattern.
     low = F.lower("text")
-    may_assign = reduce(or_, (F.contains(low, F.lit(part)) for part in NAME_PARTS))
+    may_assign = reduce(or_, (F.contains(low, F.lit(part)) for part in [*NAME_PARTS, "authorization", "bearer"]))
+    may_assign |= F.contains("text", F.lit("://")) & F.contains("text", F.lit("@"))
     assigned = F.when(may_assign, assigned).otherwise(F.array().cast(f"array<{MATCH}>"))
     rows = docs.select("doc_id", F.explode(F.concat(bare, assigned)).alias("x")).select("doc_id", "x.*")
     value, size = F.col("value"), F.length("value").cast("double")
     share = lambda pattern: F.regexp_count(value, F.lit(pattern)) / size
     flag = lambda condition: condition.cast("double")
+    in_url = F.col("before").rlike(f"{URL_NAME}$") & F.col("after").startswith("@")
+    given = in_url | F.col("before").rlike(f"{HEADER}$")
     words = "|".join(sorted(dictionary, key=lambda w: (-len(w), w))) or "(?!)"
     return rows.select(
         "doc_id", "value", "start",
@@ -112,11 +120,11 @@ def candidates(docs: DataFrame, dictionary: list[str]) -> DataFrame:
         (1 - F.length(F.regexp_replace(F.lower(value), words, "")) / size).alias("covered"),
         share("/").alias("slashes"),
         flag(F.col("before").rlike(NAMED)).alias("named"),
-        flag(F.col("before").rlike(ASSIGNED)).alias("assigned"),
-        flag(F.col("before").rlike("[\"'`]$")).alias("quoted"),
+        flag(F.col("before").rlike(ASSIGNED) | given).alias("assigned"),
+        flag(F.col("before").rlike("[\"'`]$") | in_url).alias("quoted"),  # a URL marks both ends, too
         flag(~F.col("before").rlike("[\"'`]$") & value.rlike(CODE)).alias("code"),
-        flag(F.col("before").rlike(r"(?:[/\\.]|://\S*)$")).alias("in_path"),
-        flag(F.col("before").rlike(r"@\S*$") | F.col("after").rlike(r"^@|^\.[a-z]")).alias("in_address"),
+        flag(F.col("before").rlike(r"(?:[/\\.]|://\S*)$") & ~in_url).alias("in_path"),
+        flag((F.col("before").rlike(r"@\S*$") | F.col("after").rlike(r"^@|^\.[a-z]")) & ~in_url).alias("in_address"),
     )
 
 
@@ -156,7 +164,7 @@ def score_findings(found: DataFrame, label: Column, sample: int = 20_000, trees:
 
 def find_secrets(docs: DataFrame) -> DataFrame:
     """doc_id, value, start, features and secret_score of every occurrence of a candidate in the
-    documents."""
+    documents. Rows that repeat a document have findings each."""
     found = stored(candidates(docs, common_words(docs)), "candidates")
     return score_findings(found, rule_labels(found))
 

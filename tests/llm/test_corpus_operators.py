@@ -172,6 +172,18 @@ def test_host_rules_match_brute_force_and_drop_bad_hosts(spark):
     assert not any(r.kept for r in rows if r.host == "bad")
 
 
+def test_hosts_decide_borderline_documents(spark):
+    rng = random.Random(13)
+    fine, symbols, lines = (lambda: prose(rng)), (lambda: prose(rng, 40) + " ####" * 12), (lambda: "\n".join([prose(rng, 30), *["same line"] * 3]))
+    good = [fine() for _ in range(200)] + [symbols(), lines()]
+    poor = [fine() for _ in range(60)] + [symbols() for _ in range(20)] + [lines() for _ in range(20)]
+    docs = table(spark, good, "good").unionByName(table(spark, poor, "poor")).unionByName(table(spark, [symbols()], None))
+    rows = host_quality.judge_documents(docs).collect()
+    assert not any(r.base_failed for r in rows)
+    assert all(r.kept for r in rows if r.host != "poor")
+    assert sorted(r.doc_id for r in rows if r.host == "poor" and r.kept) == list(range(60))
+
+
 @pytest.mark.parametrize("few", [1, 0])
 def test_near_duplicates_match_all_pairs(spark, few, monkeypatch):
     monkeypatch.setattr(ngram_join, "_FEW", few)  # 0 compares one member of each column at a time first
@@ -217,6 +229,21 @@ def test_languages_of_unseen_words(spark):
     assert language_id.SuffixAutomaton("abcbc").phrases("bcbcxab") == 3
 
 
+def test_more_labelled_text_gives_no_advantage(spark):
+    """Both made-up languages share half of their syllables; one has thirty times the text."""
+    kinds = {"aa": "ka lo mi tu re".split(), "bb": "ka lo ung est oft".split()}
+    rng = random.Random(12)
+    text = lambda lang, words: " ".join("".join(rng.choices(kinds[lang], k=3)) for _ in range(words))
+    rows = [(i, text("aa", 60), "aa") for i in range(30)] + [(30, text("bb", 60), "bb")]
+    samples = language_id.labelled_samples(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    parser = language_id.Parser(samples)
+    found = [(lang, parser.predict(text(lang, 40))[0]) for lang in ["aa", "bb"] * 50]
+    assert all(lang == predicted for lang, predicted in found)
+    assert parser.predict("½ ² 12")[0] == "und" and parser.predict("kalomi½")[0] == "aa"
+    end = spark.createDataFrame([(1, "1 " * 5000 + "last word", "aa")], "doc_id long, text string, lang string")
+    assert language_id.labelled_samples(end) == (("aa", " last word "),)
+
+
 def test_toxic_documents_score_high(spark):
     rng = random.Random(6)
     text = lambda bad: prose(rng) + (" you grumblor, such a snarkel" * 2 if bad else " you too") + prose(rng, 9)
@@ -251,6 +278,21 @@ def test_secrets_go_and_other_strings_stay(spark):
     assert [clean[40 + i] for i in range(42)] == [*plain, None, ""]
 
 
+def test_passwords_in_urls_and_headers_go(spark):
+    """All credentials are made up for the test."""
+    rng = random.Random(11)
+    token = lambda: "".join(rng.choice("0123456789abcdef") for _ in range(32))
+    forms = ["postgres://app:{}@db.example.com/main", "curl -H 'Authorization: Bearer {}' x", "sent bearer {} with it", "Authorization: Basic {}."]
+    values = [v for _ in range(10) for v in (token(), token(), token(), token()[:13] + "7==")] + ["hunter22x", "zebra7"]
+    texts = [f"{prose(rng, 5)} {forms[i % 4].format(v)} {prose(rng, 5)}" for i, v in enumerate(values[:40])]
+    texts += [f"{prose(rng, 5)} mysql://root:{v}@10.0.0.1:3306/x {prose(rng, 5)}" for v in values[40:]]
+    plain = ["see http://example.com:8080/a@b now", "Authorization: the board decides in 2024", "the bearer of letters", "ftp://example.com/" + token()] * 10
+    docs = table(spark, [*texts, *plain])
+    clean = {r.doc_id: r.text for r in secrets.redact_secrets(docs, secrets.find_secrets(docs)).collect()}
+    assert [clean[i] for i in range(len(texts))] == [t.replace(v, "[secret]") for t, v in zip(texts, values, strict=True)]
+    assert [clean[len(texts) + i] for i in range(len(plain))] == plain
+
+
 def test_every_occurrence_of_a_candidate_is_judged(spark):
     """The credentials are made up for the test. Each stands in an address before it is assigned."""
     rng = random.Random(8)
