@@ -41,40 +41,45 @@ _FIELDS = [
 ]
 
 
-def compress(ids: np.ndarray, min_count: int = 16, max_rounds: int = 4) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def compress(ids: np.ndarray, min_count: int = 16) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rules (one row of two symbols each), the ids each stands for, and the sequence.
 
     A round replaces pairs that occur ``min_count`` times or more, the more frequent one
-    where two overlap. Rounds end when no such pair is left or after ``max_rounds``. Pairs
-    are counted in hashed slots, each held by one pair; a pair that finds its slot taken
-    waits for a later round."""
+    where two overlap. Rounds end when no such pair is left. Pairs are counted in hashed
+    slots, each held by one pair; a pair that finds its slot taken waits for a later round.
+
+    A pair found to be rarer never becomes frequent again. So each round looks only at places
+    still open: pairs that wait or were overlapped, and those with a new symbol."""
     symbols = ids.astype(np.uint32)
     rules, lengths = np.empty((0, 2), np.uint32), np.empty(0, np.uint32)
     bits = max(10, min(20, int(symbols.size).bit_length()))
     holder = np.zeros(1 << bits, np.uint64)
-    for _ in range(max_rounds):
-        pairs = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
+    places = np.arange(symbols.size - 1)
+    while places.size >= min_count:
+        pairs = symbols[places].astype(np.uint64) << np.uint64(32) | symbols[places + 1]
         slots = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).astype(np.int64)
-        often = np.flatnonzero(np.bincount(slots, minlength=1)[slots] >= min_count)
-        pairs, slots = pairs[often], slots[often]
+        often = np.bincount(slots)[slots] >= min_count
+        places, pairs, slots = places[often], pairs[often], slots[often]
         holder[slots] = pairs
         held = holder[slots] == pairs
-        often, pairs, slots = often[held], pairs[held], slots[held]
+        waiting, places, pairs, slots = places[~held], places[held], pairs[held], slots[held]
         counts = np.bincount(slots, minlength=1)[slots]
+        often = counts >= min_count
+        places, pairs, slots, counts = places[often], pairs[often], slots[often], counts[often]
+        if not places.size:
+            places = waiting
+            continue
         # The count first, then the slot, which differs between pairs.
         weight = np.zeros(symbols.size + 1, np.int64)
-        weight[often + 1] = np.where(counts >= min_count, counts << bits | slots, 0)
-        here = weight[often + 1]
+        here = weight[places + 1] = counts << bits | slots
         # Of a run of one pair, as in a a a a, every second place is free.
-        run = np.zeros(often.size, np.int64)
-        follows = 1 + np.flatnonzero((pairs[1:] == pairs[:-1]) & (often[1:] == often[:-1] + 1))
+        run = np.zeros(places.size, np.int64)
+        follows = 1 + np.flatnonzero((pairs[1:] == pairs[:-1]) & (places[1:] == places[:-1] + 1))
         if follows.size:
             begins = np.concatenate(([True], np.diff(follows) > 1))
             run[follows] = follows - follows[begins][np.cumsum(begins) - 1] + 1
-        chosen = (here > 0) & (run % 2 == 0) & ((run > 0) | (here > weight[often])) & (here >= weight[np.minimum(often + 2, symbols.size)])
-        if not chosen.any():
-            break
-        at, slots = often[chosen], slots[chosen]
+        chosen = (run % 2 == 0) & ((run > 0) | (here > weight[places])) & (here >= weight[np.minimum(places + 2, symbols.size)])
+        at, slots = places[chosen], slots[chosen]
         used = np.zeros(holder.size, bool)
         used[slots] = True
         pairs = holder[used]
@@ -83,6 +88,11 @@ def compress(ids: np.ndarray, min_count: int = 16, max_rounds: int = 4) -> tuple
         kept = np.ones(symbols.size, bool)
         kept[at + 1] = False
         symbols = symbols[kept]
+        moved = np.cumsum(kept) - 1
+        still_open = np.zeros(symbols.size, bool)
+        for old in (waiting, places[~chosen], at, at[at > 0] - 1):
+            still_open[moved[old]] = True
+        places = np.flatnonzero(still_open[:-1])
         lengths = np.concatenate((lengths, _stand_for(new, lengths).sum(axis=1).astype(np.uint32)))
         rules = np.concatenate((rules, new))
     return rules, lengths, symbols
