@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starload.jobs.common import feeds
-from starload.plans import feed_audit
+from starload.plans import feed_audit, feed_types
 from starload.plans.backfill import classified_orders, loadable_orders
 from starload.plans.batches import loadable_batches
 from starload.plans.history import build_history
@@ -40,3 +40,9 @@ def dropped_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = loadable_batches(f)
     classified = classified_orders(build_history(f, labels), loadable_orders(f, labels))
     return feed_audit.dropped_order_counts(classified)
+
+
+def infer_feed_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type of every feed column in each drop, and where it changed: a sign that the sender
+    changed the format. ``feed_types.with_inferred_types`` reads the feeds by it."""
+    return feed_types.infer_types(feeds(spark, data_dir))

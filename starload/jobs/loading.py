@@ -11,13 +11,14 @@ from starload.operators.calendar import calendar_dimension
 from starload.operators.conform import conform_orders
 from starload.operators.facts import current_versions, fact_rows, key_map, lookup_keys
 from starload.operators.marks import current_marks
-from starload.plans.backfill import backfill_star
+from starload.plans.backfill import backfill_star, store_star
 from starload.plans.batches import loadable_batches
 from starload.plans.history import build_history
 from starload.plans.loader import Loader, StoppedRun
+from starload.plans.set_aside import complete_batches, split_snapshot
 from starload.session import new_work_dir
 from starload.sources import schemas
-from starload.sources.feeds import landing_feeds
+from starload.sources.feeds import Feeds, landing_feeds, read_table
 from starload.sources.warehouse import Warehouse
 
 
@@ -163,3 +164,26 @@ def backfill_product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(spark, new_work_dir(spark, "backfill"))
     wh.write_products(star.products, history.labels[-1])
     return wh.products_at(history.labels[-1])
+
+
+def load_past_bad_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts of a warehouse that loads on when snapshots have missing or repeated ids. Such
+    rows go to a side table with their batch and the reason."""
+    return load_setting_aside(spark, feeds(spark, data_dir))[0]
+
+
+def load_setting_aside(spark: SparkSession, f: Feeds) -> tuple[DataFrame, DataFrame]:
+    """Facts with the batch that loaded them, and the rows set aside: feed, batch_id, id, reason."""
+    root, clean, aside = new_work_dir(spark, "set-aside"), {}, []
+    for name in ("users", "products"):
+        rows, faulty = split_snapshot(getattr(f, name))
+        faulty.write.parquet(f"{root}/rejected_{name}")
+        rows.write.parquet(f"{root}/{name}")
+        clean[name] = read_table(spark, f"{root}/{name}", getattr(f, name).schema)
+        rejected = read_table(spark, f"{root}/rejected_{name}", faulty.schema)
+        aside.append(rejected.select(F.lit(name).alias("feed"), "batch_id", "id", "reason"))
+    wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
+    history, star = backfill_star(Feeds(**clean, orders=f.orders), complete_batches(f))
+    if history.labels:
+        store_star(wh, history, star)
+    return wh.facts_upto(wh.mark()), aside[0].unionByName(aside[1])

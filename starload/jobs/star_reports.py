@@ -8,9 +8,11 @@ from pyspark.sql.types import DecimalType
 
 from starload.jobs.common import feeds, history_and_star, star
 from starload.operators.calendar import fact_date_range as _fact_date_range
-from starload.plans import audits, reports
+from starload.plans import audits, daily_sales, reports
 from starload.plans.changes import user_cohorts
 from starload.plans.history import build_history
+from starload.session import new_work_dir
+from starload.sources.feeds import read_table
 
 
 def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,6 +20,18 @@ def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_revenue(star(spark, data_dir))
 
 
+def restate_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish daily sales batch by batch, and report the published days that a later batch
+    changed, with their figures before and after."""
+    history, s = history_and_star(spark, data_dir)
+    work, added = new_work_dir(spark, "daily-sales"), reports.revenue_added(s).withColumnRenamed("gross_amount", "amount")
+    added.write.parquet(f"{work}/added")
+    added = read_table(spark, f"{work}/added", added.schema)
+    for i, batch_id in enumerate(history.labels):
+        daily_sales.publish(added.where(F.col("batch_id") == batch_id).drop("batch_id"), f"{work}/published", batch_id, history.labels[:i])
+    return daily_sales.restatements(spark, f"{work}/published", history.labels).where("orders_before IS NOT NULL")
+
+
 def daily_revenue_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross amount on every calendar day, zero-filled, with a running total."""
     return reports.daily_revenue_filled(star(spark, data_dir, materialize=True))

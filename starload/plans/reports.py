@@ -56,6 +56,11 @@ def daily_revenue(star: Star) -> DataFrame:
     )
 
 
+def revenue_added(star: Star) -> DataFrame:
+    """The same figures per batch and order day, over the facts that the batch loaded."""
+    return priced_facts(star).where(F.col("date_sk").isNotNull()).groupBy("batch_id", "date_sk").agg(*_measures())
+
+
 def revenue_at_full_price(star: Star, full_prices: DataFrame) -> DataFrame:
     """Per month: units, the gross amount at ``full_prices`` (``product_sk``, ``full_price``) and at
     the prices that the star stores, and how far those are off.
