@@ -52,10 +52,10 @@ def compress(ids: np.ndarray, min_count: int = 16) -> tuple[np.ndarray, np.ndarr
     still open: pairs that wait or were overlapped, and those with a new symbol."""
     symbols = ids.astype(np.uint32)
     rules, lengths = np.empty((0, 2), np.uint32), np.empty(0, np.uint32)
-    bits = max(10, min(20, int(symbols.size).bit_length()))
-    holder = np.zeros(1 << bits, np.uint64)
     places = np.arange(symbols.size - 1)
     while places.size >= min_count:
+        bits = max(10, min(20, int(places.size).bit_length()))  # fewer slots as fewer places are open
+        holder = np.empty(1 << bits, np.uint64)
         pairs = symbols[places].astype(np.uint64) << np.uint64(32) | symbols[places + 1]
         slots = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - bits)).astype(np.int64)
         often = np.bincount(slots)[slots] >= min_count
