@@ -25,13 +25,15 @@ def parse_timestamp(c: Column | str) -> Column:
     (``+02``, ``+0200`` or ``+02:00``) are honoured, seconds and the whole time may be
     left out, and the result does not depend on the session time zone."""
     s = _col(c)
+    # The usual form is cast as it is. The steps below repeat much text work, above all in filters.
+    usual = s.endswith("Z") & (F.substring(s, 17, 1) == ":")
     rest = F.substring(s, 11, 64)
     # The clock ends where the zone begins: at a sign or at Z.
     clock = F.substring_index(F.substring_index(F.substring_index(rest, "Z", 1), "+", 1), "-", 1)
     zone = F.substring(rest, F.length(clock) + 1, F.lit(64))
     full = F.when(clock == "", "T00:00:00").when(F.length(clock) == 6, F.concat(clock, F.lit(":00"))).otherwise(clock)
     text = F.concat(F.substring(s, 1, 10), full, F.when(zone == "", "Z").otherwise(zone))
-    return F.when(_starts_with_date(s), text.try_cast("timestamp"))
+    return F.when(_starts_with_date(s), F.when(usual, s.try_cast("timestamp")).otherwise(text.try_cast("timestamp")))
 
 
 def parse_date(c: Column | str) -> Column:

@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -149,3 +150,9 @@ def test_times_without_seconds_and_short_offsets(spark):
     got = [r.u for r in df.orderBy("i").select(parse_timestamp("t").cast("long").alias("u")).collect()]
     midnight = 1709337600  # 2024-03-02T00:00:00Z
     assert got == [midnight - 3600, midnight + 3600, midnight - 3600, midnight + 3600, midnight, None]
+
+
+def test_times_in_the_usual_form_are_cast_as_they_are(spark):
+    seen = spark.createDataFrame([("2024-03-02T08:04:45.000Z",)], "t string").select(parse_timestamp("t").cast("long").alias("u"))
+    assert re.search(r"cast\(t#\d+ as timestamp\)", seen._jdf.queryExecution().analyzed().toString())
+    assert seen.first().u == 1709366685
