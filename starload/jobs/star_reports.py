@@ -54,7 +54,7 @@ def top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders and units per ISO weekday."""
-    return reports.weekday_profile(star(spark, data_dir, materialize=True))
+    return reports.weekday_profile(star(spark, data_dir, materialize=True, fact_columns=("date_sk", "quantity")))
 
 
 def buyer_activity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,14 +62,17 @@ def _user_lookup(history: History) -> DataFrame:
 
 
 def _looked_up(history: History, orders: DataFrame, at: str, how: str) -> DataFrame:
-    """``orders`` joined to the user and product rows in force at the batch in column ``at``."""
+    """``orders`` joined to the user and product rows in force at the batch in column ``at``.
+
+    The order key is made from the id after the joins, as its 32 characters are more than half of
+    what a line takes in a shuffle."""
     users = _user_lookup(history)
     products = history.product_periods().select(
         F.col("product_id").alias("_pid"), "product_sk", "valid_from", "valid_to", F.lit(True).alias("_product_found")
     )
     known = (orders.user_id == users._uid) & (users._user_first <= orders[at])
     current = (orders.product_id == products._pid) & holds_at(orders[at], products.valid_from, products.valid_to)
-    return orders.join(users, known, how).join(products, current, how)
+    return orders.drop("order_sk").join(users, known, how).join(products, current, how).withColumn("order_sk", surrogate_key("order_id"))
 
 
 def classified_orders(history: History, orders: DataFrame, at: str = "batch_id") -> DataFrame:

@@ -40,6 +40,8 @@ from starload.sources import schemas
 DEFAULT_BUCKETS = 20
 # Target rows per bucket file of a dimension state.
 ROWS_PER_FILE = 5_000_000
+# Facts are mostly hexadecimal keys, which zstd halves and Spark's default leaves as they are.
+KEY_COMPRESSION = "zstd"
 
 
 def _with_batch(schema: StructType) -> StructType:
