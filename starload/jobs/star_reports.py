@@ -152,7 +152,7 @@ def dimension_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def calendar_gap_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing calendar days and uncovered fact dates."""
-    return audits.calendar_gap_check(star(spark, data_dir, materialize=True))
+    return audits.calendar_gap_check(star(spark, data_dir, materialize=True, fact_columns=("date_sk",)))
 
 
 def product_versions_as_of_order_date(spark: SparkSession, data_dir: str) -> DataFrame:
