@@ -7,7 +7,7 @@ from starload.functions.dates import (
     iso_weekday,
     utc_date,
 )
-from starload.functions.keys import surrogate_key, version_key, version_price_text
+from starload.functions.keys import key_text, packed_key, surrogate_key, version_key, version_price_text
 from starload.functions.parsing import (
     parse_date,
     parse_decimal,
@@ -22,6 +22,8 @@ __all__ = [
     "date_key",
     "iso_weekday",
     "utc_date",
+    "key_text",
+    "packed_key",
     "surrogate_key",
     "version_key",
     "version_price_text",

@@ -26,6 +26,16 @@ def surrogate_key(natural_key: Column | str) -> Column:
     return F.md5(_col(natural_key).cast("string"))
 
 
+def packed_key(key: Column | str) -> Column:
+    """The 16 bytes that a key's text stands for: half the size, for rows that are shuffled."""
+    return F.unhex(_col(key))
+
+
+def key_text(packed: Column | str) -> Column:
+    """Inverse of :func:`packed_key`."""
+    return F.lower(F.hex(_col(packed)))
+
+
 def _escaped(c: Column) -> Column:
     # Backslash first, so the escapes added for the separator are not doubled.
     text = F.replace(F.replace(c, F.lit("\\"), F.lit("\\\\")), F.lit(FIELD_SEPARATOR), F.lit("\\" + FIELD_SEPARATOR))

@@ -34,7 +34,7 @@ def restate_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_revenue_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross amount on every calendar day, zero-filled, with a running total."""
-    return reports.daily_revenue_filled(star(spark, data_dir, materialize=True))
+    return reports.daily_revenue_filled(star(spark, data_dir, materialize=True, fact_columns=("date_sk", "product_sk", "quantity")))
 
 
 def monthly_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,8 @@ def user_geography(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wide_order_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact row with user, product version and calendar attributes."""
-    return reports.wide_order_view(star(spark, data_dir, materialize=True))
+    columns = ("date_sk", "user_sk", "product_sk", "order_id", "discount", "quantity")
+    return reports.wide_order_view(star(spark, data_dir, materialize=True, fact_columns=columns))
 
 
 def users_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from starload.functions.dates import date_key
+from starload.functions.keys import packed_key
 from starload.operators.periods import holds_at
 from starload.operators.topk import top_k, top_k_per_group
 from starload.plans.backfill import Star
@@ -206,10 +207,16 @@ def users_without_orders(star: Star) -> DataFrame:
 
 def wide_order_view(star: Star) -> DataFrame:
     """Each fact row with its user's, product version's and day's attributes."""
-    users = star.users.select("user_sk", "user_id", "city", "state")
-    products = star.products.select("product_sk", "product_id", "title", "category", "vendor", "price")
+    # All facts are shuffled twice here, with keys of half the size.
+    facts, users, products = (
+        df.withColumns({key: packed_key(key) for key in ("user_sk", "product_sk") if key in df.columns})
+        for df in (
+            star.facts, star.users.select("user_sk", "user_id", "city", "state"),
+            star.products.select("product_sk", "product_id", "title", "category", "vendor", "price"),
+        )
+    )
     days = star.calendar.select("date_sk", "date_", "year", "month", "day_of_week")
-    wide = star.facts.join(users, "user_sk", "left").join(products, "product_sk", "left").join(days, "date_sk", "left")
+    wide = facts.join(users, "user_sk", "left").join(products, "product_sk", "left").join(days, "date_sk", "left")
     return wide.select(
         "order_id", "date_", "year", "month", "day_of_week", "user_id", "city", "state", "product_id", "title",
         "category", "vendor", "price", "quantity", "discount",

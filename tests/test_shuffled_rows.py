@@ -3,8 +3,11 @@
 All rows are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from helpers import feeds, order, product, user
+from helpers import feeds, order, product, rows, user
+from starload.functions import key_text, packed_key, surrogate_key
+from starload.plans import reports
 from starload.plans.backfill import backfill_star
 
 B0, B1 = "2024-01-01", "2024-04-01"
@@ -30,3 +33,15 @@ def below_joins(df) -> str:
 def test_order_keys_are_made_after_the_lookups(drops):
     _, star = backfill_star(drops, [B0, B1])
     assert "md5(cast(id" not in below_joins(star.facts)
+
+
+def test_packed_keys_keep_their_text(spark):
+    keys = spark.range(5).select(surrogate_key("id").alias("k"))
+    assert keys.where((key_text(packed_key("k")) == F.col("k")) & (F.length(packed_key("k")) == 16)).count() == 5
+
+
+def test_wide_view_joins_packed_keys(drops):
+    _, star = backfill_star(drops, [B0, B1])
+    wide = reports.wide_order_view(star)
+    assert "unhex" in plan(wide)
+    assert rows(wide, "order_id", "user_id", "price") == [(1, 1, 10), (2, 2, 10), (2, 2, 10), (3, 1, 10), (3, 1, 12)]
