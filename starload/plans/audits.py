@@ -11,23 +11,26 @@ from pyspark.sql import functions as F
 from starload.functions import date_from_key
 from starload.operators.scd import scd1_merge, scd2_merge
 from starload.plans.backfill import Star
+from starload.session import new_work_dir
 from starload.sources.schemas import DIM_PRODUCTS, DIM_USERS, columns
 
 
+def _orphans(facts: DataFrame, dimension: DataFrame, key: str, name: str) -> DataFrame:
+    """Facts whose ``key`` isn't in the dimension.
+
+    Distinct keys are looked up first, and those not found are stored. As there are none or few
+    as a rule, Spark then sends them to the facts instead of shuffling all facts."""
+    path = new_work_dir(facts.sparkSession, "missing-keys")
+    facts.select(F.col(key).alias("_key")).distinct().join(dimension, F.col("_key") == F.col(key), "left_anti").write.parquet(path)
+    missing = facts.sparkSession.read.schema(facts.select(F.col(key).alias("_key")).schema).parquet(path)
+    return facts.join(missing, F.col(key).eqNullSafe(F.col("_key")), "left_semi").select("order_sk", F.lit(name).alias("missing"))
+
+
 def orphan_fact_check(star: Star) -> DataFrame:
     """Fact rows whose user, product version or (non-NULL) date has no dimension row."""
-    facts = star.facts
-    user = facts.join(star.users.select("user_sk"), "user_sk", "left_anti").select(
-        "order_sk", F.lit("user").alias("missing")
-    )
-    product = facts.join(star.products.select("product_sk"), "product_sk", "left_anti").select(
-        "order_sk", F.lit("product").alias("missing")
-    )
-    date = (
-        facts.where(F.col("date_sk").isNotNull())
-        .join(star.calendar.select("date_sk"), "date_sk", "left_anti")
-        .select("order_sk", F.lit("date").alias("missing"))
-    )
+    user = _orphans(star.facts, star.users.select("user_sk"), "user_sk", "user")
+    product = _orphans(star.facts, star.products.select("product_sk"), "product_sk", "product")
+    date = _orphans(star.facts.where(F.col("date_sk").isNotNull()), star.calendar.select("date_sk"), "date_sk", "date")
     return user.unionByName(product).unionByName(date)
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from helpers import feeds, order, product, rows, user
 from starload.functions import key_text, packed_key, surrogate_key
-from starload.plans import reports
-from starload.plans.backfill import backfill_star
+from starload.plans import audits, reports
+from starload.plans.backfill import Star, backfill_star
 
 B0, B1 = "2024-01-01", "2024-04-01"
 
@@ -45,3 +45,11 @@ def test_wide_view_joins_packed_keys(drops):
     wide = reports.wide_order_view(star)
     assert "unhex" in plan(wide)
     assert rows(wide, "order_id", "user_id", "price") == [(1, 1, 10), (2, 2, 10), (2, 2, 10), (3, 1, 10), (3, 1, 12)]
+
+
+def test_orphans_are_found_by_their_distinct_keys(spark, drops):
+    _, star = backfill_star(drops, [B0, B1])
+    broken = Star(star.users.where("user_id <> 2"), star.products, star.facts, star.calendar.where("false"))
+    found = audits.orphan_fact_check(broken)
+    assert "missing-keys" in " ".join(found.inputFiles())
+    assert [r["count"] for r in found.groupBy("missing").count().orderBy("missing").collect()] == [5, 2]
