@@ -39,19 +39,27 @@ def late_orders_report(orders: DataFrame) -> DataFrame:
     )
 
 
+def repeated_lines(orders: DataFrame) -> DataFrame:
+    """The lines of order ids that come on several lines.
+
+    Most ids come once. Counting bare ids first takes little memory, where grouping whole lines
+    would hold nearly every line of a task at once."""
+    again = orders.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(F.col("id").alias("_id"))
+    return orders.join(again, F.col("id").eqNullSafe(F.col("_id")), "left_semi")
+
+
 def repeated_order_ids(orders: DataFrame) -> DataFrame:
     """Order ids delivered on several lines: lines, batches and distinct contents.
 
     Contents compare exactly, with NULL equal to NULL (a struct of the fields)."""
     content = F.struct(*ORDER_CONTENT)
     return (
-        orders.groupBy("id")
+        repeated_lines(orders).groupBy("id")
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.countDistinct("batch_id").alias("batches"),
             F.countDistinct(content).alias("variants"),
         )
-        .where(F.col("lines") >= 2)
         .select(F.col("id").alias("order_id"), "lines", "batches", "variants")
     )
 

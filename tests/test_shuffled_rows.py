@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from helpers import feeds, order, product, rows, user
 from starload.functions import key_text, packed_key, surrogate_key
-from starload.plans import audits, reports
+from starload.plans import audits, feed_audit, reports
 from starload.plans.backfill import Star, backfill_star
 
 B0, B1 = "2024-01-01", "2024-04-01"
@@ -30,6 +30,10 @@ def below_joins(df) -> str:
     return text[text.index("Join "):]
 
 
+def test_lines_of_repeated_ids(drops):
+    assert rows(feed_audit.repeated_lines(drops.orders), "id", "batch_id") == [(2, B0), (2, B0), (3, B0), (3, B1)]
+
+
 def test_order_keys_are_made_after_the_lookups(drops):
     _, star = backfill_star(drops, [B0, B1])
     assert "md5(cast(id" not in below_joins(star.facts)
