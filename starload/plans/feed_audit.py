@@ -66,15 +66,12 @@ def repeated_order_ids(orders: DataFrame) -> DataFrame:
 
 def duplicate_feed_lines(orders: DataFrame) -> DataFrame:
     """Per orders file with exact repeats: its lines and the copies a deduplicating
-    reader would drop. Both steps aggregate map-side, so a huge file is never gathered
-    in one task."""
-    per_line = orders.groupBy(*orders.columns).agg(F.count(F.lit(1)).alias("copies"))
-    per_file = per_line.groupBy("file_path").agg(
-        F.sum("copies").cast("long").alias("lines"), F.count(F.lit(1)).alias("distinct_lines")
-    )
-    return per_file.select(
-        "file_path", "lines", (F.col("lines") - F.col("distinct_lines")).cast("long").alias("extra_copies")
-    ).where(F.col("extra_copies") > 0)
+    reader would drop. Only lines whose id comes again are compared whole. All steps
+    aggregate map-side, so a huge file is never gathered in one task."""
+    copies = repeated_lines(orders).groupBy(*orders.columns).agg((F.count(F.lit(1)) - 1).alias("extra")).where("extra > 0")
+    extra = copies.groupBy(F.col("file_path").alias("_file")).agg(F.sum("extra").cast("long").alias("extra_copies"))
+    per_file = orders.groupBy("file_path").agg(F.count(F.lit(1)).alias("lines"))
+    return per_file.join(extra, F.col("file_path").eqNullSafe(F.col("_file"))).select("file_path", "lines", "extra_copies")
 
 
 def order_quarantine(orders: DataFrame) -> DataFrame:

@@ -34,6 +34,13 @@ def test_lines_of_repeated_ids(drops):
     assert rows(feed_audit.repeated_lines(drops.orders), "id", "batch_id") == [(2, B0), (2, B0), (3, B0), (3, B1)]
 
 
+def test_repeated_ids_and_copies_group_only_lines_that_come_again(drops):
+    for report in (feed_audit.repeated_order_ids(drops.orders), feed_audit.duplicate_feed_lines(drops.orders)):
+        assert "Join LeftSemi" in plan(report)
+    assert rows(feed_audit.repeated_order_ids(drops.orders), "order_id", "lines", "batches", "variants") == [(2, 2, 1, 1), (3, 2, 2, 2)]
+    assert rows(feed_audit.duplicate_feed_lines(drops.orders), "lines", "extra_copies") == [(4, 1)]
+
+
 def test_order_keys_are_made_after_the_lookups(drops):
     _, star = backfill_star(drops, [B0, B1])
     assert "md5(cast(id" not in below_joins(star.facts)
