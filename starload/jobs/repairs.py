@@ -83,10 +83,8 @@ def collapse_repeated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = history.labels
     lines = f.orders.where(F.col("batch_id").between(labels[0], labels[-1]) if labels else F.lit(False))
     facts, conflicting = order_lines.collapsed_orders(history, lines)
-    work = new_work_dir(spark, "collapsed-orders")
-    conflicting.hint("rebalance").write.parquet(f"{work}/conflicting_orders")
-    facts.write.parquet(f"{work}/facts")
-    return read_table(spark, f"{work}/facts", facts.schema)
+    conflicting.hint("rebalance").write.parquet(f"{new_work_dir(spark, 'collapsed-orders')}/conflicting_orders")
+    return facts
 
 
 def erase_deleted_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from helpers import feeds, order, product, rows, user
 from starload.functions import key_text, packed_key, surrogate_key
-from starload.plans import audits, feed_audit, reports
+from starload.plans import audits, feed_audit, order_lines, reports
 from starload.plans.backfill import Star, backfill_star
 
 B0, B1 = "2024-01-01", "2024-04-01"
@@ -41,6 +41,14 @@ def test_repeated_ids_and_copies_group_only_lines_that_come_again(drops):
     assert rows(feed_audit.duplicate_feed_lines(drops.orders), "lines", "extra_copies") == [(4, 1)]
 
 
+def test_orders_on_one_line_are_not_compared(drops):
+    history, _ = backfill_star(drops, [B0, B1])
+    facts, conflicting = order_lines.collapsed_orders(history, drops.orders)
+    assert "Join LeftAnti" in plan(facts)
+    assert rows(facts, "order_id", "quantity", "batch_id", "lines") == [(1, 1, B0, 1), (2, 1, B0, 2), (3, 4, B1, 2)]
+    assert conflicting.count() == 0
+
+
 def test_order_keys_are_made_after_the_lookups(drops):
     _, star = backfill_star(drops, [B0, B1])
     assert "md5(cast(id" not in below_joins(star.facts)
