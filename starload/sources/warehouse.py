@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
+from starload.functions import key_text, packed_key, surrogate_key
 from starload.session import session_conf
 from starload.sources import schemas
 
@@ -44,6 +45,14 @@ ROWS_PER_FILE = 5_000_000
 KEY_COMPRESSION = "zstd"
 
 
+def _clustered(facts: DataFrame, *columns: str) -> DataFrame:
+    """``facts`` rebalanced by ``columns``. Keys are MD5 texts, most of what a fact takes: the
+    order's is made again from its id, and the others travel in half the size."""
+    packed = facts.drop("order_sk").withColumns({key: packed_key(key) for key in ("user_sk", "product_sk")})
+    spread = packed.hint("rebalance", *columns)
+    return spread.withColumns({"order_sk": surrogate_key("order_id"), **{key: key_text(key) for key in ("user_sk", "product_sk")}})
+
+
 def _with_batch(schema: StructType) -> StructType:
     return StructType(list(schema.fields) + [StructField("batch_id", StringType(), True)])
 
@@ -209,9 +218,9 @@ class Warehouse:
     def write_fact_history(self, facts: DataFrame) -> None:
         """Write the facts of many batches at once, each to its own folders by ``date_sk``."""
         columns = schemas.columns(_with_batch(schemas.FACT_ORDERS))
-        facts.select(*columns).hint("rebalance", "batch_id", "date_sk").write.mode("overwrite").partitionBy(
-            "batch_id", "date_sk"
-        ).parquet(self.path("fact_orders"))
+        _clustered(facts.select(*columns), "batch_id", "date_sk").select(*columns).write.mode("overwrite").option(
+            "compression", KEY_COMPRESSION
+        ).partitionBy("batch_id", "date_sk").parquet(self.path("fact_orders"))
 
     def write_log(self, row: dict, batch_id: str) -> None:
         """Replace the load report of ``batch_id``."""

@@ -9,6 +9,7 @@ from helpers import feeds, order, product, rows, user
 from starload.functions import key_text, packed_key, surrogate_key
 from starload.plans import audits, feed_audit, order_lines, reports
 from starload.plans.backfill import Star, backfill_star
+from starload.sources.warehouse import Warehouse
 
 B0, B1 = "2024-01-01", "2024-04-01"
 
@@ -59,6 +60,14 @@ def test_packed_keys_keep_their_text(spark):
     assert keys.where((key_text(packed_key("k")) == F.col("k")) & (F.length(packed_key("k")) == 16)).count() == 5
 
 
+def test_stored_facts_keep_their_keys_and_compress_them(spark, drops, scratch):
+    _, star = backfill_star(drops, [B0, B1])
+    wh = Warehouse(spark, scratch)
+    wh.write_fact_history(star.facts)
+    assert sorted(map(str, wh.facts_upto(B1).collect())) == sorted(map(str, star.facts.collect()))
+    assert all(".zstd." in path for path in wh.facts_upto(B1).inputFiles())
+
+
 def test_wide_view_joins_packed_keys(drops):
     _, star = backfill_star(drops, [B0, B1])
     wide = reports.wide_order_view(star)
