@@ -208,8 +208,8 @@ class Warehouse:
         the log gets its new rows."""
         revision = max((n for n, _ in self._late_revisions().values()), default=0) + 1
         root = f"{self.path('late_facts')}/revision={revision}"
-        kept = facts.select(*schemas.columns(schemas.LATE_FACTS))
-        kept.hint("rebalance", "batch_id").write.mode("overwrite").partitionBy("batch_id").parquet(root)
+        kept = _clustered(facts.select(*schemas.columns(schemas.LATE_FACTS)), "batch_id")
+        kept.write.mode("overwrite").option("compression", KEY_COMPRESSION).partitionBy("batch_id").parquet(root)
         written = self.spark.read.schema(schemas.LATE_FACTS).parquet(root).select("batch_id").distinct()
         filled = {r.batch_id for r in written.collect()}
         log = self.spark.createDataFrame([(b, revision, b in filled) for b in batches], schemas.LATE_REVISIONS)
