@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.functions import surrogate_key
 from starload.sources.schemas import FACT_ORDERS, columns
 
 # Reasons a line is dropped, in the order they are tested.
@@ -62,5 +63,7 @@ def classify_orders(orders: DataFrame, user_keys: DataFrame, product_keys: DataF
     unknown product."""
     users = user_keys.select("user_id", "user_sk", F.lit(True).alias("_user_found"))
     products = product_keys.select("product_id", "product_sk", F.lit(True).alias("_product_found"))
-    joined = orders.join(users, "user_id", "left").join(products, "product_id", "left")
-    return joined.withColumn("reason", drop_reason()).drop("_user_found", "_product_found")
+    # The order key is made from the id after the joins, so that its text isn't shuffled.
+    joined = orders.drop("order_sk").join(users, "user_id", "left").join(products, "product_id", "left")
+    keyed = joined.withColumn("order_sk", surrogate_key("order_id")).withColumn("reason", drop_reason())
+    return keyed.drop("_user_found", "_product_found")

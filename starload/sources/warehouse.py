@@ -169,11 +169,12 @@ class Warehouse:
         tasks while adaptive execution splits a very busy day across several. The
         smallest partition adaptive execution keeps is lowered for this write, so a
         small batch spread over hundreds of days is still written by many tasks."""
+        columns = schemas.columns(schemas.FACT_ORDERS)
         with session_conf(self.spark, **{"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB"}):
             (
-                df.select(*schemas.columns(schemas.FACT_ORDERS))
-                .hint("rebalance", "date_sk")
+                _clustered(df.select(*columns), "date_sk").select(*columns)
                 .write.mode("overwrite")
+                .option("compression", KEY_COMPRESSION)
                 .partitionBy("date_sk")
                 .parquet(self.batch_path("fact_orders", batch_id))
             )

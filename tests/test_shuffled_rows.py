@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from helpers import feeds, order, product, rows, user
 from starload.functions import key_text, packed_key, surrogate_key
+from starload.operators.facts import classify_orders
 from starload.plans import audits, feed_audit, order_lines, reports
 from starload.plans.backfill import Star, backfill_star
 from starload.sources.warehouse import Warehouse
@@ -55,6 +56,14 @@ def test_order_keys_are_made_after_the_lookups(drops):
     assert "md5(cast(id" not in below_joins(star.facts)
 
 
+def test_loader_lookup_makes_order_keys_last(spark):
+    lines = spark.range(3).select(F.col("id").alias("order_id"), F.lit(1).alias("user_id"), F.lit(2).alias("product_id"), surrogate_key("id").alias("order_sk"))
+    users, products = spark.createDataFrame([(1, "u")], "user_id int, user_sk string"), spark.createDataFrame([(2, "p")], "product_id int, product_sk string")
+    found = classify_orders(lines, users, products)
+    assert "md5" not in below_joins(found)
+    assert found.where(F.col("order_sk") == surrogate_key("order_id")).count() == 3
+
+
 def test_packed_keys_keep_their_text(spark):
     keys = spark.range(5).select(surrogate_key("id").alias("k"))
     assert keys.where((key_text(packed_key("k")) == F.col("k")) & (F.length(packed_key("k")) == 16)).count() == 5
