@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from helpers import feeds, order, product, rows, user
 from starload.functions import key_text, packed_key, surrogate_key
+from starload.jobs.loading import stored_feeds
 from starload.operators.facts import classify_orders
 from starload.plans import audits, feed_audit, order_lines, reports
 from starload.plans.backfill import Star, backfill_star
@@ -90,3 +91,9 @@ def test_orphans_are_found_by_their_distinct_keys(spark, drops):
     found = audits.orphan_fact_check(broken)
     assert "missing-keys" in " ".join(found.inputFiles())
     assert [r["count"] for r in found.groupBy("missing").count().orderBy("missing").collect()] == [5, 2]
+
+
+def test_landed_rows_are_parsed_once(spark, drops):
+    stored = stored_feeds(spark, drops)
+    assert all(path.endswith(".parquet") for path in stored.orders.inputFiles())
+    assert sorted(map(str, stored.orders.collect())) == sorted(map(str, drops.orders.collect()))
