@@ -4,8 +4,9 @@ The overlaps of all pairs are the product of the document-by-shingle matrix with
 transpose. It is never computed whole. For a pair at or above the threshold, sizes bound
 the overlap from below. So such a pair also overlaps in the rarest part of either set (a
 fifth and one more, at 0.8), and only that part's columns are multiplied. Pairs whose
-count there plus all that the rest could add stays below the bound are dropped; the
-others are counted exactly.
+count there plus all that the rest could add stays below the bound are dropped, and so
+are those whose sketches, small bitmaps of each set, differ too much. The others are
+counted exactly.
 
 Documents with equal sets stand as one throughout. A large group of near copies shares
 many columns, and all its pairs would be many. So each column first links its members to
@@ -99,9 +100,26 @@ def _frequencies(surveyed: DataFrame) -> np.ndarray:
     return counters
 
 
+_SKETCH = 8  # 64-bit words of a sketch
+
+
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of the set's shingles falls into each of 512 bins. Every bin in
+    which two sets differ takes a shingle that only one of them has."""
+    odd = np.bincount((shingles >> np.uint64(55)).astype(np.int64), minlength=64 * _SKETCH) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def _alike(x: str, y: str, percent: int) -> Column:
+    """Whether two sets, by their sizes and sketches, could reach the threshold. Those with
+    the prefixes ``x`` and ``y`` that differ in too many bins can't."""
+    bins = sum((F.bit_count(F.col(f"{x}sketch")[i].bitwiseXOR(F.col(f"{y}sketch")[i])) for i in range(_SKETCH)), F.lit(0))
+    return (100 + percent) * bins <= (100 - percent) * (F.col(f"{x}size") + F.col(f"{y}size"))
+
+
 def _rarest(width: int, percent: int, frequencies: np.ndarray):
-    """Each set's rarest shingles, enough to meet those of any set similar to it. Any one
-    order of all shingles gives whole results; their frequencies make it a cheap one."""
+    """Each set's sketch and its rarest shingles, enough to meet those of any set similar to it.
+    Any one order of all shingles gives whole results; their frequencies make it a cheap one."""
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in _parts(whole)):
@@ -114,8 +132,8 @@ def _rarest(width: int, percent: int, frequencies: np.ndarray):
             flat = pa.array(np.concatenate([*columns, np.empty(0, np.int64)]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(sets), pa.int64()), pa.array([s.size for s in sets.values()], pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)],
-                names=["set_id", "size", "shingles"],
+                 pa.array([_sketch(s) for s in sets.values()], pa.list_(pa.int64())), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)],
+                names=["set_id", "size", "sketch", "shingles"],
             )
 
     return rarest
@@ -158,13 +176,18 @@ def _both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
     return pairs
 
 
+_LONG = 700  # shingles from which a set fills its sketch too much to tell it from others
+
+
 def _possible(pairs: DataFrame, held: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose shared rare shingles, with all others of the larger set, could reach
-    the least overlap that their sizes demand."""
+    """The pairs that could reach the threshold by their sketches and, for long sets, by the
+    rare shingles they share with all others of the larger set."""
     shared = F.size(F.array_intersect("a_columns", "b_columns"))
     most = shared + F.ceil(percent * F.greatest("a_size", "b_size") / 100) - 1
     reached = (100 + percent) * most >= percent * (F.col("a_size") + F.col("b_size"))
-    return _both(pairs, held, "size", "columns").where(reached & _near("a_size", "b_size", percent)).select("a", "b")
+    counted = (F.least("a_size", "b_size") < _LONG) | reached
+    pairs = _both(pairs, held, "size", "sketch", "columns")
+    return pairs.where(_near("a_size", "b_size", percent) & _alike("a_", "b_", percent) & counted).select("a", "b")
 
 
 def _near(x: str, y: str, percent: int) -> Column:
@@ -189,18 +212,18 @@ def _similar(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> Dat
     return _both(pairs, _sets_in(pairs, docs, width), "shingles").where(reached).select("a", "b")
 
 
-_FEW = 1  # pairs for each member of a column that are compared without further ado
+_FEW = 16  # pairs for each member of a column whose sketches are compared without further ado
 
 
-def _apart(members: DataFrame, parts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The columns' members with their component and that of the column's anchor, and those,
-    with the prefix ``o_``, where the two differ."""
+def _mixed(members: DataFrame, parts: DataFrame) -> DataFrame:
+    """The members of columns that hold more than one component, each with its own component,
+    ``part``, and that of the column's anchor, ``main``. Other columns have no more to link."""
     part = parts.select(F.col("node").alias("set_id"), "component")
-    anchor_part = parts.select(F.col("node").alias("anchor"), F.col("component").alias("main"))
-    placed = members.join(part, "set_id", "left").join(anchor_part, "anchor", "left")
-    entry = ("set_id", "size", "before", "reach")
-    placed = stored(placed.select("shingle", *entry, F.coalesce("component", "set_id").alias("part"), F.coalesce("main", "anchor").alias("main")), "placed-members")
-    return placed, placed.where("part != main").select("shingle", *(F.col(c).alias(f"o_{c}") for c in (*entry, "part")))
+    placed = members.drop("part", "main").join(part, "set_id", "left")
+    placed = stored(placed.withColumn("part", F.coalesce("component", "set_id")).drop("component"), "placed-members")
+    main = F.max(F.when(F.col("is_anchor"), F.col("part"))).alias("main")
+    mixed = placed.groupBy("shingle").agg(F.min("part").alias("least"), F.max("part").alias("most"), main)
+    return placed.join(mixed.where("least != most").select("shingle", "main"), "shingle")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
@@ -216,48 +239,60 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     surveyed = stored(docs.select("doc_id", "text").mapInArrow(_survey(width), fields), "shingle-sets")
     documents = surveyed.where("chunk IS NULL").select("doc_id", "n_shingles", "set_id")
     rarest = _rarest(width, percent, _frequencies(surveyed))
-    rare = stored(docs.select("text").mapInArrow(rarest, "set_id long, size long, shingles array<long>"), "rare-shingles")
+    rare = stored(docs.select("text").mapInArrow(rarest, "set_id long, size long, sketch array<long>, shingles array<long>"), "rare-shingles")
 
     # Columns with two entries or more, and the sets in them.
     entries = rare.select("set_id", "size", F.posexplode("shingles").alias("place", "shingle"))
     columns = stored(entries.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle"), "columns")
     shared = entries.join(columns, "shingle").distinct()
     # before: shingles ahead of this one that another set could share; reach: it and all after.
-    ahead = F.row_number().over(Window.partitionBy("set_id").orderBy("place")) - 1
-    shared = stored(shared.select("shingle", "set_id", "size", ahead.alias("before"), (F.col("size") - F.col("place")).alias("reach")), "shared-columns")
     # An edited copy has shingles of its own among its rarest, the text it was made from has
-    # none. So the set with the largest part of them shared makes the best anchor.
-    held = stored(shared.groupBy("set_id").agg(F.first("size").alias("size"), F.collect_list("shingle").alias("columns")), "held-columns")
-    weights = held.select("set_id", (F.size("columns") / F.col("size")).alias("weight"))
-    anchors = shared.join(weights, "set_id").groupBy("shingle").agg(F.max(F.struct("weight", "set_id", "size", "before", "reach")).alias("best"))
+    # none. So the set with the largest part of them shared, its weight, makes the best anchor.
+    of_set = Window.partitionBy("set_id")
+    ahead = F.row_number().over(of_set.orderBy("place")) - 1
+    weight = (F.count("*").over(of_set) / F.col("size")).cast("float")
+    shared = stored(
+        shared.select("shingle", "set_id", "size", ahead.alias("before"), (F.col("size") - F.col("place")).alias("reach"), weight.alias("weight")),
+        "shared-columns",
+    )
+    long_sets = shared.where(F.col("size") >= _LONG).groupBy("set_id").agg(F.collect_list("shingle").alias("columns"))
+    held = stored(rare.select("set_id", "size", "sketch").dropDuplicates(["set_id"]).join(long_sets, "set_id", "left"), "sketches")
+    anchors = shared.groupBy("shingle").agg(F.max(F.struct("weight", "set_id", "size", "before", "reach")).alias("best"))
     anchors = anchors.select("shingle", F.col("best.set_id").alias("anchor"), *(F.col(f"best.{c}").alias(f"anchor_{c}") for c in ("size", "before", "reach")))
-    members = stored(shared.join(stored(anchors, "anchors"), "shingle"), "members")
+    linked = shared.drop("weight").join(anchors, "shingle").withColumn("to_anchor", _open("anchor_", percent))
+    linked = stored(linked.drop("anchor_size", "anchor_before", "anchor_reach"), "members")
 
-    anchored = members.where((F.col("set_id") != F.col("anchor")) & _open("anchor_", percent)).select(F.col("set_id").alias("a"), F.col("anchor").alias("b")).distinct()
+    anchored = linked.where(F.col("to_anchor") & (F.col("set_id") != F.col("anchor"))).select(F.col("set_id").alias("a"), F.col("anchor").alias("b")).distinct()
     anchored = stored(_possible(anchored, held, percent), "anchor-pairs")
     parts = stored(connected_components(_similar(anchored, docs, width, percent)), "anchor-components")
 
     # Members of a column that are still apart from its anchor's component. Comparing all of them
     # with the whole column would take many pairs in a large group of near copies, so first one
     # of them is compared, again and again, for as long as that halves the pairs that remain.
+    entry = ("set_id", "size", "before", "reach")
+    members = _mixed(linked.select("shingle", *entry, (F.col("set_id") == F.col("anchor")).alias("is_anchor")), parts)
+    members = stored(members.join(held.select("set_id", "sketch"), "set_id"), "mixed-members")
     before = math.inf
     while True:
-        placed, outside = _apart(members, parts)
+        outside = members.where("part != main").select("shingle", *(F.col(c).alias(f"o_{c}") for c in (*entry, "sketch", "part")))
         n, left = F.count("*").alias("n"), outside.groupBy("shingle").count()
-        remain = placed.groupBy("shingle").agg(n).join(left, "shingle").agg(F.sum(F.col("n") * F.col("count"))).first()[0] or 0
-        every = remain <= _FEW * members.count() or 2 * remain > before
+        remain = members.groupBy("shingle").agg(n).join(left, "shingle").agg(F.sum(F.col("n") * F.col("count"))).first()[0] or 0
+        if not remain:
+            break
+        every = remain <= _FEW * linked.count() or 2 * remain > before
         if not every:
-            chosen = outside.groupBy("shingle").agg(F.max(F.struct("o_set_id", "o_size", "o_before", "o_reach", "o_part")).alias("one"))
+            chosen = outside.groupBy("shingle").agg(F.max(F.struct("o_set_id", "o_size", "o_before", "o_reach", "o_sketch", "o_part")).alias("one"))
             outside = stored(chosen.select("shingle", "one.*"), "tried-members")
-        apart = (F.col("part") != F.col("o_part")) & _open("o_", percent)
+        apart = (F.col("part") != F.col("o_part")) & _open("o_", percent) & _alike("", "o_", percent)
         once = (F.col("part") == F.col("main")) | (F.col("set_id") > F.col("o_set_id")) if every else F.lit(True)
-        pairs = placed.join(outside, "shingle").where(apart & once)
+        pairs = members.join(outside, "shingle").where(apart & once)
         pairs = pairs.select(F.least("set_id", "o_set_id").alias("a"), F.greatest("set_id", "o_set_id").alias("b")).distinct()
         more = _similar(stored(_possible(pairs, held, percent), "pairs"), docs, width, percent)
         links = parts.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more)
         parts, before = stored(connected_components(links), "components"), remain
         if every:
             break
+        members = stored(_mixed(members, parts), "mixed-members")
 
     firsts = documents.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("first"))
     named = stored(firsts.join(parts.withColumnRenamed("node", "set_id"), "set_id", "left"), "named-sets")

@@ -212,6 +212,26 @@ def test_near_duplicates_match_all_pairs(spark, few, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_sketches_drop_only_pairs_below_the_threshold(spark):
+    rng = np.random.default_rng(3)
+    base = rng.integers(0, 1 << 63, 200, dtype=np.uint64)
+    rows = []
+    for changed in range(0, 101, 2):
+        other = np.concatenate((base[changed:], rng.integers(0, 1 << 63, changed, dtype=np.uint64)))
+        rows.append((changed, 200, ngram_join._sketch(base).tolist(), 200, ngram_join._sketch(other).tolist()))
+    pairs = spark.createDataFrame(rows, "changed int, a_size long, a_sketch array<long>, b_size long, b_sketch array<long>")
+    kept = {r.changed for r in pairs.where(ngram_join._alike("a_", "b_", 80)).collect()}
+    assert kept >= {c for c in range(0, 101, 2) if 100 * (200 - c) >= 80 * (200 + c)}
+    assert max(kept) < 40  # a similarity of two thirds
+
+
+def test_columns_of_one_component_are_not_compared_again(spark):
+    members = spark.createDataFrame([(7, 1, True), (7, 2, False), (8, 1, True), (8, 3, False)], "shingle long, set_id long, is_anchor boolean")
+    parts = spark.createDataFrame([(1, 1), (2, 1)], "node long, component long")
+    rows = ngram_join._mixed(members, parts).select("shingle", "set_id", "part", "main").collect()
+    assert sorted(map(tuple, rows)) == [(8, 1, 1, 1), (8, 3, 3, 1)]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 130)] + [(200, 200), (5, 3)]
     rows = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
