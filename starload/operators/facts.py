@@ -61,9 +61,20 @@ def classify_orders(orders: DataFrame, user_keys: DataFrame, product_keys: DataF
 
     The first failing test names the reason: NULL user, unknown user, NULL product,
     unknown product."""
-    users = user_keys.select("user_id", "user_sk", F.lit(True).alias("_user_found"))
+    return made_keys(looked_up_orders(orders, user_keys, product_keys))
+
+
+def looked_up_orders(orders: DataFrame, user_keys: DataFrame, product_keys: DataFrame) -> DataFrame:
+    """:func:`classify_orders` without the keys that :func:`made_keys` adds. They are most of what
+    a line takes, so lines are shuffled and stored without them."""
+    users = user_keys.select("user_id", F.lit(True).alias("_user_found"))
     products = product_keys.select("product_id", "product_sk", F.lit(True).alias("_product_found"))
-    # The order key is made from the id after the joins, so that its text isn't shuffled.
     joined = orders.drop("order_sk").join(users, "user_id", "left").join(products, "product_id", "left")
-    keyed = joined.withColumn("order_sk", surrogate_key("order_id")).withColumn("reason", drop_reason())
-    return keyed.drop("_user_found", "_product_found")
+    return joined.withColumn("reason", drop_reason()).drop("_user_found", "_product_found")
+
+
+def made_keys(looked_up: DataFrame) -> DataFrame:
+    """Looked-up lines with ``order_sk`` and ``user_sk``, the hashes of their ids. A line without
+    a known user has no ``user_sk``."""
+    no_user = F.coalesce(F.col("reason").isin(*DROP_REASONS[:2]), F.lit(False))
+    return looked_up.withColumns({"order_sk": surrogate_key("order_id"), "user_sk": F.when(~no_user, surrogate_key("user_id"))})
