@@ -21,7 +21,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from starload.operators.calendar import calendar_between, calendar_days
 from starload.operators.conform import conform_orders, conform_products, conform_users
-from starload.operators.facts import classify_orders, current_versions, fact_rows, key_map
+from starload.operators.facts import current_versions, fact_rows, key_map, looked_up_orders, made_keys
 from starload.operators.scd import scd1_merge, scd2_merge
 from starload.plans.batches import batch_plan, snapshot_checks
 from starload.plans.landing import pick_next_batch
@@ -152,11 +152,12 @@ class Loader:
         lines = conform_orders(batch.orders, keep_file=True)
         if self.retry_dropped:
             lines = lines.unionByName(wh.retry_queue_at(state))
-        classified = classify_orders(
+        looked_up = looked_up_orders(
             lines,
             key_map(users_now, "user_sk", "user_id"),
             key_map(current_versions(products_now), "product_sk", "product_id"),
         ).persist(StorageLevel.MEMORY_AND_DISK)
+        classified = made_keys(looked_up)
         try:
             resolved, own = F.col("reason").isNull(), F.col("batch_id") == F.lit(batch_id)
             stats = classified.agg(
@@ -165,7 +166,7 @@ class Loader:
                 F.min(F.when(resolved, F.col("date_sk"))).alias("min_dt"),
                 F.max(F.when(resolved, F.col("date_sk"))).alias("max_dt"),
             ).first()
-            wh.write_facts(fact_rows(classified.where(resolved & own)), batch_id)
+            wh.write_facts(fact_rows(classified.where(resolved & own), keep=("user_id",)), batch_id)
             wh.write_dropped(
                 classified.where(~resolved & own).select(*[f.name for f in DROPPED_SCHEMA.fields]), batch_id
             )
@@ -175,7 +176,7 @@ class Loader:
                 waiting = classified.where(~resolved & F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
                 wh.write_recovered(recovered.withColumnRenamed("batch_id", "order_batch"), waiting, batch_id)
         finally:
-            classified.unpersist()
+            looked_up.unpersist()
         return stats.asDict()
 
     def mark(self) -> str | None:

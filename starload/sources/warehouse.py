@@ -46,11 +46,18 @@ KEY_COMPRESSION = "zstd"
 
 
 def _clustered(facts: DataFrame, *columns: str) -> DataFrame:
-    """``facts`` rebalanced by ``columns``. Keys are MD5 texts, most of what a fact takes: the
-    order's is made again from its id, and the others travel in half the size."""
-    packed = facts.drop("order_sk").withColumns({key: packed_key(key) for key in ("user_sk", "product_sk")})
-    spread = packed.hint("rebalance", *columns)
-    return spread.withColumns({"order_sk": surrogate_key("order_id"), **{key: key_text(key) for key in ("user_sk", "product_sk")}})
+    """``facts`` rebalanced by ``columns``. Keys are MD5 texts, most of what a fact takes: those of
+    the order and, where ``facts`` have its id, of the user are made again from the ids. The others
+    travel in half the size."""
+    made = {"order_sk": "order_id", **({"user_sk": "user_id"} if "user_id" in facts.columns else {})}
+    texts = [key for key in ("user_sk", "product_sk") if key not in made]
+    spread = facts.drop(*made).withColumns({key: packed_key(key) for key in texts}).hint("rebalance", *columns)
+    return spread.withColumns({**{key: surrogate_key(of) for key, of in made.items()}, **{key: key_text(key) for key in texts}})
+
+
+def _with_user(facts: DataFrame, columns: list[str]) -> DataFrame:
+    """``facts`` with these columns, and the user's id if they have it."""
+    return facts.select(*columns, *(["user_id"] if "user_id" in facts.columns else []))
 
 
 def _with_batch(schema: StructType) -> StructType:
@@ -168,11 +175,12 @@ class Warehouse:
         Rows are clustered by date_sk with a rebalance, so a day is written by few
         tasks while adaptive execution splits a very busy day across several. The
         smallest partition adaptive execution keeps is lowered for this write, so a
-        small batch spread over hundreds of days is still written by many tasks."""
+        small batch spread over hundreds of days is still written by many tasks. With a
+        ``user_id`` besides the table's columns, less is shuffled."""
         columns = schemas.columns(schemas.FACT_ORDERS)
         with session_conf(self.spark, **{"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64KB"}):
             (
-                _clustered(df.select(*columns), "date_sk").select(*columns)
+                _clustered(_with_user(df, columns), "date_sk").select(*columns)
                 .write.mode("overwrite")
                 .option("compression", KEY_COMPRESSION)
                 .partitionBy("date_sk")
@@ -217,9 +225,10 @@ class Warehouse:
         log.coalesce(1).write.mode("append").parquet(self.path("late_revisions"))
 
     def write_fact_history(self, facts: DataFrame) -> None:
-        """Write the facts of many batches at once, each to its own folders by ``date_sk``."""
+        """Write the facts of many batches at once, each to its own folders by ``date_sk``. With a
+        ``user_id`` besides the table's columns, less is shuffled."""
         columns = schemas.columns(_with_batch(schemas.FACT_ORDERS))
-        _clustered(facts.select(*columns), "batch_id", "date_sk").select(*columns).write.mode("overwrite").option(
+        _clustered(_with_user(facts, columns), "batch_id", "date_sk").select(*columns).write.mode("overwrite").option(
             "compression", KEY_COMPRESSION
         ).partitionBy("batch_id", "date_sk").parquet(self.path("fact_orders"))
 
