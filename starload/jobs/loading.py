@@ -194,7 +194,7 @@ def load_setting_aside(spark: SparkSession, f: Feeds) -> tuple[DataFrame, DataFr
         rejected = read_table(spark, f"{root}/rejected_{name}", faulty.schema)
         aside.append(rejected.select(F.lit(name).alias("feed"), "batch_id", "id", "reason"))
     wh = Warehouse(spark, new_work_dir(spark, "warehouse"))
-    history, star = backfill_star(Feeds(**clean, orders=f.orders), complete_batches(f))
+    history, star = backfill_star(Feeds(**clean, orders=f.orders), complete_batches(f), keep=("batch_id", "user_id"))
     if history.labels:
         store_star(wh, history, star)
     return wh.facts_upto(wh.mark()), aside[0].unionByName(aside[1])

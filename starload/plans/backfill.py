@@ -92,12 +92,16 @@ def resolved_facts(
     return fact_rows(found.withColumn("user_sk", surrogate_key("user_id")), keep=keep)
 
 
-def backfill_star(feeds: Feeds, labels: list[str] | None = None) -> tuple[History, Star]:
-    """History and star of the loadable batches (or of ``labels``, ascending)."""
+def backfill_star(
+    feeds: Feeds, labels: list[str] | None = None, keep: tuple[str, ...] = ("batch_id",)
+) -> tuple[History, Star]:
+    """History and star of the loadable batches (or of ``labels``, ascending).
+
+    ``keep`` names the columns of the order lines that the facts have besides their own."""
     if labels is None:
         labels = loadable_batches(feeds)
     history = build_history(feeds, labels)
-    facts = resolved_facts(history, loadable_orders(feeds, labels))
+    facts = resolved_facts(history, loadable_orders(feeds, labels), keep=keep)
     star = Star(
         users=history.user_dimension(),
         products=history.product_dimension(),
@@ -109,7 +113,9 @@ def backfill_star(feeds: Feeds, labels: list[str] | None = None) -> tuple[Histor
 
 def store_star(warehouse: Warehouse, history: History, star: Star) -> None:
     """Write a rebuilt star into a new warehouse, as if its batches had been loaded one by one,
-    and commit the last of them. Only the dimension states of that batch are kept."""
+    and commit the last of them. Only the dimension states of that batch are kept.
+
+    Facts that also have their ``user_id`` are stored with less to shuffle."""
     last = history.labels[-1]
     warehouse.write_users(star.users, last)
     warehouse.write_products(star.products, last)

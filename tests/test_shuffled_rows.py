@@ -11,7 +11,7 @@ from starload.jobs.loading import stored_feeds
 from starload.operators.facts import classify_orders
 from starload.plans import audits, feed_audit, order_lines, reports
 from starload.plans.backfill import Star, backfill_star
-from starload.sources.warehouse import Warehouse
+from starload.sources.warehouse import Warehouse, _clustered
 
 B0, B1 = "2024-01-01", "2024-04-01"
 
@@ -65,6 +65,18 @@ def test_loader_lookup_makes_order_keys_last(spark):
     assert found.where(F.col("order_sk") == surrogate_key("order_id")).count() == 3
 
 
+def test_loader_lookup_makes_user_keys_last(spark):
+    lines = spark.createDataFrame([(1, 1, 2), (2, 9, 2), (3, None, 2), (4, 1, 8)], "order_id long, user_id long, product_id long")
+    users = spark.createDataFrame([(1,)], "user_id long").withColumn("user_sk", surrogate_key("user_id"))
+    products = spark.createDataFrame([(2, "p")], "product_id long, product_sk string")
+    found = classify_orders(lines, users, products)
+    assert "user_sk" not in below_joins(found)
+    key = users.first().user_sk
+    assert rows(found.na.fill("-"), "order_id", "user_sk", "product_sk", "reason") == [
+        (1, key, "p", "-"), (2, "-", "p", "unknown_user"), (3, "-", "p", "null_user"), (4, key, "-", "unknown_product")
+    ]
+
+
 def test_packed_keys_keep_their_text(spark):
     keys = spark.range(5).select(surrogate_key("id").alias("k"))
     assert keys.where((key_text(packed_key("k")) == F.col("k")) & (F.length(packed_key("k")) == 16)).count() == 5
@@ -78,6 +90,14 @@ def test_stored_facts_keep_their_keys_and_compress_them(spark, drops, scratch):
     assert all(".zstd." in path for path in wh.facts_upto(B1).inputFiles())
 
 
+def test_facts_with_user_ids_are_stored_without_shuffling_user_keys(drops):
+    _, star = backfill_star(drops, [B0, B1], keep=("batch_id", "user_id"))
+    stored = _clustered(star.facts, "batch_id")
+    text = plan(stored)
+    assert "md5(cast(user_id" not in text[text.index("RebalancePartitions"):]
+    assert sorted(map(str, stored.select(star.facts.columns).collect())) == sorted(map(str, star.facts.collect()))
+
+
 def test_wide_view_joins_packed_keys(drops):
     _, star = backfill_star(drops, [B0, B1])
     wide = reports.wide_order_view(star)
