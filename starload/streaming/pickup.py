@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from starload.operators.conform import conform_orders
-from starload.operators.facts import classify_orders, current_versions, fact_rows, key_map
+from starload.operators.facts import current_versions, fact_rows, key_map, looked_up_orders, made_keys
 from starload.sources import schemas
 from starload.sources.feeds import read_csv_feed, with_label
 from starload.sources.warehouse import Warehouse
@@ -30,6 +30,9 @@ PICKED_UP = StructType(
     [*schemas.FACT_ORDERS.fields, *(StructField(c, StringType()) for c in ("batch_id", "file_path", "resolved_at_mark"))]
 )
 
+# Lines as they wait in the sink: without the order's key, which is made from its id once they load.
+WAITING = StructType([f for f in schemas.ORDER_LINES.fields if f.name != "order_sk"])
+
 
 def read_csv_orders(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Raw order lines of CSV files, by the names in each header."""
@@ -55,11 +58,11 @@ def start_order_pickup(
 
     def load(batch: DataFrame, epoch: int) -> None:
         paths = [r.path for r in batch.where("path IS NOT NULL").distinct().collect()]
-        lines = [conform_orders(read_orders(spark, paths), keep_file=True)] if paths else []
+        lines = [conform_orders(read_orders(spark, paths), keep_file=True).drop("order_sk")] if paths else []
         if epoch:
-            lines.append(spark.read.schema(schemas.ORDER_LINES).parquet(f"{sink_dir}/waiting/epoch={epoch - 1}"))
+            lines.append(spark.read.schema(WAITING).parquet(f"{sink_dir}/waiting/epoch={epoch - 1}"))
         if not lines:
-            lines = [spark.createDataFrame([], schemas.ORDER_LINES)]
+            lines = [spark.createDataFrame([], WAITING)]
         _load_lines(warehouse, lines[0] if len(lines) == 1 else lines[0].unionByName(lines[1]), sink_dir, epoch)
 
     writer = events.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint_dir)
@@ -70,23 +73,23 @@ def _load_lines(warehouse: Warehouse, lines: DataFrame, sink_dir: str, epoch: in
     mark = warehouse.mark()
     loaded = [r.batch_id for r in warehouse.load_log(mark).select("batch_id").collect()]
     last = max(loaded, default=None)
-    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
     due = F.col("batch_id").isin(loaded)
-    classified = classify_orders(
+    # Lines that are due and lines that wait are each taken once, so only the former are kept.
+    looked_up = looked_up_orders(
         lines.where(due),
         key_map(warehouse.users_at(last), "user_sk", "user_id"),
         key_map(current_versions(warehouse.products_at(last)), "product_sk", "product_id"),
-    ).withColumn("resolved_at_mark", F.lit(mark).cast("string")).persist(StorageLevel.MEMORY_AND_DISK)
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    classified = made_keys(looked_up).withColumn("resolved_at_mark", F.lit(mark).cast("string"))
     try:
         facts = fact_rows(classified.where("reason IS NULL"), keep=("batch_id", "file_path", "resolved_at_mark"))
         facts.write.mode("overwrite").parquet(f"{sink_dir}/facts/epoch={epoch}")
         dropped = classified.where("reason IS NOT NULL").select(*DROPPED_COLUMNS)
         dropped.write.mode("overwrite").parquet(f"{sink_dir}/dropped/epoch={epoch}")
-        waiting = lines.where(~due).select(*schemas.columns(schemas.ORDER_LINES))
+        waiting = lines.where(~due).select(*schemas.columns(WAITING))
         waiting.write.mode("overwrite").parquet(f"{sink_dir}/waiting/epoch={epoch}")
     finally:
-        classified.unpersist()
-        lines.unpersist()
+        looked_up.unpersist()
 
 
 def read_pickups(spark: SparkSession, sink_dir: str) -> DataFrame:

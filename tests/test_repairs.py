@@ -236,6 +236,8 @@ def test_one_stream_uses_each_commit_and_holds_early_lines(spark, drops):
     stream = start()
     stream.processAllAvailable()
     assert rows(read_pickups(spark, f"{root}/sink"), "order_id", "resolved_at_mark") == [(1, B0)]
+    waiting = spark.read.parquet(f"{root}/sink/waiting")
+    assert rows(waiting, "order_id") == [(3,)] and "order_sk" not in waiting.columns
     loader.apply(B1, with_facts=False)  # while the stream runs, without any new file
     stream.processAllAvailable()
     assert rows(read_pickups(spark, f"{root}/sink"), "order_id", "resolved_at_mark") == [(1, B0), (3, B1)]
