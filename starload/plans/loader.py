@@ -195,9 +195,10 @@ class Loader:
     def _passed_over(self, batch_id: str, state: str | None) -> str | None:
         """Why ``batch_id`` isn't the drop that follows the stored state, or None."""
         feeds = self.feeds.above(state) if state is not None else self.feeds
-        labels = [feed.select(F.min("batch_id").alias("first")) for feed in (feeds.users, feeds.products, feeds.orders)]
+        earlier = F.col("batch_id") < F.lit(batch_id)  # reaches the scans, which then skip the other drops' rows
+        labels = [feed.where(earlier).select(F.min("batch_id").alias("first")) for feed in (feeds.users, feeds.products, feeds.orders)]
         first = labels[0].unionByName(labels[1]).unionByName(labels[2]).agg(F.min("first")).first()[0]
-        return f"the earlier drop {first} isn't loaded" if first is not None and first < batch_id else None
+        return f"the earlier drop {first} isn't loaded" if first is not None else None
 
     def _maybe_stop(self, step: str, stop_after: str | None) -> None:
         if stop_after == step:
